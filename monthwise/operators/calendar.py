@@ -51,10 +51,20 @@ def fill_calendar(
     if key_rows is None:
         key_rows = counts.select(*keys).distinct()
     grid = key_rows.select(*keys, F.explode(month_sequence(start, end)).alias(month))
-    joined = grid.join(counts.select(*keys, month, value), keys + [month], "left") if keys else (
-        grid.join(counts.select(month, value), [month], "left")
+    return left_join_null_safe(grid, counts.select(*keys, month, value), keys + [month]).withColumn(
+        value, F.coalesce(F.col(value), F.lit(0).cast("long"))
     )
-    return joined.withColumn(value, F.coalesce(F.col(value), F.lit(0).cast("long")))
+
+
+def left_join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join on ``keys`` where a NULL key matches a NULL key (NULL is its own group).
+
+    Spark plans null-safe equality as an ordinary hash or sort-merge equi-join.
+    """
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    joined = left.join(renamed, cond, "left")
+    return joined.drop(*[f"_r_{k}" for k in keys])
 
 
 def observed_month_grid(

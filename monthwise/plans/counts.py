@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from monthwise.functions import contains_any, month_start, percent_of
 from monthwise.operators.aggregates import count_by_month, count_rows
-from monthwise.operators.calendar import fill_calendar, months_between_inclusive
+from monthwise.operators.calendar import fill_calendar, left_join_null_safe, months_between_inclusive
 from monthwise.operators.filters import filter_date_range
 from monthwise.operators.joins import count_pairs
 from monthwise.operators.windows import lag_delta, moving_average
@@ -120,7 +120,7 @@ def seasonal_profile_by_description(
     grid = counts.select(DESCRIPTION).distinct().select(
         DESCRIPTION, F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month_of_year")
     )
-    joined = grid.join(counts, [DESCRIPTION, "month_of_year"], "left")
+    joined = left_join_null_safe(grid, counts, [DESCRIPTION, "month_of_year"])
     years = last_year - first_year + 1
     return joined.select(
         DESCRIPTION,
