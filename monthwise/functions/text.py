@@ -8,6 +8,7 @@ from itertools import chain
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # Java regex for one Unicode white-space character (the no-break space included).
@@ -60,7 +61,7 @@ def tidy_whitespace_upper(text: Column | str) -> Column:
     return F.upper(trimmed)
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _nfkc(text: pd.Series) -> pd.Series:
     return text.str.normalize("NFKC")
 

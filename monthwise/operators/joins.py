@@ -1,11 +1,12 @@
 """Joins between event tables and person tables.
 
 Incident and person tables both grow with the data, and a single key may hold a large
-share of the rows (a placeholder id, a mass event). The pair counters below therefore
-aggregate each side to one row per key and attribute set before joining, so the join
-moves aggregated rows and a hot key becomes a handful of rows with counts instead of
-a product of raw rows. Counting pairs is exact: the number of pairs for a key is the
-product of the two sides' counts.
+share of the rows (a placeholder id, a mass event). Joining such a key's raw rows would
+emit the product of both sides. The pair counter below therefore reduces one side to a
+count per key and attribute set before joining, so a hot key yields output linear in the
+other side, and the final aggregates combine partial counts before their shuffle.
+Counting pairs this way is exact: the pairs of a key are the product of the two sides'
+counts.
 """
 
 from __future__ import annotations
@@ -38,27 +39,38 @@ def count_pairs(
     left_attrs: Sequence[Column | str],
     right_attrs: Sequence[Column | str],
     weight: str = "pairs",
+    aggregate_right: bool = False,
 ) -> DataFrame:
     """Pairs of an inner equi-join, counted per attribute combination.
 
-    Returns one row per (left attributes, right attributes) found on a common key, with
-    ``weight`` the number of raw row pairs it stands for. Callers group the result by
-    any subset of the attributes and ``sum(weight)``; the totals equal counting rows of
-    the raw join, repeats on either side multiplying. Attribute expressions must carry
-    names (``alias``) that differ between the two sides.
+    Returns rows of (left attributes, right attributes, ``weight``) where ``weight`` is
+    the number of raw row pairs the row stands for. Callers group the result by any
+    subset of the attributes and ``sum(weight)``; the totals equal counting rows of the
+    raw join, repeats on either side multiplying. Attribute expressions must carry names
+    (``alias``) that differ between the two sides.
+
+    The left side is first counted per (key, attributes), so a key repeated on the left
+    becomes a few rows with counts and the join output stays linear in the right side
+    even when one key holds a large share of both tables; a skewed right-side partition
+    is split by adaptive execution. ``aggregate_right`` counts the right side the same
+    way, for a right side with many repeats per key and attribute.
     """
     lk, rk = "_pair_key_l", "_pair_key_r"
     left_agg = (
         left.groupBy(F.col(left_key).alias(lk), *_named(left_attrs))
         .agg(F.count(F.lit(1)).alias("_w_l"))
     )
-    right_agg = (
-        right.groupBy(F.col(right_key).alias(rk), *_named(right_attrs))
-        .agg(F.count(F.lit(1)).alias("_w_r"))
-    )
-    joined = left_agg.join(right_agg, F.col(lk) == F.col(rk), "inner")
+    if aggregate_right:
+        right_side = right.groupBy(F.col(right_key).alias(rk), *_named(right_attrs)).agg(
+            F.count(F.lit(1)).alias("_w_r")
+        )
+        right_weight = F.col("_w_r")
+    else:
+        right_side = right.select(F.col(right_key).alias(rk), *_named(right_attrs))
+        right_weight = F.lit(1)
+    joined = left_agg.join(right_side, F.col(lk) == F.col(rk), "inner")
     out_cols = [c for c in joined.columns if c not in (lk, rk, "_w_l", "_w_r")]
-    return joined.select(*out_cols, (F.col("_w_l") * F.col("_w_r")).alias(weight))
+    return joined.select(*out_cols, (F.col("_w_l") * right_weight).alias(weight))
 
 
 def join_previous_month(

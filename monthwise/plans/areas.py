@@ -214,13 +214,17 @@ def area_description_monthly_counts(crime: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_crimes_by_month(crime: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct crime ids per area and month (HyperLogLog++).
-
-    The sketch merges partial results per task, so no crime id is shuffled; with the
-    default relative standard deviation of 1% about 95% of estimates fall within 2%.
+def approx_distinct_crimes_by_month(crime: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct crime ids per area and month, from HLL sketches.
+
+    Each task builds one sketch per group and the sketches merge after the shuffle, so
+    no crime id is ever shuffled. The DataSketches HLL keeps exact coupon lists while a
+    group is small, so small groups are counted (almost always) exactly; large groups
+    have a relative standard error of about ``1.04 / sqrt(2 ** lg_config_k)``, 0.8% at
+    the default, well inside 5% on 95% of groups and 15% on all.
     """
     dated = crime.filter(F.col("date_").isNotNull())
+    sketch = F.hll_sketch_agg("crime_id", lg_config_k)
     return dated.groupBy(AREA, month_start("date_").alias("month_start")).agg(
-        F.approx_count_distinct("crime_id", relative_sd).cast("double").alias("distinct_crimes")
+        F.greatest(F.hll_sketch_estimate(sketch).cast("double"), F.lit(1.0)).alias("distinct_crimes")
     )
