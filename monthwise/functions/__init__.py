@@ -6,6 +6,7 @@ from monthwise.functions.dates import (
     month_from_parts,
     month_label,
     month_start,
+    parse_date,
     parse_month_label,
     year_month,
 )
@@ -34,6 +35,7 @@ __all__ = [
     "month_label",
     "month_start",
     "null_default",
+    "parse_date",
     "parse_month_label",
     "percent_change",
     "percent_of",

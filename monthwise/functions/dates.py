@@ -51,6 +51,20 @@ def parse_month_label(label: Column | str, pivot_year: int = 69) -> Column:
     return F.when(month.isNotNull() & two_digits.isNotNull(), F.make_date(year, month, F.lit(1)))
 
 
+# Text date styles and their Spark patterns.
+DATE_STYLES = {"YYYY-MM-DD": "yyyy-MM-dd", "DD-MON-YY": "dd-MMM-yy"}
+
+
+def parse_date(text: Column | str, style: str = "YYYY-MM-DD") -> Column:
+    """Parse date text in one of :data:`DATE_STYLES`; text that does not parse is NULL.
+
+    Month names are read without regard to case (``01-JAN-20``); two-digit years are
+    20xx.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    return F.try_to_date(text, DATE_STYLES[style])
+
+
 def year_month(date: Column | str) -> tuple[Column, Column]:
     """Calendar year and month number of a date or timestamp."""
     date = F.col(date) if isinstance(date, str) else date

@@ -42,6 +42,11 @@ def sum_by_keys(df: DataFrame, keys: Sequence[str], value: str, name: str | None
     return df.groupBy(*keys).agg(F.sum(value).alias(name or value))
 
 
+def sum_total(df: DataFrame, value: str, name: str | None = None) -> DataFrame:
+    """Ungrouped ``SUM`` of ``value``: one row, 0 for an empty input."""
+    return df.agg(F.coalesce(F.sum(value), F.lit(0)).alias(name or value))
+
+
 def conditional_counts(
     df: DataFrame, keys: Sequence[Column | str], conditions: Mapping[str, Column]
 ) -> DataFrame:

@@ -13,6 +13,30 @@ def sort_by_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.orderBy(*[F.asc_nulls_last(k) for k in keys])
 
 
+def sort_by_first_date(
+    df: DataFrame, keys: Sequence[str], date: str, first_date: str = "_first_date"
+) -> DataFrame:
+    """Sort groups by the earliest ``date`` of each ``keys`` group, then by ``keys`` and
+    ``date`` within it. The group minimum is a window over the group, and the helper
+    column is dropped after the sort."""
+    w = Window.partitionBy(*keys)
+    ranked = df.withColumn(first_date, F.min(date).over(w))
+    order = [F.asc_nulls_last(first_date)] + [F.asc_nulls_last(k) for k in keys] + [F.asc_nulls_last(date)]
+    return ranked.orderBy(*order).drop(first_date)
+
+
+def first_seen_value(df: DataFrame, column: str, order: str) -> DataFrame:
+    """One row holding the ``column`` value with the smallest ``order`` (ties to the
+    smaller value); no row for an empty input. Spark plans this as a per-task top-1
+    followed by a final top-1, so only one row per task moves."""
+    return (
+        df.filter(F.col(order).isNotNull())
+        .orderBy(F.asc(order), F.asc_nulls_last(column))
+        .limit(1)
+        .select(column)
+    )
+
+
 def top_n_per_group(
     df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int, rank: str = "rank"
 ) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from monthwise.functions import bucket_by_ranges, classify_first_match, contains_any, month_start, percent_of
-from monthwise.operators.filters import filter_date_range, filter_one_of
+from monthwise.functions import bucket_by_ranges, classify_first_match, contains_any, month_start, percent_of, relabel
+from monthwise.operators.filters import filter_date_range, filter_numeric_ranges, filter_one_of
 from monthwise.operators.joins import count_pairs
 from monthwise.operators.reshape import melt, pivot_mean_filled
 from monthwise.operators.windows import lag_delta, running_total
@@ -31,12 +31,17 @@ _BAND_LABELS = tuple(label for label, _, _ in VICTIM_AGE_BANDS)
 MATRIX_COLUMNS: tuple[str, ...] = tuple(f"{p}_{s}" for _, p in _CATEGORY_PREFIX for s in _BAND_SUFFIX)
 
 
+def _known_age(victim: DataFrame) -> DataFrame:
+    """Victims with an age of 0 or more (NULL and negative codes removed)."""
+    return filter_numeric_ranges(victim, "age", [(0, None)])
+
+
 def _victim_pairs(crime: DataFrame, victim: DataFrame, start, end) -> DataFrame:
     """Theft and assault victims with a known age, counted per (month, category, band)."""
     crimes = filter_date_range(crime, "date_", start, end).filter(
         contains_any("crime_code_description", [w for w, _ in VICTIM_CATEGORIES])
     )
-    victims = victim.filter(F.col("age").isNotNull() & (F.col("age") >= 0))
+    victims = _known_age(victim)
     return count_pairs(
         crimes,
         victims,
@@ -96,16 +101,20 @@ def age_group_monthly_change(
     return changes.select("month_start", "monthly_change", "age_group", "category")
 
 
+_PATIENT_GROUP_BANDS = dict(zip(PATIENT_AGE_GROUPS, _BAND_LABELS))
+
+
 def _series_column() -> F.Column:
-    """Matrix column of an (age_group, category) row: ``theft_0_17`` ... ``covid_65_plus``."""
-    expr = None
-    for category, prefix in _CATEGORY_PREFIX:
-        groups = PATIENT_AGE_GROUPS if category == PATIENT_CATEGORY else _BAND_LABELS
-        for group, suffix in zip(groups, _BAND_SUFFIX):
-            cond = (F.col("category") == category) & (F.col("age_group") == group)
-            name = f"{prefix}_{suffix}"
-            expr = F.when(cond, name) if expr is None else expr.when(cond, name)
-    return expr
+    """Matrix column of an (age_group, category) row: ``theft_0_17`` ... ``covid_65_plus``.
+
+    Patient age groups are first relabelled to the victim band they correspond to.
+    """
+    band = F.when(
+        F.col("category") == PATIENT_CATEGORY, relabel("age_group", _PATIENT_GROUP_BANDS)
+    ).otherwise(F.col("age_group"))
+    prefix = relabel("category", dict(_CATEGORY_PREFIX))
+    suffix = relabel(band, dict(zip(_BAND_LABELS, _BAND_SUFFIX)))
+    return F.concat(prefix, F.lit("_"), suffix)
 
 
 def change_matrix(changes: DataFrame) -> DataFrame:
@@ -169,7 +178,7 @@ def mean_victim_age_by_category_month(
     crimes = filter_date_range(crime, "date_", start, end).filter(
         contains_any("crime_code_description", [w for w, _ in VICTIM_CATEGORIES])
     )
-    victims = victim.filter(F.col("age").isNotNull() & (F.col("age") >= 0))
+    victims = _known_age(victim)
     pairs = count_pairs(
         crimes,
         victims,
@@ -187,7 +196,7 @@ def mean_victim_age_by_category_month(
 
 def victim_age_band_share_by_description(crime: DataFrame, victim: DataFrame) -> DataFrame:
     """Per description, the percentage of victims with a known age in each band."""
-    victims = victim.filter(F.col("age").isNotNull() & (F.col("age") >= 0))
+    victims = _known_age(victim)
     pairs = count_pairs(
         crime,
         victims,

@@ -340,3 +340,7 @@ def _export(spark: SparkSession, job: str, series: DataFrame) -> DataFrame:
     target = os.path.join(run_folder(spark, job), "series")
     export_series_json(series, target)
     return spark.read.schema(series.schema).json(target)
+
+
+def crime_covid_correlation(spark: SparkSession, location: str) -> DataFrame:
+    return premises.crime_covid_correlation(*_t(spark, location, "crime", "covid_19"))

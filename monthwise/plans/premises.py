@@ -139,3 +139,49 @@ def crime_covid_monthly_overlay(
         *[F.coalesce(f"{w.lower()}_crimes", zero).alias(f"{w.lower()}_crimes") for w in TREND_KEYWORDS],
         F.coalesce("confirmed_cases", zero).alias("confirmed_cases"),
     )
+
+
+def crime_covid_correlation(
+    crime: DataFrame,
+    covid_19: DataFrame,
+    first_month: dt.date = dt.date(2020, 1, 1),
+    last_month: dt.date = dt.date(2023, 1, 1),
+    lags: tuple[int, ...] = (0, 1, 2, 3),
+) -> DataFrame:
+    """Per description and lag, the Pearson correlation between monthly crimes and the
+    laboratory-confirmed cases ``lag`` months earlier.
+
+    Months run over the calendar range, empty months counting as 0; for lag L the pairs
+    are the months from ``first_month`` + L to ``last_month``, so both series stay inside
+    the range. ``months`` is the number of pairs; ``correlation`` is NULL when either
+    series is constant. The case series is one row per month (at most a few dozen), so
+    each description's series meets it in a small join.
+    """
+    end_exclusive = dt.date(last_month.year + last_month.month // 12, last_month.month % 12 + 1, 1)
+    rows = filter_date_range(crime, "date_", first_month, end_exclusive, end_exclusive=True)
+    crimes = count_by_month(rows, "date_", ["crime_code_description"])
+    from monthwise.operators.calendar import fill_calendar
+
+    filled = fill_calendar(crimes, ["crime_code_description"], first_month, last_month, "num_crimes")
+    cases = filter_date_range(covid_19, "case_date", first_month, end_exclusive, end_exclusive=True).filter(
+        F.col("current_status") == CONFIRMED_STATUS
+    )
+    monthly_cases = count_by_month(cases, "case_date", [], "cases")
+    grid = crime.sparkSession.range(1).select(F.explode(month_sequence(first_month, last_month)).alias("case_month"))
+    case_series = grid.join(
+        monthly_cases.withColumnRenamed("month_start", "case_month"), ["case_month"], "left"
+    ).select("case_month", F.coalesce("cases", F.lit(0).cast("long")).alias("cases"))
+    shifted = (
+        case_series.select("case_month", "cases", F.explode(F.array(*[F.lit(lag) for lag in lags])).alias("lag"))
+        .select("lag", F.add_months("case_month", F.col("lag")).alias("month_start"), "cases")
+        .filter(F.col("month_start") <= F.lit(last_month.isoformat()).cast("date"))
+    )
+    paired = filled.join(shifted, ["month_start"], "inner")
+    stats = paired.groupBy("crime_code_description", "lag").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.corr(F.col("num_crimes").cast("double"), F.col("cases").cast("double")).alias("r"),
+    )
+    return stats.select(
+        "crime_code_description", "lag", "months",
+        F.when(~F.isnan("r"), F.col("r")).alias("correlation"),
+    )
