@@ -61,9 +61,18 @@ def tidy_whitespace_upper(text: Column | str) -> Column:
     return F.upper(trimmed)
 
 
-@pandas_udf(T.StringType())
-def _nfkc(text: pd.Series) -> pd.Series:
-    return text.str.normalize("NFKC")
+def _nfkc_udf():
+    # A nested function travels to the Python workers by value, so they need no copy of
+    # this package. It is declared non-deterministic only so that Catalyst never copies a
+    # predicate on its result through a join onto raw rows (constraint inference would
+    # otherwise run it once per row).
+    def nfkc(text: pd.Series) -> pd.Series:
+        return text.str.normalize("NFKC")
+
+    return pandas_udf(nfkc, T.StringType()).asNondeterministic()
+
+
+_nfkc = _nfkc_udf()
 
 
 def tidy_description(text: Column | str) -> Column:

@@ -40,6 +40,7 @@ def count_pairs(
     right_attrs: Sequence[Column | str],
     weight: str = "pairs",
     aggregate_right: bool = False,
+    left_aggregates: Sequence[Column] = (),
 ) -> DataFrame:
     """Pairs of an inner equi-join, counted per attribute combination.
 
@@ -53,12 +54,14 @@ def count_pairs(
     becomes a few rows with counts and the join output stays linear in the right side
     even when one key holds a large share of both tables; a skewed right-side partition
     is split by adaptive execution. ``aggregate_right`` counts the right side the same
-    way, for a right side with many repeats per key and attribute.
+    way, for a right side with many repeats per key and attribute. ``left_aggregates``
+    are extra named aggregates of the left rows of each (key, attributes) group, carried
+    through the join (for example the earliest date).
     """
     lk, rk = "_pair_key_l", "_pair_key_r"
     left_agg = (
         left.groupBy(F.col(left_key).alias(lk), *_named(left_attrs))
-        .agg(F.count(F.lit(1)).alias("_w_l"))
+        .agg(F.count(F.lit(1)).alias("_w_l"), *left_aggregates)
     )
     if aggregate_right:
         right_side = right.groupBy(F.col(right_key).alias(rk), *_named(right_attrs)).agg(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from monthwise.functions import month_label, month_start
+from monthwise.functions import month_label, month_start, percent_of
 from monthwise.operators.aggregates import distinct_first_seen, weighted_category_share
 from monthwise.operators.filters import filter_date_range
 from monthwise.operators.joins import count_pairs
@@ -19,24 +19,39 @@ DESCRIPTION = "crime_code_description"
 SHARE_COLUMNS: tuple[str, ...] = tuple(name for _, name in DESCENT_GROUPS)
 
 
-def victim_descent_share(
-    crime: DataFrame, victim: DataFrame, start: dt.date = DESCENT_RANGE[0], end: dt.date = DESCENT_RANGE[1]
-) -> DataFrame:
-    """Per description and month, each descent group's percentage of all victims.
-
-    The denominator counts every victim pair, NULL and unlisted descents included.
-    """
+def _descent_shares_with_first_date(crime: DataFrame, victim: DataFrame, start, end) -> DataFrame:
+    """Descent shares per (description, month), plus ``first_seen``: the earliest
+    ``date_`` among the group's victim pairs."""
     crimes = filter_date_range(crime, "date_", start, end)
     pairs = count_pairs(
         crimes, victim, "crime_id", "victim_of",
         [F.col(DESCRIPTION), month_start("date_").alias("month_start")], [F.col("descent")],
+        left_aggregates=[F.min("date_").alias("first_date")],
     )
-    shares = weighted_category_share(pairs, [DESCRIPTION, "month_start"], "descent", DESCENT_GROUPS, "pairs")
+    n = F.sum("pairs")
+    shares = [
+        percent_of(F.sum(F.when(F.col("descent") == code, F.col("pairs")).otherwise(0)), n).alias(name)
+        for code, name in DESCENT_GROUPS
+    ]
+    return pairs.groupBy(DESCRIPTION, "month_start").agg(*shares, F.min("first_date").alias("first_seen"))
+
+
+def _share_columns(shares: DataFrame) -> DataFrame:
     return shares.select(
         month_label("month_start").alias("month_label"), "month_start", DESCRIPTION, *SHARE_COLUMNS
     )
 
 
+def victim_descent_share(
+    crime: DataFrame, victim: DataFrame, start: dt.date = DESCENT_RANGE[0], end: dt.date = DESCENT_RANGE[1]
+) -> DataFrame:
+    """Per description and month, each descent group's percentage of all victims.
+
+    The denominator counts every victim pair, NULL and unlisted descents included.
+    """
+    return _share_columns(_descent_shares_with_first_date(crime, victim, start, end))
+
+
 def crime_description_options(
     crime: DataFrame, victim: DataFrame, start: dt.date = DESCENT_RANGE[0], end: dt.date = DESCENT_RANGE[1]
 ) -> DataFrame:
@@ -63,14 +78,20 @@ def victim_descent_share_for_crime(
     end: dt.date = DESCENT_RANGE[1],
 ) -> DataFrame:
     """The rows of :func:`victim_descent_share` for one description; by default the
-    first of :func:`crime_description_options`."""
-    shares = victim_descent_share(crime, victim, start, end)
+    first of :func:`crime_description_options`.
+
+    The default is read off the same share groups (each carries its earliest pair date),
+    as the minimum of (first date, description) in one aggregate; Spark reuses the
+    groups' shuffle output for both uses, so the tables are scanned once.
+    """
+    groups = _descent_shares_with_first_date(crime, victim, start, end)
     if description is not None:
-        return shares.filter(F.col(DESCRIPTION) == F.lit(description))
-    first = crime_description_options(crime, victim, start, end).filter(F.col("position") == 1)
-    # At most one row by construction (positions are unique), so broadcasting is safe.
-    chosen = shares.join(F.broadcast(first.select(DESCRIPTION)), [DESCRIPTION], "left_semi")
-    return chosen.select(*shares.columns)
+        return _share_columns(groups.filter(F.col(DESCRIPTION) == F.lit(description)))
+    order = F.struct(F.col("first_seen"), F.col(DESCRIPTION).isNull(), F.col(DESCRIPTION))
+    chosen = groups.agg(F.min_by(DESCRIPTION, order).alias(DESCRIPTION))
+    # One row by construction (an ungrouped aggregate), so broadcasting it is safe.
+    picked = groups.join(F.broadcast(chosen), [DESCRIPTION], "left_semi")
+    return _share_columns(picked)
 
 
 def descent_share_report(
