@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -84,19 +84,23 @@ def join_previous_month(
     ``monthly`` has one row per (keys, year, month). The result keeps groups that have
     such a predecessor, with ``prev_<value>`` beside ``value``. January never pairs,
     nor a month after an empty month; NULL keys never match.
+
+    This is the equi-join ``curr.month = prev.month + 1`` on the keys and year, computed
+    as a lag over each (keys, year) series instead of a self-join: the predecessor of a
+    month is the previous row exactly when that row's month is one less. The aggregate is
+    then read once, and each window partition holds at most twelve rows.
     """
-    prev = monthly.select(
-        *[F.col(k).alias(f"_prev_{k}") for k in keys],
-        F.col(year).alias("_prev_year"),
-        (F.col(month) + 1).alias("_prev_next_month"),
-        F.col(value).alias(f"prev_{value}"),
+    w = Window.partitionBy(*keys, year).orderBy(month)
+    prev_month = F.lag(month).over(w)
+    prev_value = F.lag(value).over(w)
+    with_prev = monthly.select(
+        *monthly.columns, prev_month.alias("_prev_month"), prev_value.alias(f"prev_{value}")
     )
-    cond = [monthly[k] == prev[f"_prev_{k}"] for k in keys] + [
-        monthly[year] == prev["_prev_year"],
-        monthly[month] == prev["_prev_next_month"],
-    ]
-    joined = monthly.join(prev, cond, "inner")
-    return joined.select(*monthly.columns, f"prev_{value}")
+    not_null = [F.col(k).isNotNull() for k in keys] + [F.col(year).isNotNull()]
+    cond = F.col("_prev_month") == F.col(month) - 1
+    for c in not_null:
+        cond = cond & c
+    return with_prev.filter(cond).drop("_prev_month")
 
 
 def left_join_monthly(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -10,15 +10,20 @@ from pyspark.sql import functions as F
 
 from monthwise.functions import date_bound
 from monthwise.functions.text import tidy_whitespace_upper
-from monthwise.operators.dedupe import copies_and_versions, distinct_rows, repeated_row_count
+from monthwise.operators.dedupe import copies_and_versions, distinct_rows
 from monthwise.vocabulary import CONFIRMED_STATUS, PROBABLE_STATUS
 
 
-def _check_rows(table: str, df: DataFrame, checks: dict[str, Column]) -> DataFrame:
-    """One aggregate pass over ``df``; one (table, check, bad_rows, total_rows) row per check."""
+def _check_rows(table: str, df: DataFrame, checks: dict[str, Column], weight: Column | None = None) -> DataFrame:
+    """One aggregate pass over ``df``; one (table, check, bad_rows, total_rows) row per
+    check. With ``weight``, each row of ``df`` stands for that many table rows."""
+    w = weight if weight is not None else F.lit(1)
     agg = df.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        *[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in checks.items()],
+        F.coalesce(F.sum(w), F.lit(0)).cast("long").alias("total_rows"),
+        *[
+            F.coalesce(F.sum(F.when(F.coalesce(cond, F.lit(False)), w).otherwise(0)), F.lit(0)).cast("long").alias(name)
+            for name, cond in checks.items()
+        ],
     )
     return agg.select(
         F.lit(table).alias("table_name"),
@@ -48,7 +53,10 @@ def data_quality_report(
     """Twelve checks the trend analyses rely on, with failing and total row counts."""
     date_type = crime.schema["date_"].dataType
     description = F.col("crime_code_description")
-    crime_checks = _check_rows("crime", crime, {
+    # Crime rows are grouped once by all columns: the group sizes give the repeated rows,
+    # and every other crime check is weighted by them, so the table is read once.
+    per_row = crime.groupBy(*crime.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    crime_checks = _check_rows("crime", per_row, {
         "null_date": F.col("date_").isNull(),
         "date_out_of_range": (F.col("date_") < date_bound(valid_from, date_type))
         | (F.col("date_") >= date_bound(valid_until, date_type)),
@@ -56,12 +64,12 @@ def data_quality_report(
         "untidy_description": description.isNotNull() & (description != tidy_whitespace_upper(description)),
         "null_area": F.col("area_name").isNull(),
         "null_premise": F.col("premise_code_description").isNull(),
-    })
-    repeated = repeated_row_count(crime).select(
-        F.lit("crime").alias("table_name"), F.lit("repeated_row").alias("check_name"),
-        F.col("repeated").cast("long").alias("bad_rows"), F.col("rows").cast("long").alias("total_rows"),
-    )
-    victims = _with_parent_flag(victim, "victim_of", crime, "crime_id")
+    }, weight=F.col("_copies"))
+    repeated = per_row.agg(
+        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("long").alias("bad_rows"),
+        F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("total_rows"),
+    ).select(F.lit("crime").alias("table_name"), F.lit("repeated_row").alias("check_name"), "bad_rows", "total_rows")
+    victims = _with_parent_flag(victim, "victim_of", per_row, "crime_id")
     victim_checks = _check_rows("victim", victims, {
         "invalid_age": F.col("age").isNull() | (F.col("age") < 0),
         "unknown_descent": F.col("descent").isNull() | ~F.col("descent").rlike("^[A-Z]$"),

@@ -89,3 +89,17 @@ def test_correlation_matches_numpy(spark, data_dir):
                 assert row["correlation"] is None
             else:
                 assert abs(row["correlation"] - np.corrcoef(x, y)[0, 1]) < 1e-9
+
+
+def test_join_previous_month_equals_self_join(spark):
+    from monthwise.operators.joins import join_previous_month
+
+    data = [("a", 2020, 1, 5), ("a", 2020, 2, 7), ("a", 2020, 4, 1), ("a", 2020, 5, 3), ("a", 2021, 1, 2),
+            ("a", 2019, 12, 9), (None, 2020, 1, 1), (None, 2020, 2, 2), ("b", 2020, 2, 4), ("b", 2020, 3, 4)]
+    df = spark.createDataFrame(data, "k string, year int, month int, n long")
+    prev = df.select(F.col("k").alias("pk"), F.col("year").alias("py"), (F.col("month") + 1).alias("pm"),
+                     F.col("n").alias("prev_n"))
+    expected = df.join(prev, (df["k"] == prev["pk"]) & (df["year"] == prev["py"]) & (df["month"] == prev["pm"]))
+    assert rows(join_previous_month(df, ["k"], "n"), "k", "year", "month", "n", "prev_n") == rows(
+        expected, "k", "year", "month", "n", "prev_n"
+    )
