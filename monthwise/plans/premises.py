@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from monthwise.functions import contains_any, month_start
 from monthwise.functions.text import flag_membership
 from monthwise.operators.aggregates import conditional_counts, count_by_month
-from monthwise.operators.calendar import month_sequence
+from monthwise.operators.calendar import fill_calendar, month_sequence
 from monthwise.operators.filters import filter_date_range
 from monthwise.operators.joins import left_join_monthly
 from monthwise.operators.reshape import melt
@@ -160,8 +160,6 @@ def crime_covid_correlation(
     end_exclusive = dt.date(last_month.year + last_month.month // 12, last_month.month % 12 + 1, 1)
     rows = filter_date_range(crime, "date_", first_month, end_exclusive, end_exclusive=True)
     crimes = count_by_month(rows, "date_", ["crime_code_description"])
-    from monthwise.operators.calendar import fill_calendar
-
     filled = fill_calendar(crimes, ["crime_code_description"], first_month, last_month, "num_crimes")
     cases = filter_date_range(covid_19, "case_date", first_month, end_exclusive, end_exclusive=True).filter(
         F.col("current_status") == CONFIRMED_STATUS

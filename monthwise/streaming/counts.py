@@ -7,13 +7,13 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from monthwise.functions import contains_any, month_start
+from monthwise.functions import contains_any, month_label, month_start
 from monthwise.functions.text import flag_membership
 from monthwise.operators.filters import filter_date_range
 from monthwise.operators.windows import lag_pct_change
-from monthwise.functions import month_label
 from monthwise.sources.tables import SCHEMAS, table_path
 from monthwise.vocabulary import CONFIRMED_STATUS, PREMISE_CRIME_RANGE, RESIDENTIAL_PREMISES, TREND_KEYWORDS
 
@@ -26,8 +26,6 @@ def table_stream(spark: SparkSession, location: str, name: str, max_files_per_tr
     path = table_path(location, name)
     found = spark.read.parquet(path).schema
     fields = [found[f.name] if f.name in found.fieldNames() else f for f in SCHEMAS[name].fields]
-    from pyspark.sql import types as T
-
     schema = T.StructType(fields)
     if os.path.isfile(path):
         # A file stream watches a folder or pattern; match exactly this one file.

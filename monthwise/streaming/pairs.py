@@ -5,9 +5,16 @@ only feed an aggregate under a watermark, which would drop late rows, so the joi
 done incrementally in ``foreachBatch``:
 
 * each micro-batch's rows are reduced to one row per (side, key, month or descent)
-  with a count, and written to the ``seen`` table under the batch's id;
+  with a count, and written to the ``seen`` table under the batch's id, side and key
+  range (ids divided by a fixed width);
 * the pairs the batch adds are (new crimes x all victims so far) plus (earlier crimes
-  x new victims), counted by multiplying the two sides' counts;
+  x new victims), counted by multiplying the two sides' counts. Both joins only need the
+  key ranges present in the batch, so the history is read through a semi-join on the
+  range partition column, which Spark turns into dynamic partition pruning: a batch
+  reads the history of the ids it touches, not all history. Ids are assigned in
+  reporting order, so a batch touches few ranges;
+* counting per (key, attribute) before joining keeps a key repeated many times on both
+  sides linear: its pairs are one product of two counts, never all row pairs;
 * those added pair counts go to a ``ledger`` table under the batch's id, and the result
   is the ledger summed per (month, descent).
 
@@ -47,21 +54,32 @@ def _pairs(crimes: DataFrame, victims: DataFrame) -> DataFrame:
     )
 
 
-def _batch_writer(folder: str):
+# Width of the id ranges the history is partitioned by.
+KEY_RANGE_WIDTH = 1 << 20
+
+
+def _batch_writer(folder: str, key_range_width: int = KEY_RANGE_WIDTH):
     seen_path = os.path.join(folder, "seen")
     ledger_path = os.path.join(folder, "ledger")
     results_path = os.path.join(folder, "results")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        reduced = batch.groupBy("side", "key", "month_start", "descent").agg(F.count(F.lit(1)).alias("n"))
+        reduced = (
+            batch.filter(F.col("key").isNotNull())
+            .groupBy("side", "key", "month_start", "descent")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .withColumn("key_range", F.expr(f"key div {int(key_range_width)}"))
+        )
         (reduced.withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(seen_path))
+         .partitionBy("batch_id", "side", "key_range").parquet(seen_path))
         seen = spark.read.parquet(seen_path).filter(F.col("batch_id") <= batch_id)
         new = seen.filter(F.col("batch_id") == batch_id)
-        old = seen.filter(F.col("batch_id") < batch_id)
-        added = _pairs(new.filter(F.col("side") == "c"), seen.filter(F.col("side") == "v")).unionByName(
+        ranges = new.select("key_range").distinct()
+        history = seen.join(ranges, ["key_range"], "left_semi")
+        old = history.filter(F.col("batch_id") < batch_id)
+        added = _pairs(new.filter(F.col("side") == "c"), history.filter(F.col("side") == "v")).unionByName(
             _pairs(old.filter(F.col("side") == "c"), new.filter(F.col("side") == "v"))
         )
         delta = added.groupBy("month_start", "descent").agg(F.sum("victims").alias("victims"))
@@ -82,13 +100,17 @@ def current_result(ledger: DataFrame) -> DataFrame:
 
 
 def start_victim_descent_counts(
-    crime: DataFrame, victim: DataFrame, folder: str, available_now: bool = True
+    crime: DataFrame,
+    victim: DataFrame,
+    folder: str,
+    available_now: bool = True,
+    key_range_width: int = KEY_RANGE_WIDTH,
 ) -> StreamingQuery:
     """Start the job; its tables live under ``folder`` (``results`` holds the answer)."""
     writer = (
         tag_sides(crime, victim).writeStream
         .option("checkpointLocation", os.path.join(folder, "checkpoint"))
-        .foreachBatch(_batch_writer(folder))
+        .foreachBatch(_batch_writer(folder, key_range_width))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

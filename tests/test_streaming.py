@@ -95,7 +95,8 @@ def test_victim_descent_counts_any_arrival_order(spark, scratch):
     _write_files(spark, victim_src, victims, VICTIM_SCHEMA, 3)
     folder = os.path.join(scratch, "job")
     q = pairs.start_victim_descent_counts(
-        _stream(spark, crime_src, CRIME_SCHEMA), _stream(spark, victim_src, VICTIM_SCHEMA), folder
+        _stream(spark, crime_src, CRIME_SCHEMA), _stream(spark, victim_src, VICTIM_SCHEMA), folder,
+        key_range_width=3,
     )
     q.awaitTermination()
     expected = demographics.victim_descent_monthly_counts(
@@ -104,7 +105,8 @@ def test_victim_descent_counts_any_arrival_order(spark, scratch):
     assert rows(pairs.read_result(spark, folder)) == rows(expected)
     # A restart with no new files keeps the result.
     q = pairs.start_victim_descent_counts(
-        _stream(spark, crime_src, CRIME_SCHEMA), _stream(spark, victim_src, VICTIM_SCHEMA), folder
+        _stream(spark, crime_src, CRIME_SCHEMA), _stream(spark, victim_src, VICTIM_SCHEMA), folder,
+        key_range_width=3,
     )
     q.awaitTermination()
     assert rows(pairs.read_result(spark, folder)) == rows(expected)
@@ -116,7 +118,7 @@ def test_replayed_batch_counts_once(spark, scratch):
     victims = spark.createDataFrame([(1, 20, "W"), (6, 30, "B")], VICTIM_SCHEMA)
     batch = pairs.tag_sides(crimes, victims)
     folder = os.path.join(scratch, "job")
-    writer = pairs._batch_writer(folder)
+    writer = pairs._batch_writer(folder, key_range_width=4)
     writer(batch, 0)
     writer(batch, 0)
     got = rows(pairs.read_result(spark, folder))
