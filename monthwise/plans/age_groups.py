@@ -13,6 +13,7 @@ from monthwise.operators.filters import filter_date_range, filter_numeric_ranges
 from monthwise.operators.joins import count_pairs
 from monthwise.operators.reshape import melt, pivot_mean_filled
 from monthwise.operators.windows import lag_delta, running_total
+from monthwise.plans.counts import before_after_averages, shift_months
 from monthwise.sources.export import collect_series, complete_series
 from monthwise.vocabulary import (
     AGE_GROUP_RANGE,
@@ -238,3 +239,23 @@ def patient_age_group_share_by_month(covid_19: DataFrame, patient: DataFrame) ->
     monthly = _confirmed_patient_pairs(covid_19, patient)
     month_total = F.sum("patients").over(Window.partitionBy("month_start"))
     return monthly.select("month_start", "age_group", "patients", percent_of("patients", month_total).alias("share"))
+
+
+def victim_age_band_pre_post_covid(
+    crime: DataFrame, victim: DataFrame, split: dt.date = dt.date(2020, 3, 1), months: int = 24
+) -> DataFrame:
+    """Per victim category (theft, assault) and age band, average monthly victims in the
+    ``months`` before ``split`` against the ``months`` after, and the percent change."""
+    crimes = filter_date_range(
+        crime, "date_", shift_months(split, -months), shift_months(split, months), end_exclusive=True
+    ).filter(contains_any("crime_code_description", [w for w, _ in VICTIM_CATEGORIES]))
+    pairs = count_pairs(
+        crimes,
+        _known_age(victim),
+        "crime_id",
+        "victim_of",
+        [F.col("date_"),
+         classify_first_match("crime_code_description", VICTIM_CATEGORIES).alias("category")],
+        [bucket_by_ranges("age", VICTIM_AGE_BANDS).alias("age_group")],
+    )
+    return before_after_averages(pairs, ["category", "age_group"], "date_", split, months, weight="pairs")

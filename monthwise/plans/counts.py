@@ -129,32 +129,45 @@ def seasonal_profile_by_description(
     )
 
 
-def pre_post_covid_comparison(
-    crime: DataFrame, split: dt.date = dt.date(2020, 3, 1), months: int = 24
+def shift_months(d: dt.date, n: int) -> dt.date:
+    """First day of the month ``n`` months after ``d``'s month."""
+    total = d.year * 12 + d.month - 1 + n
+    return dt.date(total // 12, total % 12 + 1, 1)
+
+
+def before_after_averages(
+    rows: DataFrame, keys: list[str], date: str, split: dt.date, months: int, weight: str | None = None
 ) -> DataFrame:
-    """Per description, average monthly crimes in the ``months`` before ``split``
-    against the ``months`` after, and the percent change."""
-    def shift(d: dt.date, n: int) -> dt.date:
-        total = d.year * 12 + d.month - 1 + n
-        return dt.date(total // 12, total % 12 + 1, 1)
-
-    before_start, after_end = shift(split, -months), shift(split, months)
-    rows = filter_date_range(crime, "date_", before_start, after_end, end_exclusive=True)
-    split_bound = F.lit(split.isoformat()).cast(rows.schema["date_"].dataType)
-    counts = rows.groupBy(DESCRIPTION).agg(
-        F.count_if(F.col("date_") < split_bound).alias("before"),
-        F.count_if(F.col("date_") >= split_bound).alias("after"),
+    """Per ``keys``: rows (or summed ``weight``) per month in the ``months`` before
+    ``split`` and in the ``months`` from it, and the percent change (NULL without rows
+    before). ``rows`` must already be limited to the two periods."""
+    split_bound = F.lit(split.isoformat()).cast(rows.schema[date].dataType)
+    w = F.col(weight) if weight else F.lit(1)
+    counts = rows.groupBy(*keys).agg(
+        F.sum(F.when(F.col(date) < split_bound, w).otherwise(0)).alias("before"),
+        F.sum(F.when(F.col(date) >= split_bound, w).otherwise(0)).alias("after"),
     )
     before = F.col("before") / F.lit(float(months))
     after = F.col("after") / F.lit(float(months))
     return counts.select(
-        DESCRIPTION,
+        *keys,
         before.alias("before_monthly_avg"),
         after.alias("after_monthly_avg"),
         F.try_divide(F.lit(100.0) * (after - before), F.when(F.col("before") > 0, before)).alias("percent_change"),
     )
 
 
+def pre_post_covid_comparison(
+    crime: DataFrame, split: dt.date = dt.date(2020, 3, 1), months: int = 24
+) -> DataFrame:
+    """Per description, average monthly crimes in the ``months`` before ``split``
+    against the ``months`` after, and the percent change."""
+    rows = filter_date_range(
+        crime, "date_", shift_months(split, -months), shift_months(split, months), end_exclusive=True
+    )
+    return before_after_averages(rows, [DESCRIPTION], "date_", split, months)
+
+
 def crime_trend_slope(
     crime: DataFrame, first_month: dt.date = dt.date(2010, 1, 1), last_month: dt.date = dt.date(2023, 1, 1)
 ) -> DataFrame:

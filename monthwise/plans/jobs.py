@@ -342,3 +342,11 @@ def _export(spark: SparkSession, job: str, series: DataFrame) -> DataFrame:
 
 def crime_covid_correlation(spark: SparkSession, location: str) -> DataFrame:
     return premises.crime_covid_correlation(*_t(spark, location, "crime", "covid_19"))
+
+
+def premise_pre_post_covid_comparison(spark: SparkSession, location: str) -> DataFrame:
+    return premises.premise_pre_post_covid_comparison(scan_table(spark, location, "crime"))
+
+
+def victim_age_band_pre_post_covid(spark: SparkSession, location: str) -> DataFrame:
+    return age_groups.victim_age_band_pre_post_covid(*_t(spark, location, "crime", "victim"))

@@ -17,6 +17,7 @@ from monthwise.operators.joins import left_join_monthly
 from monthwise.operators.reshape import melt
 from monthwise.operators.windows import delta_zero_first, lag_delta
 from monthwise.plans.areas import _premise_counts, monthly_case_counts
+from monthwise.plans.counts import before_after_averages, shift_months
 from monthwise.sources.export import collect_series, complete_series
 from monthwise.vocabulary import (
     CONFIRMED_STATUS,
@@ -183,3 +184,24 @@ def crime_covid_correlation(
         "crime_code_description", "lag", "months",
         F.when(~F.isnan("r"), F.col("r")).alias("correlation"),
     )
+
+
+def premise_pre_post_covid_comparison(
+    crime: DataFrame, split: dt.date = dt.date(2020, 3, 1), months: int = 24
+) -> DataFrame:
+    """Per area and premise class (residential or non-residential), average monthly
+    crimes in the ``months`` before ``split`` against the ``months`` after.
+
+    This asks whether crime moved indoors, toward homes, once people stayed home. NULL
+    areas and premises are left out; classes with no crime in either period are absent.
+    """
+    rows = filter_date_range(
+        crime, "date_", shift_months(split, -months), shift_months(split, months), end_exclusive=True
+    ).filter(F.col("area_name").isNotNull() & F.col("premise_code_description").isNotNull())
+    classed = rows.withColumn(
+        "premise_class",
+        F.when(flag_membership("premise_code_description", RESIDENTIAL_PREMISES), "residential").otherwise(
+            "non_residential"
+        ),
+    )
+    return before_after_averages(classed, ["area_name", "premise_class"], "date_", split, months)

@@ -1,4 +1,4 @@
-WITH a5 AS (
+WITH area_changes AS (
 WITH m AS (
   SELECT area_name, year(date_) AS y, month(date_) AS mo, COUNT(*) AS n
   FROM crime
@@ -10,4 +10,4 @@ SELECT a.area_name, make_date(CAST(a.y AS INTEGER), CAST(a.mo AS INTEGER), 1) AS
 FROM m a JOIN m b ON a.area_name = b.area_name AND a.y = b.y AND a.mo = b.mo + 1
 )
 SELECT area_name, list(struct_pack(month_start := month_start, monthly_change := monthly_change) ORDER BY month_start) AS points
-FROM a5 GROUP BY area_name
+FROM area_changes GROUP BY area_name

@@ -1,4 +1,7 @@
-"""Edge cases of the monthly measures, on small rows built here."""
+"""Edge cases of the monthly measures, on small rows built here.
+
+Rows built in this module are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Operators: ordering helpers, totals, date parsing, pair counting and correlation."""
+"""Operators: ordering helpers, totals, date parsing, pair counting and correlation.
+
+Rows built in this module are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -42,3 +42,25 @@ def test_pair_counts_reduce_one_side_before_the_join(spark, data_dir):
     text = df._jdf.queryExecution().optimizedPlan().toString()
     join_at = text.index("Join Inner")
     assert text.count("Aggregate") >= 2 and text.index("Aggregate", join_at) > join_at
+
+
+def test_no_cartesian_products(spark, data_dir):
+    from monthwise.__main__ import available
+
+    location = os.path.join(data_dir, "sf0.001")
+    for name, job in available().items():
+        if name.startswith("streaming_") or name.startswith("ingest_") or name in {
+            "dedupe_crime_table", "dedupe_case_table", "quarantine_invalid_victims", "upsert_crime_corrections",
+        } or name.endswith("_report"):
+            continue
+        text = plan_text(job(spark, location))
+        assert "CartesianProduct" not in text, name
+        assert "BroadcastNestedLoopJoin" not in text, name
+
+
+def test_command_line_lists_jobs(capsys):
+    from monthwise.__main__ import main
+
+    assert main(["list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert "crime_pct_change" in listed and "streaming_victim_descent_counts" in listed

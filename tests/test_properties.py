@@ -1,4 +1,7 @@
-"""Algebraic properties of the operators and analyses."""
+"""Algebraic properties of the operators and analyses.
+
+Rows built in this module are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Laws of the cleaning and quality jobs."""
+"""Laws of the cleaning and quality jobs.
+
+Rows built in this module are made up for the tests.
+"""
 
 from __future__ import annotations
 

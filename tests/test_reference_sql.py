@@ -8,7 +8,7 @@ import pytest
 
 from monthwise.plans import jobs, reference_sql, reference_sql_names
 from monthwise.streaming import jobs as stream_jobs
-from tests.oracle import compare
+from tests.duckdb_compare import compare
 
 NAMES = reference_sql_names()
 

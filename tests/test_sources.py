@@ -1,4 +1,7 @@
-"""Schema checks, ingest, JSON export and the shared-folder rules."""
+"""Schema checks, ingest, JSON export and the shared-folder rules.
+
+Rows built in this module are made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -105,3 +108,12 @@ def test_report_jobs_write_series(spark, data_dir):
     assert descent.count() == 10
     trend = jobs.crime_trend_report(spark, location).collect()
     assert len({len(r["points"]) for r in trend}) == 1
+
+
+def test_written_tables_go_under_the_shared_folder(spark):
+    from monthwise.session import run_folder, shared_dir
+
+    base = shared_dir(spark)
+    assert base == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    first, second = run_folder(spark, "job"), run_folder(spark, "job")
+    assert first.startswith(base) and second.startswith(base) and first != second

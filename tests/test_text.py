@@ -1,4 +1,7 @@
-"""Tidied descriptions: normal form, variants and the tidied percent changes."""
+"""Tidied descriptions: normal form, variants and the tidied percent changes.
+
+Rows built in this module are made up for the tests.
+"""
 
 from __future__ import annotations
 
