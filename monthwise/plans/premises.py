@@ -176,13 +176,23 @@ def crime_covid_correlation(
         .filter(F.col("month_start") <= F.lit(last_month.isoformat()).cast("date"))
     )
     paired = filled.join(shifted, ["month_start"], "inner")
+    exact = "decimal(38,0)"
+    x, y = F.col("cases").cast(exact), F.col("num_crimes").cast(exact)
     stats = paired.groupBy("crime_code_description", "lag").agg(
         F.count(F.lit(1)).alias("months"),
-        F.corr(F.col("num_crimes").cast("double"), F.col("cases").cast("double")).alias("r"),
+        F.sum(x).alias("sx"), F.sum(y).alias("sy"),
+        F.sum(x * x).alias("sxx"), F.sum(y * y).alias("syy"), F.sum(x * y).alias("sxy"),
     )
+    # Pearson's r from exact integer sums: only the square root and the last division
+    # round, so the result does not depend on the order in which tasks add.
+    n = F.col("months").cast(exact)
+    numerator = (n * F.col("sxy") - F.col("sx") * F.col("sy")).cast("double")
+    spread_x = (n * F.col("sxx") - F.col("sx") * F.col("sx")).cast("double")
+    spread_y = (n * F.col("syy") - F.col("sy") * F.col("sy")).cast("double")
+    denominator = F.sqrt(spread_x * spread_y)
     return stats.select(
         "crime_code_description", "lag", "months",
-        F.when(~F.isnan("r"), F.col("r")).alias("correlation"),
+        F.when(denominator > 0, numerator / denominator).alias("correlation"),
     )
 
 
