@@ -300,8 +300,9 @@ def upsert_crime_corrections(spark: SparkSession, location: str) -> DataFrame:
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.row_index").alias("source_row"),
     )
-    current = quality.upsert_crime_corrections(None, ordered, ["source_file", "source_row"])
-    return _write_table(spark, "upsert_crime_corrections", current)
+    state_root = os.path.join(run_folder(spark, "upsert_crime_corrections"), "crime_current")
+    _, current = quality.apply_crime_corrections(spark, state_root, ordered, ["source_file", "source_row"])
+    return current
 
 
 def _ingest(spark: SparkSession, location: str, name: str) -> DataFrame:

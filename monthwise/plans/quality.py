@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from monthwise.functions import date_bound
 from monthwise.functions.text import tidy_whitespace_upper
 from monthwise.operators.dedupe import copies_and_versions, distinct_rows
+from monthwise.sources.snapshots import read_latest, snapshot_path, write_next
 from monthwise.vocabulary import CONFIRMED_STATUS, PROBABLE_STATUS
 
 
@@ -176,3 +177,18 @@ def upsert_crime_corrections(current: DataFrame | None, updates: DataFrame, orde
     else:
         stacked = updates
     return latest_versions(stacked, "crime_id", order)
+
+
+def apply_crime_corrections(
+    spark, state_root: str, updates: DataFrame, order: list[str]
+) -> tuple[int, DataFrame]:
+    """Apply a batch of crime records to the current-state table under ``state_root``.
+
+    The latest snapshot is read, each ``crime_id`` keeps its last version in ``order``
+    (updates after the current state), and the result is written as the next snapshot.
+    Returns the new version and its table.
+    """
+    version, current = read_latest(spark, state_root)
+    merged = upsert_crime_corrections(current, updates, order)
+    new_version = write_next(merged, state_root, version)
+    return new_version, spark.read.parquet(snapshot_path(state_root, new_version))

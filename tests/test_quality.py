@@ -54,3 +54,23 @@ def test_upsert_keeps_latest_version(spark):
     )
     out = quality.upsert_crime_corrections(current, updates, ["source_file", "source_row"])
     assert rows(out, "crime_id", "crime_code_description") == [(1, "SECOND FIX"), (2, "KEEP"), (3, "NEW")]
+
+
+def test_corrections_accumulate_in_snapshots(spark, scratch):
+    from monthwise.sources.snapshots import latest_version
+
+    root = os.path.join(scratch, "crime_current")
+    schema = CRIME_SCHEMA.simpleString()[7:-1].replace(":", " ") + ", source_file string, source_row bigint"
+    first = spark.createDataFrame(
+        [(1, ts("2020-01-01 00:00:00"), "OLD", "A", "S", "a", 0), (2, ts("2020-01-02 00:00:00"), "KEEP", "A", "S", "a", 1)],
+        schema,
+    )
+    second = spark.createDataFrame(
+        [(1, ts("2020-01-01 00:00:00"), "FIXED", "A", "S", "b", 0), (3, None, "NEW", None, None, "b", 1)], schema
+    )
+    v1, table1 = quality.apply_crime_corrections(spark, root, first, ["source_file", "source_row"])
+    v2, table2 = quality.apply_crime_corrections(spark, root, second, ["source_file", "source_row"])
+    assert (v1, v2) == (1, 2) and latest_version(spark, root) == 2
+    assert rows(table1, "crime_id", "crime_code_description") == [(1, "OLD"), (2, "KEEP")]
+    assert rows(table2, "crime_id", "crime_code_description") == [(1, "FIXED"), (2, "KEEP"), (3, "NEW")]
+    assert table2.columns == ["crime_id", "date_", "crime_code_description", "area_name", "premise_code_description"]
