@@ -50,12 +50,16 @@ def read_latest(spark: SparkSession, root: str) -> tuple[int | None, DataFrame |
     return version, spark.read.parquet(snapshot_path(root, version))
 
 
-def write_next(df: DataFrame, root: str, after: int | None) -> int:
-    """Write ``df`` as the version after ``after``; returns the new version.
+def write_version(df: DataFrame, root: str, version: int) -> str:
+    """Write ``df`` as ``version``. A retried write replaces only that version's own
+    folder, which no reader uses until its write has finished."""
+    path = snapshot_path(root, version)
+    df.write.mode("overwrite").parquet(path)
+    return path
+
 
-    A retried update writes the same version again; ``overwrite`` replaces only that
-    version's own folder, which no reader uses until its write has finished.
-    """
+def write_next(df: DataFrame, root: str, after: int | None) -> int:
+    """Write ``df`` as the version after ``after``; returns the new version."""
     version = 1 if after is None else after + 1
-    df.write.mode("overwrite").parquet(snapshot_path(root, version))
+    write_version(df, root, version)
     return version

@@ -14,6 +14,7 @@ from monthwise.functions import contains_any, month_label, month_start
 from monthwise.functions.text import flag_membership
 from monthwise.operators.filters import filter_date_range
 from monthwise.operators.windows import lag_pct_change
+from monthwise.sources.snapshots import read_latest, write_version
 from monthwise.sources.tables import SCHEMAS, table_path
 from monthwise.vocabulary import CONFIRMED_STATUS, PREMISE_CRIME_RANGE, RESIDENTIAL_PREMISES, TREND_KEYWORDS
 
@@ -37,14 +38,22 @@ def table_stream(spark: SparkSession, location: str, name: str, max_files_per_tr
     )
 
 
-def _overwrite(results: str, finish: Callable[[DataFrame], DataFrame] | None = None):
+def _publish(results: str, finish: Callable[[DataFrame], DataFrame] | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
         out = finish(batch) if finish else batch
-        out.write.mode("overwrite").parquet(results)
+        write_version(out, results, batch_id)
 
     return write
 
 
+def read_result(spark: SparkSession, results: str) -> DataFrame:
+    """The latest published result under ``results``."""
+    version, table = read_latest(spark, results)
+    if table is None:
+        raise FileNotFoundError(f"no result published under {results} yet")
+    return table
+
+
 def start_complete_aggregate(
     aggregated: DataFrame,
     results: str,
@@ -53,13 +62,16 @@ def start_complete_aggregate(
     available_now: bool = True,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Run a streaming aggregate in complete mode and overwrite ``results`` with the
-    whole current result after every micro-batch (an idempotent write, so a batch
-    replayed after a failure changes nothing)."""
+    """Run a streaming aggregate in complete mode and publish the whole current result
+    after every micro-batch as a new version under ``results`` (numbered by batch id).
+
+    Readers take the latest complete version (:func:`read_result`), so they never see a
+    half-written result; a batch replayed after a failure rewrites its own version with
+    the same rows."""
     writer = (
         aggregated.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_overwrite(results, finish))
+        .foreachBatch(_publish(results, finish))
     )
     if name:
         writer = writer.queryName(name)

@@ -19,7 +19,7 @@ def _run(spark: SparkSession, job: str, aggregated: DataFrame, finish=None) -> D
     results = os.path.join(folder, "results")
     query = sc.start_complete_aggregate(aggregated, results, os.path.join(folder, "checkpoint"), finish)
     query.awaitTermination()
-    return spark.read.parquet(results)
+    return sc.read_result(spark, results)
 
 
 def streaming_monthly_crime_counts(spark: SparkSession, location: str) -> DataFrame:

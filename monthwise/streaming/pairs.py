@@ -16,7 +16,7 @@ done incrementally in ``foreachBatch``:
 * counting per (key, attribute) before joining keeps a key repeated many times on both
   sides linear: its pairs are one product of two counts, never all row pairs;
 * those added pair counts go to a ``ledger`` table under the batch's id, and the result
-  is the ledger summed per (month, descent).
+  is the ledger summed per (month, descent), published as a new version per batch.
 
 Every write replaces only the partition of its own batch id, so replaying a batch after
 a failure rewrites the same rows and nothing is counted twice.
@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from monthwise.functions import month_start
+from monthwise.sources.snapshots import read_latest, write_version
 
 
 def tag_sides(crime: DataFrame, victim: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def _batch_writer(folder: str, key_range_width: int = KEY_RANGE_WIDTH):
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(ledger_path))
         ledger = spark.read.parquet(ledger_path).filter(F.col("batch_id") <= batch_id)
-        current_result(ledger).write.mode("overwrite").parquet(results_path)
+        write_version(current_result(ledger), results_path, batch_id)
 
     return process
 
@@ -117,5 +118,8 @@ def start_victim_descent_counts(
 
 
 def read_result(spark: SparkSession, folder: str) -> DataFrame:
-    """The current result of a job started with ``folder``."""
-    return spark.read.parquet(os.path.join(folder, "results"))
+    """The latest published result of a job started with ``folder``."""
+    _, table = read_latest(spark, os.path.join(folder, "results"))
+    if table is None:
+        raise FileNotFoundError(f"no result published under {folder} yet")
+    return table

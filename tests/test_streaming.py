@@ -48,7 +48,7 @@ def test_monthly_counts_survive_restart(spark, scratch):
     results, checkpoint = os.path.join(scratch, "results"), os.path.join(scratch, "checkpoint")
     q = sc.start_complete_aggregate(sc.monthly_crime_counts(_stream(spark, source, CRIME_SCHEMA)), results, checkpoint)
     q.awaitTermination()
-    midway = rows(spark.read.parquet(results))
+    midway = rows(sc.read_result(spark, results))
     assert sum(r[2] for r in midway) == 3
     # More files arrive, including late rows; the job restarts from its checkpoint.
     for i, part in enumerate([second[:2], second[2:]]):
@@ -59,7 +59,7 @@ def test_monthly_counts_survive_restart(spark, scratch):
     q = sc.start_complete_aggregate(sc.monthly_crime_counts(_stream(spark, source, CRIME_SCHEMA)), results, checkpoint)
     q.awaitTermination()
     expected = trends.monthly_crime_counts(spark.createDataFrame(data, CRIME_SCHEMA))
-    assert rows(spark.read.parquet(results)) == rows(expected)
+    assert rows(sc.read_result(spark, results)) == rows(expected)
 
 
 def test_streaming_pct_change_revises_successors(spark, scratch):
@@ -71,7 +71,7 @@ def test_streaming_pct_change_revises_successors(spark, scratch):
     q = sc.start_complete_aggregate(counts, results, os.path.join(scratch, "ck"), sc.republish_pct_change)
     q.awaitTermination()
     expected = trends.crime_pct_change(spark.createDataFrame(data, CRIME_SCHEMA))
-    assert rows(spark.read.parquet(results)) == rows(expected)
+    assert rows(sc.read_result(spark, results)) == rows(expected)
 
 
 def test_record_counts_stream(spark, scratch):
@@ -83,7 +83,7 @@ def test_record_counts_stream(spark, scratch):
     q = sc.start_complete_aggregate(sc.record_counts(streams), results, os.path.join(scratch, "ck"),
                                     sc.record_counts_row(["crime", "victim", "patient", "covid_19"]))
     q.awaitTermination()
-    assert [tuple(r) for r in spark.read.parquet(results).collect()] == [(8, 3, 0, 0, 11)]
+    assert [tuple(r) for r in sc.read_result(spark, results).collect()] == [(8, 3, 0, 0, 11)]
 
 
 def test_victim_descent_counts_any_arrival_order(spark, scratch):
