@@ -40,20 +40,22 @@ def fill_calendar(
     end: dt.date | str,
     value: str,
     month: str = "month_start",
-    key_rows: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per key and calendar month in ``[start, end]``; missing counts are 0.
-
-    ``counts`` holds one row per key and month. ``key_rows`` (default: the keys present
-    in ``counts``) decides which keys get a series.
+    """One row per key of ``counts`` and calendar month in ``[start, end]``; months
+    without a count get 0.
+
+    ``counts`` holds one row per key and month within the range. Each key's counts are
+    gathered into one month-to-count map (at most one entry per month of the range) and
+    the month sequence is exploded against it, so the counts are read once and no join
+    is needed. NULL keys form their own series. Without keys the result is the whole
+    range even when ``counts`` is empty.
     """
     keys = list(keys)
-    if key_rows is None:
-        key_rows = counts.select(*keys).distinct()
-    grid = key_rows.select(*keys, F.explode(month_sequence(start, end)).alias(month))
-    return left_join_null_safe(grid, counts.select(*keys, month, value), keys + [month]).withColumn(
-        value, F.coalesce(F.col(value), F.lit(0).cast("long"))
-    )
+    entries = F.map_from_entries(F.collect_list(F.struct(F.col(month), F.col(value))))
+    per_key = counts.groupBy(*keys).agg(entries.alias("_counts"))
+    grid = per_key.select(*keys, "_counts", F.explode(month_sequence(start, end)).alias(month))
+    filled = F.coalesce(F.element_at(F.col("_counts"), F.col(month)), F.lit(0).cast("long"))
+    return grid.select(*keys, month, filled.alias(value))
 
 
 def left_join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

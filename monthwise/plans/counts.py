@@ -84,8 +84,7 @@ def monthly_crime_totals(
     from the previous calendar month (NULL for the first month)."""
     rows = filter_date_range(crime, "date_", start, end)
     counts = count_by_month(rows, "date_")
-    one_row = crime.sparkSession.range(1).select()
-    filled = fill_calendar(counts, [], start, end, "num_crimes", key_rows=one_row)
+    filled = fill_calendar(counts, [], start, end, "num_crimes")
     return lag_delta(filled, [], "month_start", "num_crimes", "monthly_change").select(
         "month_start", "num_crimes", "monthly_change"
     )

@@ -12,6 +12,7 @@ from monthwise.functions import month_label, month_start, percent_of
 from monthwise.operators.aggregates import distinct_first_seen, weighted_category_share
 from monthwise.operators.filters import filter_date_range
 from monthwise.operators.joins import count_pairs
+from monthwise.session import materialize
 from monthwise.sources.export import collect_series
 from monthwise.vocabulary import DESCENT_GROUPS, DESCENT_RANGE, DESCENT_SERIES_NAMES
 
@@ -70,6 +71,23 @@ def crime_description_options(
     return ranked.select(DESCRIPTION, "first_seen", F.col("position").cast("int").alias("position"))
 
 
+def _options_from_groups(groups: DataFrame) -> DataFrame:
+    """:func:`crime_description_options` read off the share groups: a description's first
+    pair date is the earliest over its (description, month) groups."""
+    firsts = groups.groupBy(DESCRIPTION).agg(F.min("first_seen").alias("first_seen"))
+    w = Window.orderBy(F.asc_nulls_last("first_seen"), F.asc_nulls_last(DESCRIPTION))
+    return firsts.select(DESCRIPTION, "first_seen", F.row_number().over(w).cast("int").alias("position"))
+
+
+def _chosen_rows(groups: DataFrame, description: str | None) -> DataFrame:
+    if description is not None:
+        return _share_columns(groups.filter(F.col(DESCRIPTION) == F.lit(description)))
+    order = F.struct(F.col("first_seen"), F.col(DESCRIPTION).isNull(), F.col(DESCRIPTION))
+    chosen = groups.agg(F.min_by(DESCRIPTION, order).alias(DESCRIPTION))
+    # One row by construction (an ungrouped aggregate), so broadcasting it is safe.
+    return _share_columns(groups.join(F.broadcast(chosen), [DESCRIPTION], "left_semi"))
+
+
 def victim_descent_share_for_crime(
     crime: DataFrame,
     victim: DataFrame,
@@ -80,18 +98,14 @@ def victim_descent_share_for_crime(
     """The rows of :func:`victim_descent_share` for one description; by default the
     first of :func:`crime_description_options`.
 
-    The default is read off the same share groups (each carries its earliest pair date),
-    as the minimum of (first date, description) in one aggregate; Spark reuses the
-    groups' shuffle output for both uses, so the tables are scanned once.
+    The default is read off the share groups themselves (each carries its earliest pair
+    date) as the minimum of (first date, description). The groups, one row per
+    description and month, are written once so the tables are scanned once.
     """
     groups = _descent_shares_with_first_date(crime, victim, start, end)
-    if description is not None:
-        return _share_columns(groups.filter(F.col(DESCRIPTION) == F.lit(description)))
-    order = F.struct(F.col("first_seen"), F.col(DESCRIPTION).isNull(), F.col(DESCRIPTION))
-    chosen = groups.agg(F.min_by(DESCRIPTION, order).alias(DESCRIPTION))
-    # One row by construction (an ungrouped aggregate), so broadcasting it is safe.
-    picked = groups.join(F.broadcast(chosen), [DESCRIPTION], "left_semi")
-    return _share_columns(picked)
+    if description is None:
+        groups = materialize(groups)
+    return _chosen_rows(groups, description)
 
 
 def descent_share_report(
@@ -105,10 +119,12 @@ def descent_share_report(
     of (month_label, share) for the chosen description.
 
     The ten series rows are present whenever there is at least one choice, with empty
-    points for an unknown description.
+    points for an unknown description. Choices, default and shares all come from the
+    same share groups, written once.
     """
-    options = crime_description_options(crime, victim, start, end)
-    rows = victim_descent_share_for_crime(crime, victim, description, start, end)
+    groups = materialize(_descent_shares_with_first_date(crime, victim, start, end))
+    options = _options_from_groups(groups)
+    rows = _chosen_rows(groups, description)
     long = rows.select(
         "month_start", "month_label",
         F.explode(F.array(*[
@@ -121,7 +137,7 @@ def descent_share_report(
         list(enumerate(DESCENT_SERIES_NAMES)),
         T.StructType([T.StructField("_pos", T.IntegerType()), T.StructField("series", T.StringType())]),
     )
-    has_choices = options.agg(F.count(F.lit(1)) > 0).scalar()
+    has_choices = groups.agg(F.count(F.lit(1)) > 0).scalar()
     joined = names.filter(has_choices).join(points, ["series"], "left")
     element = points.schema["points"].dataType
     series = joined.select(

@@ -13,6 +13,7 @@ from monthwise.operators.aggregates import count_by_month
 from monthwise.operators.calendar import observed_month_grid
 from monthwise.operators.filters import filter_contains_any
 from monthwise.operators.windows import forward_fill, lag_pct_change
+from monthwise.session import materialize
 from monthwise.vocabulary import TREND_KEYWORDS
 
 DESCRIPTION = "crime_code_description"
@@ -46,8 +47,10 @@ def crime_pct_change(crime: DataFrame, keywords: Sequence[str] = TREND_KEYWORDS)
 def fill_percent_changes(changes: DataFrame) -> DataFrame:
     """Percent changes on the grid of observed months times descriptions, each cell
     holding the last non-NULL change at or before its month."""
-    series = changes.filter(F.col("month_start").isNotNull()).select(
-        DESCRIPTION, "month_start", "percent_change"
+    # The series (one row per description and month) feeds the month set, the description
+    # list and the join below; it is written once so the input is scanned once.
+    series = materialize(
+        changes.filter(F.col("month_start").isNotNull()).select(DESCRIPTION, "month_start", "percent_change")
     )
     grid = observed_month_grid(series, [DESCRIPTION])
     cells = grid.join(series, [DESCRIPTION, "month_start"], "left")

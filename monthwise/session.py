@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings for the analyses: adaptive execution re-plans joins and partition counts
 # from runtime sizes and splits skewed join partitions; the ANSI mode is kept.
@@ -56,6 +56,17 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared checkpoint folder.
+
+    For small intermediate results (monthly aggregates) that several branches of one
+    query read: without it Spark would recompute them, scanning the input again for each
+    branch. The data survives executor loss, and the lineage is cut.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared folder."""
     base = spark.conf.get("monthwise.output.dir", None) or os.path.join(shared_dir(spark), "monthwise")

@@ -118,3 +118,27 @@ def test_empty_tables_keep_schemas(golden):
     out = counts.record_counts(empty["crime"], empty["victim"], empty["patient"], empty["covid_19"])
     assert [tuple(r) for r in out.collect()] == [(0, 0, 0, 0, 0)]
     assert demographics.victim_descent_share_for_crime(empty["crime"], empty["victim"]).count() == 0
+
+
+def test_quality_report_has_twelve_rows_for_empty_tables(golden):
+    from monthwise.plans import quality
+
+    empty = {k: v.limit(0) for k, v in golden.items()}
+    out = quality.data_quality_report(empty["crime"], empty["victim"], empty["covid_19"], empty["patient"]).collect()
+    assert len(out) == 12
+    assert all(r["bad_rows"] == 0 and r["total_rows"] == 0 for r in out)
+
+
+def test_quality_report_on_golden_rows(golden):
+    from monthwise.plans import quality
+
+    out = {(r[0], r[1]): (r[2], r[3]) for r in quality.data_quality_report(
+        golden["crime"], golden["victim"], golden["covid_19"], golden["patient"]).collect()}
+    assert out[("crime", "null_area")] == (1, 10)
+    assert out[("crime", "null_premise")] == (1, 10)
+    assert out[("crime", "date_out_of_range")] == (0, 10)
+    assert out[("crime", "repeated_row")] == (0, 10)
+    assert out[("victim", "invalid_age")] == (2, 11)
+    assert out[("victim", "unknown_descent")] == (1, 11)
+    assert out[("victim", "orphan")] == (1, 11)
+    assert out[("patient", "orphan")] == (0, 5)
