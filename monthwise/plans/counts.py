@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from monthwise.functions import contains_any, month_start, percent_of
 from monthwise.operators.aggregates import count_by_month, count_rows
-from monthwise.operators.calendar import fill_calendar, left_join_null_safe, months_between_inclusive
+from monthwise.operators.calendar import fill_calendar, months_between_inclusive
 from monthwise.operators.filters import filter_date_range
-from monthwise.operators.joins import count_pairs
 from monthwise.operators.windows import lag_delta, moving_average
 from monthwise.plans.areas import year_over_year
 from monthwise.vocabulary import AGE_GROUP_RANGE, TREND_KEYWORDS
@@ -41,16 +40,25 @@ def covid_monthly_cases_by_status(covid_19: DataFrame) -> DataFrame:
 
 
 def crime_victim_counts_by_month(crime: DataFrame, victim: DataFrame) -> DataFrame:
-    """Per month: crime rows, victim pairs of those rows and victims per crime."""
+    """Per month: crime rows, victim pairs of those rows and victims per crime.
+
+    Crimes are counted per (id, month) and victims per id, and the two are left-joined
+    on the id, so one pass over each table gives both totals: a crime group with ``n``
+    rows and ``v`` victim rows adds ``n`` crimes and ``n * v`` victims.
+    """
     dated = crime.filter(F.col("date_").isNotNull())
-    crimes = count_by_month(dated, "date_")
-    pairs = count_pairs(dated, victim, "crime_id", "victim_of", [month_start("date_").alias("month_start")], [])
-    victims = pairs.groupBy("month_start").agg(F.sum("pairs").alias("num_victims"))
-    joined = crimes.join(victims, ["month_start"], "left")
-    num_victims = F.coalesce("num_victims", F.lit(0).cast("long"))
-    return joined.select(
-        "month_start", "num_crimes", num_victims.alias("num_victims"),
-        (num_victims / F.col("num_crimes")).alias("victims_per_crime"),
+    per_crime = dated.groupBy("crime_id", month_start("date_").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    per_key = victim.groupBy(F.col("victim_of").alias("crime_id")).agg(F.count(F.lit(1)).alias("v"))
+    joined = per_crime.join(per_key, ["crime_id"], "left")
+    monthly = joined.groupBy("month_start").agg(
+        F.sum("n").alias("num_crimes"),
+        F.sum(F.col("n") * F.coalesce(F.col("v"), F.lit(0))).alias("num_victims"),
+    )
+    return monthly.select(
+        "month_start", "num_crimes", "num_victims",
+        (F.col("num_victims") / F.col("num_crimes")).alias("victims_per_crime"),
     )
 
 
@@ -116,15 +124,17 @@ def seasonal_profile_by_description(
     counts = rows.groupBy(DESCRIPTION, F.month("date_").alias("month_of_year")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    grid = counts.select(DESCRIPTION).distinct().select(
-        DESCRIPTION, F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month_of_year")
+    # One map of month-of-year to count per description, exploded over all twelve months.
+    per_key = counts.groupBy(DESCRIPTION).agg(
+        F.map_from_entries(F.collect_list(F.struct("month_of_year", "n"))).alias("_counts")
     )
-    joined = left_join_null_safe(grid, counts, [DESCRIPTION, "month_of_year"])
+    grid = per_key.select(DESCRIPTION, "_counts", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month_of_year"))
     years = last_year - first_year + 1
-    return joined.select(
+    n = F.coalesce(F.element_at(F.col("_counts"), F.col("month_of_year")), F.lit(0))
+    return grid.select(
         DESCRIPTION,
         F.col("month_of_year").cast("int").alias("month_of_year"),
-        (F.coalesce("n", F.lit(0)).cast("double") / F.lit(float(years))).alias("avg_crimes"),
+        (n.cast("double") / F.lit(float(years))).alias("avg_crimes"),
     )
 
 

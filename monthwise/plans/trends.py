@@ -67,24 +67,18 @@ def normalized_crime_pct_change(crime: DataFrame, keywords: Sequence[str] = TREN
     """:func:`crime_pct_change` over tidied descriptions (NFKC, trimmed, single-spaced,
     upper case), so spelling variants of one offence form one series.
 
-    Counting happens on raw descriptions first; the tidying then runs once per distinct
-    description, and the forms are joined back to the (description, month) counts.
+    Counting happens on raw descriptions first; the tidying then runs once per
+    (description, month) group, never per row, and the groups are re-added per tidied
+    form.
     """
     raw = count_by_month(crime, "date_", [DESCRIPTION])
-    forms = tidied_forms(raw)
-    kept = raw.join(forms, [DESCRIPTION], "inner").filter(contains_any("description", keywords))
+    tidied = raw.withColumn("description", tidy_description(DESCRIPTION))
+    kept = tidied.filter(contains_any("description", keywords))
     monthly = kept.groupBy("description", "month_start").agg(F.sum("num_crimes").alias("num_crimes"))
     changes = lag_pct_change(monthly, ["description"], "month_start", "num_crimes")
     return changes.select("description", "month_start", "num_crimes", "percent_change")
 
 
-def tidied_forms(df: DataFrame) -> DataFrame:
-    """Each distinct non-NULL description of ``df`` with its normal form as
-    ``description``; the normalisation runs once per distinct text."""
-    distinct = df.select(DESCRIPTION).filter(F.col(DESCRIPTION).isNotNull()).distinct()
-    return distinct.select(DESCRIPTION, tidy_description(DESCRIPTION).alias("description"))
-
-
 def description_variants(crime: DataFrame) -> DataFrame:
     """Every stored spelling of a description with its tidied form and row count.
 

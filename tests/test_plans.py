@@ -64,3 +64,12 @@ def test_command_line_lists_jobs(capsys):
     assert main(["list"]) == 0
     listed = capsys.readouterr().out.split()
     assert "crime_pct_change" in listed and "streaming_victim_descent_counts" in listed
+
+
+def test_shared_series_are_read_once(spark, data_dir):
+    location = os.path.join(data_dir, "sf0.001")
+    # The series was computed and written once; the returned plan only reads it back.
+    assert "FileScan parquet" not in plan_text(jobs.crime_pct_change_filled(spark, location))
+    assert "FileScan parquet" not in plan_text(jobs.victim_descent_share_for_crime(spark, location))
+    filled = plan_text(jobs.area_monthly_counts_filled(spark, location))
+    assert filled.count("FileScan parquet") == 1
