@@ -140,9 +140,41 @@ def conform(name: str, df: DataFrame) -> DataFrame:
     return df.select(*out, *extra)
 
 
+# Inferred schemas of single-file tables, keyed by (path, length, modification time).
+_FILE_SCHEMAS: dict[tuple[str, int, int], T.StructType] = {}
+
+
+def _file_key(spark: SparkSession, path: str) -> tuple[str, int, int] | None:
+    """Identity of a single file through Hadoop's file-system API; None for folders or
+    missing paths (a folder's timestamp does not track its files on object stores)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    status = fs.getFileStatus(hpath)
+    if not status.isFile():
+        return None
+    return (str(status.getPath()), int(status.getLen()), int(status.getModificationTime()))
+
+
 def read_raw(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """The table's files as found, without checks."""
-    return spark.read.parquet(table_path(location, name))
+    """The table's files as found, without checks.
+
+    Spark infers a Parquet schema with a small job that reads file footers; for a
+    single-file table the result is kept per (path, length, modification time), so
+    repeated reads of an unchanged file skip that job.
+    """
+    path = table_path(location, name)
+    key = _file_key(spark, path)
+    if key is None:
+        return spark.read.parquet(path)
+    schema = _FILE_SCHEMAS.get(key)
+    if schema is None:
+        df = spark.read.parquet(path)
+        _FILE_SCHEMAS[key] = df.schema
+        return df
+    return spark.read.schema(schema).parquet(path)
 
 
 def scan_table(spark: SparkSession, location: str, name: str) -> DataFrame:
