@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from monthwise.functions import month_start
+from monthwise.sources.jdbc import read_jdbc
 from monthwise.sources.tables import SCHEMAS, SchemaError
 
 _READABLE: dict[type, tuple[str, ...]] = {
@@ -58,3 +59,23 @@ def ingest_table(name: str, source: DataFrame, target: str) -> None:
     if name in DATE_COLUMNS:
         writer = writer.partitionBy("month_start")
     writer.parquet(target)
+
+
+def ingest_from_jdbc(
+    spark,
+    name: str,
+    url: str,
+    table_or_query: str,
+    target: str,
+    properties: dict[str, str] | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+) -> None:
+    """Read table ``name`` from a database (in parallel range queries when a partition
+    column is given) and write it like :func:`ingest_table`."""
+    source = read_jdbc(
+        spark, url, table_or_query, properties, partition_column, lower_bound, upper_bound, num_partitions
+    )
+    ingest_table(name, source, target)

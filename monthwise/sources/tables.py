@@ -177,8 +177,18 @@ def read_raw(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 def scan_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read table ``name`` under ``location``, checked and conformed."""
+    """Read table ``name`` under ``location``, checked and conformed.
+
+    ``location`` is a folder of Parquet tables, or ``catalog:`` / ``catalog:<database>``
+    for tables registered in the session's catalog (metastore tables or views).
+    """
+    if location.startswith(CATALOG_PREFIX):
+        database = location[len(CATALOG_PREFIX):].strip(".")
+        return conform(name, spark.table(f"{database}.{name}" if database else name))
     return conform(name, read_raw(spark, location, name))
 
 

@@ -117,3 +117,14 @@ def test_written_tables_go_under_the_shared_folder(spark):
     assert base == spark.conf.get("spark.checkpoint.dir").rstrip("/")
     first, second = run_folder(spark, "job"), run_folder(spark, "job")
     assert first.startswith(base) and second.startswith(base) and first != second
+
+
+def test_tables_from_the_catalog(spark, golden):
+    from monthwise.plans import trends
+    from monthwise.sources.tables import load_tables
+
+    for name, df in golden.items():
+        df.createOrReplaceTempView(name)
+    tables = load_tables(spark, "catalog:")
+    assert tables["crime"].count() == 10
+    assert trends.crime_pct_change(tables["crime"]).count() == 7
