@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from monthwise.functions import bucket_by_ranges, classify_first_match, contains_any, month_start, percent_of, relabel
-from monthwise.operators.filters import filter_date_range, filter_numeric_ranges, filter_one_of
+from monthwise.operators.filters import filter_date_range, filter_equals, filter_numeric_ranges, filter_one_of, tag_rows
 from monthwise.operators.joins import count_pairs
 from monthwise.operators.reshape import melt, pivot_mean_filled
 from monthwise.operators.windows import lag_delta, running_total
@@ -56,9 +56,7 @@ def _victim_pairs(crime: DataFrame, victim: DataFrame, start, end) -> DataFrame:
 
 def _patient_pairs(covid_19: DataFrame, patient: DataFrame, start, end) -> DataFrame:
     """Laboratory-confirmed patients of the four known age groups, per (month, group)."""
-    cases = filter_date_range(covid_19, "case_date", start, end).filter(
-        F.col("current_status") == CONFIRMED_STATUS
-    )
+    cases = filter_equals(filter_date_range(covid_19, "case_date", start, end), "current_status", CONFIRMED_STATUS)
     patients = filter_one_of(patient, "age_group", PATIENT_AGE_GROUPS)
     pairs = count_pairs(
         cases,
@@ -68,7 +66,7 @@ def _patient_pairs(covid_19: DataFrame, patient: DataFrame, start, end) -> DataF
         [month_start("case_date").alias("month_start")],
         [F.col("age_group")],
     )
-    return pairs.withColumn("category", F.lit(PATIENT_CATEGORY))
+    return tag_rows(pairs, "category", PATIENT_CATEGORY)
 
 
 def victim_age_band_monthly_counts(

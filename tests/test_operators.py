@@ -106,3 +106,29 @@ def test_join_previous_month_equals_self_join(spark):
     assert rows(join_previous_month(df, ["k"], "n"), "k", "year", "month", "n", "prev_n") == rows(
         expected, "k", "year", "month", "n", "prev_n"
     )
+
+
+def test_plain_joins_agree_with_pair_counts(golden):
+    from monthwise.operators.joins import join_case_patients, join_crime_victims
+
+    crime, victim = golden["crime"], golden["victim"]
+    assert join_crime_victims(crime, victim).count() == 10
+    pairs = count_pairs(crime, victim, "crime_id", "victim_of", [], [])
+    assert pairs.agg(F.sum("pairs")).collect()[0][0] == 10
+    assert join_case_patients(golden["covid_19"], golden["patient"]).count() == 5
+
+
+def test_grouped_helpers(spark, golden):
+    from monthwise.operators.aggregates import category_share, first_date, sum_by_keys, weighted_category_share
+    from monthwise.operators.filters import filter_equals, tag_rows
+
+    victim = golden["victim"]
+    plain = category_share(victim, ["victim_of"], "descent", [("B", "black"), ("W", "white")], "victims")
+    counted = victim.groupBy("victim_of", "descent").agg(F.count(F.lit(1)).alias("w"))
+    weighted = weighted_category_share(counted, ["victim_of"], "descent", [("B", "black"), ("W", "white")], "w", "victims")
+    assert rows(plain) == rows(weighted)
+    assert dict(rows(sum_by_keys(counted, ["victim_of"], "w"))) == {1: 1, 2: 2, 3: 1, 4: 1, 5: 1, 6: 1, 7: 2, 8: 1, 99: 1}
+    firsts = dict(rows(first_date(golden["crime"], ["area_name"], "date_")))
+    assert firsts["North"].isoformat().startswith("2019-11-05")
+    assert filter_equals(golden["covid_19"], "current_status", "Probable Case").count() == 1
+    assert tag_rows(victim, "category", "x").filter("category = 'x'").count() == 11
