@@ -132,3 +132,21 @@ def test_grouped_helpers(spark, golden):
     assert firsts["North"].isoformat().startswith("2019-11-05")
     assert filter_equals(golden["covid_19"], "current_status", "Probable Case").count() == 1
     assert tag_rows(victim, "category", "x").filter("category = 'x'").count() == 11
+
+
+def test_hot_key_stays_linear(spark):
+    from monthwise.plans import demographics
+    from monthwise.sources.tables import CRIME_SCHEMA, VICTIM_SCHEMA
+
+    # One made-up crime id listed 3000 times with 3000 victim rows: 9 million raw pairs.
+    crime = spark.createDataFrame(
+        [(1, dt.datetime(2020, 5, 1), "PETTY THEFT", "A", "STREET")] * 3000
+        + [(2, dt.datetime(2020, 6, 1), "ARSON", "B", "PATIO*")],
+        CRIME_SCHEMA,
+    )
+    victim = spark.createDataFrame([(1, 30, "B")] * 2000 + [(1, 40, "W")] * 1000 + [(2, 50, None)], VICTIM_SCHEMA)
+    pairs = count_pairs(crime, victim, "crime_id", "victim_of", ["crime_code_description"], ["descent"])
+    assert pairs.count() <= 3001
+    out = rows(demographics.victim_descent_monthly_counts(crime, victim))
+    assert out == [(dt.date(2020, 5, 1), "B", 6_000_000), (dt.date(2020, 5, 1), "W", 3_000_000),
+                   (dt.date(2020, 6, 1), None, 1)]
