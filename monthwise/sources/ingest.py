@@ -53,8 +53,15 @@ def prepare(name: str, source: DataFrame) -> DataFrame:
 
 
 def ingest_table(name: str, source: DataFrame, target: str) -> None:
-    """Write ``source`` as table ``name`` at ``target``, replacing an earlier run."""
+    """Write ``source`` as table ``name`` at ``target``, replacing an earlier run.
+
+    Month-partitioned tables are rebalanced on the month first: adaptive execution
+    gathers each month into partitions of the advisory size (splitting a large month),
+    so each month folder gets a few large files instead of one small file per task.
+    """
     table = prepare(name, source)
+    if name in DATE_COLUMNS:
+        table = table.hint("rebalance", "month_start")
     writer = table.write.mode("overwrite")
     if name in DATE_COLUMNS:
         writer = writer.partitionBy("month_start")
