@@ -351,3 +351,11 @@ def premise_pre_post_covid_comparison(spark: SparkSession, location: str) -> Dat
 
 def victim_age_band_pre_post_covid(spark: SparkSession, location: str) -> DataFrame:
     return age_groups.victim_age_band_pre_post_covid(*_t(spark, location, "crime", "victim"))
+
+
+def area_covid_correlation(spark: SparkSession, location: str) -> DataFrame:
+    return premises.area_covid_correlation(*_t(spark, location, "crime", "covid_19"))
+
+
+def covid_wave_crime_change(spark: SparkSession, location: str) -> DataFrame:
+    return premises.covid_wave_crime_change(*_t(spark, location, "crime", "covid_19"))

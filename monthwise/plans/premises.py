@@ -12,7 +12,7 @@ from monthwise.functions import contains_any, month_start
 from monthwise.functions.text import flag_membership
 from monthwise.operators.aggregates import conditional_counts, count_by_month
 from monthwise.operators.calendar import fill_calendar, month_sequence
-from monthwise.operators.filters import filter_date_range
+from monthwise.operators.filters import filter_date_range, filter_equals
 from monthwise.operators.joins import left_join_monthly
 from monthwise.operators.reshape import melt
 from monthwise.operators.windows import delta_zero_first, lag_delta
@@ -142,34 +142,41 @@ def crime_covid_monthly_overlay(
     )
 
 
-def crime_covid_correlation(
+def confirmed_case_series(covid_19: DataFrame, first_month: dt.date, last_month: dt.date) -> DataFrame:
+    """Laboratory-confirmed cases in every calendar month of the range (0 when none):
+    one row per month, ``case_month`` and ``cases``."""
+    end_exclusive = dt.date(last_month.year + last_month.month // 12, last_month.month % 12 + 1, 1)
+    cases = filter_equals(
+        filter_date_range(covid_19, "case_date", first_month, end_exclusive, end_exclusive=True),
+        "current_status", CONFIRMED_STATUS,
+    )
+    monthly = count_by_month(cases, "case_date", [], "cases")
+    filled = fill_calendar(monthly, [], first_month, last_month, "cases")
+    return filled.select(F.col("month_start").alias("case_month"), "cases")
+
+
+def covid_correlation(
     crime: DataFrame,
     covid_19: DataFrame,
+    key: str = "crime_code_description",
     first_month: dt.date = dt.date(2020, 1, 1),
     last_month: dt.date = dt.date(2023, 1, 1),
     lags: tuple[int, ...] = (0, 1, 2, 3),
 ) -> DataFrame:
-    """Per description and lag, the Pearson correlation between monthly crimes and the
-    laboratory-confirmed cases ``lag`` months earlier.
+    """Per value of ``key`` and lag, the Pearson correlation between monthly crimes and
+    the laboratory-confirmed cases ``lag`` months earlier.
 
     Months run over the calendar range, empty months counting as 0; for lag L the pairs
     are the months from ``first_month`` + L to ``last_month``, so both series stay inside
     the range. ``months`` is the number of pairs; ``correlation`` is NULL when either
     series is constant. The case series is one row per month (at most a few dozen), so
-    each description's series meets it in a small join.
+    each key's series meets it in a small join.
     """
     end_exclusive = dt.date(last_month.year + last_month.month // 12, last_month.month % 12 + 1, 1)
     rows = filter_date_range(crime, "date_", first_month, end_exclusive, end_exclusive=True)
-    crimes = count_by_month(rows, "date_", ["crime_code_description"])
-    filled = fill_calendar(crimes, ["crime_code_description"], first_month, last_month, "num_crimes")
-    cases = filter_date_range(covid_19, "case_date", first_month, end_exclusive, end_exclusive=True).filter(
-        F.col("current_status") == CONFIRMED_STATUS
-    )
-    monthly_cases = count_by_month(cases, "case_date", [], "cases")
-    grid = crime.sparkSession.range(1).select(F.explode(month_sequence(first_month, last_month)).alias("case_month"))
-    case_series = grid.join(
-        monthly_cases.withColumnRenamed("month_start", "case_month"), ["case_month"], "left"
-    ).select("case_month", F.coalesce("cases", F.lit(0).cast("long")).alias("cases"))
+    crimes = count_by_month(rows, "date_", [key])
+    filled = fill_calendar(crimes, [key], first_month, last_month, "num_crimes")
+    case_series = confirmed_case_series(covid_19, first_month, last_month)
     shifted = (
         case_series.select("case_month", "cases", F.explode(F.array(*[F.lit(lag) for lag in lags])).alias("lag"))
         .select("lag", F.add_months("case_month", F.col("lag")).alias("month_start"), "cases")
@@ -178,7 +185,7 @@ def crime_covid_correlation(
     paired = filled.join(shifted, ["month_start"], "inner")
     exact = "decimal(38,0)"
     x, y = F.col("cases").cast(exact), F.col("num_crimes").cast(exact)
-    stats = paired.groupBy("crime_code_description", "lag").agg(
+    stats = paired.groupBy(key, "lag").agg(
         F.count(F.lit(1)).alias("months"),
         F.sum(x).alias("sx"), F.sum(y).alias("sy"),
         F.sum(x * x).alias("sxx"), F.sum(y * y).alias("syy"), F.sum(x * y).alias("sxy"),
@@ -191,11 +198,58 @@ def crime_covid_correlation(
     spread_y = (n * F.col("syy") - F.col("sy") * F.col("sy")).cast("double")
     denominator = F.sqrt(spread_x * spread_y)
     return stats.select(
-        "crime_code_description", "lag", "months",
+        key, "lag", "months",
         F.when(denominator > 0, numerator / denominator).alias("correlation"),
     )
 
 
+def crime_covid_correlation(crime: DataFrame, covid_19: DataFrame, **kwargs) -> DataFrame:
+    """:func:`covid_correlation` per offence description."""
+    return covid_correlation(crime, covid_19, "crime_code_description", **kwargs)
+
+
+def area_covid_correlation(crime: DataFrame, covid_19: DataFrame, **kwargs) -> DataFrame:
+    """:func:`covid_correlation` per policing area (NULL areas left out)."""
+    return covid_correlation(crime.filter(F.col("area_name").isNotNull()), covid_19, "area_name", **kwargs)
+
+
+def covid_wave_crime_change(
+    crime: DataFrame,
+    covid_19: DataFrame,
+    first_month: dt.date = dt.date(2020, 1, 1),
+    last_month: dt.date = dt.date(2022, 12, 1),
+) -> DataFrame:
+    """Per description, average monthly crimes in wave months (confirmed cases above the
+    median month of the range) against the other months of the range, and the percent
+    change from the other months to the wave months.
+
+    The median is taken over the calendar months of the range (empty months count as 0)
+    with linear interpolation, as a scalar subquery over one row per month.
+    """
+    cases = confirmed_case_series(covid_19, first_month, last_month)
+    median = cases.agg(F.percentile(F.col("cases").cast("double"), F.lit(0.5))).scalar()
+    waves = cases.select(F.col("case_month").alias("month_start"), (F.col("cases") > median).alias("wave"))
+    end_exclusive = dt.date(last_month.year + last_month.month // 12, last_month.month % 12 + 1, 1)
+    rows = filter_date_range(crime, "date_", first_month, end_exclusive, end_exclusive=True)
+    counts = count_by_month(rows, "date_", ["crime_code_description"])
+    filled = fill_calendar(counts, ["crime_code_description"], first_month, last_month, "num_crimes")
+    flagged = filled.join(waves, ["month_start"], "inner")
+    wave_avg = F.avg(F.when(F.col("wave"), F.col("num_crimes")))
+    other_avg = F.avg(F.when(~F.col("wave"), F.col("num_crimes")))
+    stats = flagged.groupBy("crime_code_description").agg(
+        F.count_if(F.col("wave")).alias("wave_months"),
+        wave_avg.alias("wave_monthly_avg"),
+        other_avg.alias("other_monthly_avg"),
+    )
+    return stats.select(
+        "crime_code_description", "wave_months", "wave_monthly_avg", "other_monthly_avg",
+        F.try_divide(
+            F.lit(100.0) * (F.col("wave_monthly_avg") - F.col("other_monthly_avg")),
+            F.when(F.col("other_monthly_avg") > 0, F.col("other_monthly_avg")),
+        ).alias("percent_change"),
+    )
+
+
 def premise_pre_post_covid_comparison(
     crime: DataFrame, split: dt.date = dt.date(2020, 3, 1), months: int = 24
 ) -> DataFrame:
