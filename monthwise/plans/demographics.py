@@ -12,6 +12,7 @@ from monthwise.functions import month_label, month_start, percent_of
 from monthwise.operators.aggregates import distinct_first_seen, weighted_category_share
 from monthwise.operators.filters import filter_date_range
 from monthwise.operators.joins import count_pairs
+from monthwise.plans.counts import shift_months
 from monthwise.session import materialize
 from monthwise.sources.export import collect_series
 from monthwise.vocabulary import DESCENT_GROUPS, DESCENT_RANGE, DESCENT_SERIES_NAMES
@@ -199,3 +200,21 @@ def approx_victim_age_quantiles(
 def _exact_rank(q: float) -> F.Column:
     """``ceil(q * victims)`` in decimal arithmetic, free of binary rounding."""
     return F.ceil(F.col("victims").cast("decimal(38,0)") * F.lit(str(q)).cast("decimal(12,6)"))
+
+
+def victim_descent_share_pre_post_covid(
+    crime: DataFrame, victim: DataFrame, split: dt.date = dt.date(2020, 3, 1), months: int = 24
+) -> DataFrame:
+    """Per description and period (``before`` the ``months`` before ``split``, ``after``
+    the ``months`` from it), the number of victims and each descent group's percentage,
+    so a shift in who is harmed can be read beside the change in counts."""
+    crimes = filter_date_range(
+        crime, "date_", shift_months(split, -months), shift_months(split, months), end_exclusive=True
+    )
+    split_bound = F.lit(split.isoformat()).cast(crimes.schema["date_"].dataType)
+    period = F.when(F.col("date_") < split_bound, "before").otherwise("after")
+    pairs = count_pairs(
+        crimes, victim, "crime_id", "victim_of",
+        [F.col(DESCRIPTION), period.alias("period")], [F.col("descent")],
+    )
+    return weighted_category_share(pairs, [DESCRIPTION, "period"], "descent", DESCENT_GROUPS, "pairs", "victims")

@@ -359,3 +359,7 @@ def area_covid_correlation(spark: SparkSession, location: str) -> DataFrame:
 
 def covid_wave_crime_change(spark: SparkSession, location: str) -> DataFrame:
     return premises.covid_wave_crime_change(*_t(spark, location, "crime", "covid_19"))
+
+
+def victim_descent_share_pre_post_covid(spark: SparkSession, location: str) -> DataFrame:
+    return demographics.victim_descent_share_pre_post_covid(*_t(spark, location, "crime", "victim"))
