@@ -4,8 +4,9 @@
     python -m monthwise run crime_pct_change --tables /data/tables --out /data/out/crime_pct_change
     python -m monthwise run premise_vs_covid_change --tables /data/tables --show 20
 
-``--out`` writes the result as Parquet (replacing an earlier run); ``--show`` prints the
-first rows instead. Spark settings come from ``spark-submit`` or ``--conf key=value``.
+``--out`` publishes the result as the next Parquet version under that folder (see
+``monthwise.sources.snapshots``; earlier versions are kept, nothing is deleted);
+``--show`` prints the first rows instead. Spark settings come from ``spark-submit`` or ``--conf key=value``.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import inspect
 import sys
 
 from monthwise.plans import jobs
+from monthwise.sources.snapshots import latest_version, snapshot_path, write_next
 from monthwise.streaming import jobs as stream_jobs
 
 
@@ -36,7 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("--tables", required=True, help="folder holding crime, victim, covid_19, patient")
     target = run.add_mutually_exclusive_group(required=True)
-    target.add_argument("--out", help="write the result here as Parquet")
+    target.add_argument("--out", help="publish the result as the next version under this folder")
     target.add_argument("--show", type=int, help="print this many rows")
     run.add_argument("--conf", action="append", default=[], help="Spark setting key=value")
     args = parser.parse_args(argv)
@@ -55,7 +57,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(**conf)
     result = registry[args.job](spark, args.tables)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        version = write_next(result, args.out, latest_version(spark, args.out))
+        print(snapshot_path(spark, args.out, version))
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -4,7 +4,7 @@ result as a lazy DataFrame.
 
 Jobs whose purpose is to write (ingest, deduplicated tables, quarantine, series
 export) write under a new folder of the session's shared folder (see
-``monthwise.session``) and return what they wrote, read back.
+``monthwise.session``) and return what they wrote, read back. Nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -202,9 +202,9 @@ def crime_description_options(spark: SparkSession, location: str) -> DataFrame:
 def descent_share_report(spark: SparkSession, location: str) -> DataFrame:
     options, series = demographics.descent_share_report(*_t(spark, location, "crime", "victim"))
     folder = run_folder(spark, "descent_share_report")
-    options.write.mode("overwrite").parquet(os.path.join(folder, "choices"))
-    export_series_json(series, os.path.join(folder, "series"))
-    return spark.read.schema(series.schema).json(os.path.join(folder, "series"))
+    options.write.parquet(os.path.join(folder, "choices"))
+    written = export_series_json(series, os.path.join(folder, "series"))
+    return spark.read.schema(series.schema).json(written)
 
 
 def descent_share_by_year(spark: SparkSession, location: str) -> DataFrame:
@@ -286,8 +286,8 @@ def dedupe_case_table(spark: SparkSession, location: str) -> DataFrame:
 def quarantine_invalid_victims(spark: SparkSession, location: str) -> DataFrame:
     clean, quarantined = quality.quarantine_invalid_victims(*_t(spark, location, "crime", "victim"))
     folder = run_folder(spark, "quarantine_invalid_victims")
-    clean.write.mode("overwrite").parquet(os.path.join(folder, "victim_clean"))
-    quarantined.write.mode("overwrite").parquet(os.path.join(folder, "victim_quarantine"))
+    clean.write.parquet(os.path.join(folder, "victim_clean"))
+    quarantined.write.parquet(os.path.join(folder, "victim_quarantine"))
     return spark.read.parquet(os.path.join(folder, "victim_quarantine"))
 
 
@@ -307,8 +307,8 @@ def upsert_crime_corrections(spark: SparkSession, location: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, location: str, name: str) -> DataFrame:
     target = os.path.join(run_folder(spark, f"ingest_{name}"), name)
-    ingest.ingest_table(name, read_raw(spark, location, name), target)
-    return spark.read.parquet(target).select(*ingest.prepare(name, read_raw(spark, location, name)).columns)
+    written = ingest.ingest_table(name, read_raw(spark, location, name), target)
+    return spark.read.parquet(written).select(*ingest.prepare(name, read_raw(spark, location, name)).columns)
 
 
 def ingest_crime_table(spark: SparkSession, location: str) -> DataFrame:
@@ -331,14 +331,13 @@ def ingest_patient_table(spark: SparkSession, location: str) -> DataFrame:
 
 def _write_table(spark: SparkSession, job: str, df: DataFrame) -> DataFrame:
     target = os.path.join(run_folder(spark, job), "table")
-    df.write.mode("overwrite").parquet(target)
+    df.write.parquet(target)
     return spark.read.parquet(target)
 
 
 def _export(spark: SparkSession, job: str, series: DataFrame) -> DataFrame:
-    target = os.path.join(run_folder(spark, job), "series")
-    export_series_json(series, target)
-    return spark.read.schema(series.schema).json(target)
+    written = export_series_json(series, os.path.join(run_folder(spark, job), "series"))
+    return spark.read.schema(series.schema).json(written)
 
 
 def crime_covid_correlation(spark: SparkSession, location: str) -> DataFrame:

@@ -191,4 +191,4 @@ def apply_crime_corrections(
     version, current = read_latest(spark, state_root)
     merged = upsert_crime_corrections(current, updates, order)
     new_version = write_next(merged, state_root, version)
-    return new_version, spark.read.parquet(snapshot_path(state_root, new_version))
+    return new_version, spark.read.parquet(snapshot_path(spark, state_root, new_version))

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from monthwise.sources.snapshots import latest_version, snapshot_path, write_next
+
 
 def collect_series(
     df: DataFrame,
@@ -43,6 +45,9 @@ def complete_series(
     return joined.withColumn(column, F.coalesce(F.col(column), F.array().cast(element)))
 
 
-def export_series_json(series_df: DataFrame, path: str) -> None:
-    """Write series as JSON lines, NULL values written as null, replacing ``path``."""
-    series_df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+def export_series_json(series_df: DataFrame, root: str) -> str:
+    """Write series as JSON lines, NULL values written as null, as the next version
+    under ``root`` (see ``monthwise.sources.snapshots``); returns the folder written."""
+    spark = series_df.sparkSession
+    version = write_next(series_df, root, latest_version(spark, root), fmt="json", ignoreNullFields="false")
+    return snapshot_path(spark, root, version)

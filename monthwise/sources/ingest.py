@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from monthwise.functions import month_start
 from monthwise.sources.jdbc import read_jdbc
+from monthwise.sources.snapshots import latest_version, snapshot_path, write_next
 from monthwise.sources.tables import SCHEMAS, SchemaError
 
 _READABLE: dict[type, tuple[str, ...]] = {
@@ -52,20 +53,26 @@ def prepare(name: str, source: DataFrame) -> DataFrame:
     return table
 
 
-def ingest_table(name: str, source: DataFrame, target: str) -> None:
-    """Write ``source`` as table ``name`` at ``target``, replacing an earlier run.
+def ingest_table(name: str, source: DataFrame, target: str) -> str:
+    """Write ``source`` as table ``name`` under the table root ``target`` and return the
+    folder written.
 
-    Month-partitioned tables are rebalanced on the month first: adaptive execution
-    gathers each month into partitions of the advisory size (splitting a large month),
-    so each month folder gets a few large files instead of one small file per task.
+    Each run publishes a new version of the table (``monthwise.sources.snapshots``):
+    readers, including :func:`monthwise.sources.tables.scan_table`, see the latest
+    finished one, so a rerun replaces the table without deleting anything and a failed
+    run leaves the previous version in place. Month-partitioned tables are rebalanced on
+    the month first: adaptive execution gathers each month into partitions of the
+    advisory size (splitting a large month), so each month folder gets a few large files
+    instead of one small file per task.
     """
     table = prepare(name, source)
+    partition_by: tuple[str, ...] = ()
     if name in DATE_COLUMNS:
         table = table.hint("rebalance", "month_start")
-    writer = table.write.mode("overwrite")
-    if name in DATE_COLUMNS:
-        writer = writer.partitionBy("month_start")
-    writer.parquet(target)
+        partition_by = ("month_start",)
+    spark = source.sparkSession
+    version = write_next(table, target, latest_version(spark, target), partition_by=partition_by)
+    return snapshot_path(spark, target, version)
 
 
 def ingest_from_jdbc(
@@ -79,10 +86,10 @@ def ingest_from_jdbc(
     lower_bound: int | None = None,
     upper_bound: int | None = None,
     num_partitions: int | None = None,
-) -> None:
+) -> str:
     """Read table ``name`` from a database (in parallel range queries when a partition
     column is given) and write it like :func:`ingest_table`."""
     source = read_jdbc(
         spark, url, table_or_query, properties, partition_column, lower_bound, upper_bound, num_partitions
     )
-    ingest_table(name, source, target)
+    return ingest_table(name, source, target)

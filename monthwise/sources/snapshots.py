@@ -1,15 +1,18 @@
-"""Versioned snapshots of a current-state table.
-
-A state table lives under one root folder as ``v=<number>`` subfolders, each a complete
-Parquet copy written by one update. Readers take the highest version whose write
-finished (Spark's ``_SUCCESS`` marker), so a failed or running update never exposes a
-half-written table, and an update never overwrites the snapshot it reads from. Folders
-are listed through Hadoop's file-system API, so the root can be on any storage Spark
-reads (HDFS, object stores, local disk).
+"""Versioned snapshots of a table.
+
+A table lives under one root folder as ``v=<number>.<attempt>`` subfolders, each a
+complete copy written by one update. Readers take the highest version whose write
+finished (Spark's ``_SUCCESS`` marker); between attempts of the same version, which hold
+the same rows, the last name wins. Every write goes to a new folder, so an update never
+removes or overwrites anything: a failed attempt leaves an unfinished folder that no
+reader uses, and a rerun "replaces" the table by publishing a newer version. Folders are
+listed through Hadoop's file-system API, so the root can be on any storage Spark reads.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 _PREFIX = "v="
@@ -21,45 +24,75 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
 
 
-def snapshot_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/{_PREFIX}{version:08d}"
+def _version_of(name: str) -> int | None:
+    if not name.startswith(_PREFIX):
+        return None
+    number = name[len(_PREFIX):].split(".", 1)[0]
+    return int(number) if number.isdigit() else None
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """Highest complete version under ``root``; None when there is none."""
+def _complete_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """(version, folder path) of every finished write under ``root``."""
     fs, path, jvm = _fs(spark, root)
-    if not fs.exists(path):
-        return None
-    best = None
+    if not fs.exists(path) or not fs.getFileStatus(path).isDirectory():
+        return []
+    found = []
     for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit()):
-            continue
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        version = _version_of(status.getPath().getName())
+        if version is None or not status.isDirectory():
             continue
-        version = int(name[len(_PREFIX):])
-        best = version if best is None or version > best else best
-    return best
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append((version, str(status.getPath())))
+    return found
 
 
-def read_latest(spark: SparkSession, root: str) -> tuple[int | None, DataFrame | None]:
-    """The latest complete version and its table (None, None when empty)."""
-    version = latest_version(spark, root)
-    if version is None:
-        return None, None
-    return version, spark.read.parquet(snapshot_path(root, version))
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    """Highest finished version under ``root``; None when there is none."""
+    found = _complete_versions(spark, root)
+    return max(v for v, _ in found) if found else None
+
+
+def latest_path(spark: SparkSession, root: str) -> str | None:
+    """Folder of the highest finished version under ``root``; None when there is none."""
+    found = _complete_versions(spark, root)
+    return max(found)[1] if found else None
 
 
-def write_version(df: DataFrame, root: str, version: int) -> str:
-    """Write ``df`` as ``version``. A retried write replaces only that version's own
-    folder, which no reader uses until its write has finished."""
-    path = snapshot_path(root, version)
-    df.write.mode("overwrite").parquet(path)
+def read_latest(spark: SparkSession, root: str, fmt: str = "parquet") -> tuple[int | None, DataFrame | None]:
+    """The latest finished version and its table (None, None when empty)."""
+    found = _complete_versions(spark, root)
+    if not found:
+        return None, None
+    version, path = max(found)
+    return version, spark.read.format(fmt).load(path)
+
+
+def write_version(
+    df: DataFrame, root: str, version: int, fmt: str = "parquet", partition_by: tuple[str, ...] = (), **options: str
+) -> str:
+    """Write ``df`` as ``version`` into a new folder of its own and return the folder.
+
+    Writing the same version again (a retried batch) adds another folder with the same
+    rows; readers pick one of them.
+    """
+    path = f"{root.rstrip('/')}/{_PREFIX}{version:08d}.{uuid.uuid4().hex[:12]}"
+    writer = df.write.format(fmt).options(**options)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
     return path
 
 
-def write_next(df: DataFrame, root: str, after: int | None) -> int:
+def write_next(df: DataFrame, root: str, after: int | None, **kwargs) -> int:
     """Write ``df`` as the version after ``after``; returns the new version."""
     version = 1 if after is None else after + 1
-    write_version(df, root, version)
+    write_version(df, root, version, **kwargs)
     return version
+
+
+def snapshot_path(spark: SparkSession, root: str, version: int) -> str:
+    """Folder of a finished ``version`` under ``root``."""
+    matches = [p for v, p in _complete_versions(spark, root) if v == version]
+    if not matches:
+        raise FileNotFoundError(f"no finished version {version} under {root}")
+    return max(matches)

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from monthwise.sources.snapshots import latest_path
+
 TABLE_NAMES: tuple[str, ...] = ("crime", "victim", "covid_19", "patient")
 
 # Declared schemas of the ingested tables.
@@ -166,6 +168,10 @@ def read_raw(spark: SparkSession, location: str, name: str) -> DataFrame:
     repeated reads of an unchanged file skip that job.
     """
     path = table_path(location, name)
+    latest = latest_path(spark, path)
+    if latest is not None:
+        # A versioned table root (written by ingest): read its latest finished version.
+        return spark.read.parquet(latest)
     key = _file_key(spark, path)
     if key is None:
         return spark.read.parquet(path)

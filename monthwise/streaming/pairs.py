@@ -18,13 +18,15 @@ done incrementally in ``foreachBatch``:
 * those added pair counts go to a ``ledger`` table under the batch's id, and the result
   is the ledger summed per (month, descent), published as a new version per batch.
 
-Every write replaces only the partition of its own batch id, so replaying a batch after
-a failure rewrites the same rows and nothing is counted twice.
+Every attempt of a batch writes into partitions of its own (append only) and counts once
+it has written a commit marker; readers take one committed attempt per batch. Replaying
+a batch after a failure therefore neither deletes anything nor counts a row twice.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,35 +61,60 @@ def _pairs(crimes: DataFrame, victims: DataFrame) -> DataFrame:
 KEY_RANGE_WIDTH = 1 << 20
 
 
+def committed_attempts(spark: SparkSession, commits_path: str, upto: int) -> DataFrame:
+    """One (batch_id, attempt) per committed batch up to ``upto``: the attempt whose rows
+    count. A batch run twice (after a failure) may have two committed attempts with the
+    same rows; the larger attempt name is taken."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(commits_path)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return spark.createDataFrame([], "batch_id long, attempt string")
+    commits = spark.read.schema("batch_id long, attempt string").parquet(commits_path)
+    return (
+        commits.filter(F.col("batch_id") <= upto)
+        .groupBy("batch_id")
+        .agg(F.max("attempt").alias("attempt"))
+    )
+
+
 def _batch_writer(folder: str, key_range_width: int = KEY_RANGE_WIDTH):
     seen_path = os.path.join(folder, "seen")
     ledger_path = os.path.join(folder, "ledger")
+    commits_path = os.path.join(folder, "commits")
     results_path = os.path.join(folder, "results")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # Every attempt writes into partitions of its own and appends; nothing is replaced.
+        attempt = "a" + uuid.uuid4().hex[:12]
         reduced = (
             batch.filter(F.col("key").isNotNull())
             .groupBy("side", "key", "month_start", "descent")
             .agg(F.count(F.lit(1)).alias("n"))
             .withColumn("key_range", F.expr(f"key div {int(key_range_width)}"))
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .withColumn("attempt", F.lit(attempt))
         )
-        (reduced.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id", "side", "key_range").parquet(seen_path))
-        seen = spark.read.parquet(seen_path).filter(F.col("batch_id") <= batch_id)
-        new = seen.filter(F.col("batch_id") == batch_id)
+        reduced.write.mode("append").partitionBy("batch_id", "attempt", "side", "key_range").parquet(seen_path)
+        seen = spark.read.parquet(seen_path)
+        new = seen.filter((F.col("batch_id") == batch_id) & (F.col("attempt") == attempt))
+        earlier = committed_attempts(spark, commits_path, batch_id - 1)
         ranges = new.select("key_range").distinct()
-        history = seen.join(ranges, ["key_range"], "left_semi")
-        old = history.filter(F.col("batch_id") < batch_id)
-        added = _pairs(new.filter(F.col("side") == "c"), history.filter(F.col("side") == "v")).unionByName(
-            _pairs(old.filter(F.col("side") == "c"), new.filter(F.col("side") == "v"))
+        history = seen.join(earlier, ["batch_id", "attempt"], "left_semi").join(ranges, ["key_range"], "left_semi")
+        victims = history.filter(F.col("side") == "v").unionByName(new.filter(F.col("side") == "v"))
+        added = _pairs(new.filter(F.col("side") == "c"), victims).unionByName(
+            _pairs(history.filter(F.col("side") == "c"), new.filter(F.col("side") == "v"))
         )
         delta = added.groupBy("month_start", "descent").agg(F.sum("victims").alias("victims"))
-        (delta.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(ledger_path))
-        ledger = spark.read.parquet(ledger_path).filter(F.col("batch_id") <= batch_id)
+        (delta.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("attempt", F.lit(attempt))
+         .write.mode("append").partitionBy("batch_id", "attempt").parquet(ledger_path))
+        # The batch counts once its commit marker exists.
+        spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string").write.parquet(
+            os.path.join(commits_path, f"c={batch_id:010d}.{attempt}")
+        )
+        committed = committed_attempts(spark, commits_path, batch_id)
+        ledger = spark.read.parquet(ledger_path).join(committed, ["batch_id", "attempt"], "left_semi")
         write_version(current_result(ledger), results_path, batch_id)
 
     return process

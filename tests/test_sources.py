@@ -52,9 +52,12 @@ def test_conform_widens_integer_ids(spark):
 def test_ingest_round_trip_and_rerun(spark, data_dir, scratch):
     source = read_raw(spark, os.path.join(data_dir, "odd"), "crime")
     target = os.path.join(scratch, "crime")
-    ingest.ingest_table("crime", source, target)
-    ingest.ingest_table("crime", source, target)
-    written = spark.read.parquet(target)
+    first = ingest.ingest_table("crime", source, target)
+    second = ingest.ingest_table("crime", source, target)
+    # The rerun publishes a new version; the earlier one is left in place, unread.
+    local = [p.removeprefix("file:") for p in (first, second)]
+    assert local[0] != local[1] and all(os.path.isdir(p) for p in local)
+    written = read_raw(spark, scratch, "crime")
     assert written.count() == source.count()
     cols = ["crime_id", "date_", "crime_code_description", "area_name", "premise_code_description"]
     assert rows(written.select(*cols)) == rows(source.select(*cols))
@@ -84,8 +87,7 @@ def test_export_keeps_nulls_and_order(spark, scratch):
         "s string, m date, v double",
     )
     series = collect_series(df, ["s"], "m", "v")
-    target = os.path.join(scratch, "json")
-    export_series_json(series, target)
+    target = export_series_json(series, os.path.join(scratch, "json")).removeprefix("file:")
     lines = []
     for name in sorted(os.listdir(target)):
         if name.endswith(".json"):
