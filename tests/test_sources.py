@@ -130,3 +130,14 @@ def test_tables_from_the_catalog(spark, golden):
     tables = load_tables(spark, "catalog:")
     assert tables["crime"].count() == 10
     assert trends.crime_pct_change(tables["crime"]).count() == 7
+
+
+def test_analyses_over_ingested_tables(spark, data_dir, scratch):
+    from monthwise.plans import jobs
+
+    source = os.path.join(data_dir, "odd")
+    for name in ("crime", "victim", "covid_19", "patient"):
+        ingest.ingest_table(name, read_raw(spark, source, name), os.path.join(scratch, name))
+    for job in (jobs.crime_pct_change, jobs.premise_vs_covid_change, jobs.victim_descent_share,
+                jobs.data_quality_report, jobs.age_group_monthly_change, jobs.area_monthly_counts_filled):
+        assert rows(job(spark, scratch)) == rows(job(spark, source)), job.__name__
