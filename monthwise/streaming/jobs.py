@@ -23,33 +23,40 @@ def _run(spark: SparkSession, job: str, aggregated: DataFrame, finish=None) -> D
 
 
 def streaming_monthly_crime_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Crimes per description and month, kept current as crime files arrive; late rows count in their own month."""
     return _run(spark, "streaming_monthly_crime_counts", sc.monthly_crime_counts(sc.table_stream(spark, location, "crime")))
 
 
 def streaming_area_monthly_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Crimes per area and month, kept current as crime files arrive; late rows count in their own month."""
     return _run(spark, "streaming_area_monthly_counts", sc.area_monthly_counts(sc.table_stream(spark, location, "crime")))
 
 
 def streaming_confirmed_case_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Laboratory-confirmed cases per month, kept current as case files arrive."""
     return _run(spark, "streaming_confirmed_case_counts", sc.confirmed_case_counts(sc.table_stream(spark, location, "covid_19")))
 
 
 def streaming_premise_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Residential and non-residential crimes per month of the premise range, kept current."""
     return _run(spark, "streaming_premise_counts", sc.premise_counts(sc.table_stream(spark, location, "crime")))
 
 
 def streaming_crime_pct_change(spark: SparkSession, location: str) -> DataFrame:
+    """The keyword percent changes, republished after every batch so late rows revise their month and the next."""
     counts = sc.keyword_monthly_counts(sc.table_stream(spark, location, "crime"))
     return _run(spark, "streaming_crime_pct_change", counts, sc.republish_pct_change)
 
 
 def streaming_record_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Row counts of the four tables and their total, kept current as all four receive files."""
     names = ["crime", "victim", "patient", "covid_19"]
     streams = {n: sc.table_stream(spark, location, n) for n in names}
     return _run(spark, "streaming_record_counts", sc.record_counts(streams), sc.record_counts_row(names))
 
 
 def streaming_victim_descent_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Victims per month and descent from crime and victim streams arriving in any order."""
     folder = run_folder(spark, "streaming_victim_descent_counts")
     query = pairs.start_victim_descent_counts(
         sc.table_stream(spark, location, "crime"), sc.table_stream(spark, location, "victim"), folder
