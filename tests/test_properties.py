@@ -71,3 +71,20 @@ def test_month_totals_cover_the_calendar(spark, data_dir):
     crime = scan_table(spark, os.path.join(data_dir, "sf0.01"), "crime")
     out = counts.monthly_crime_totals(crime).collect()
     assert len(out) == 157 and out and min(r["month_start"] for r in out) == dt.date(2010, 1, 1)
+
+
+def test_percent_change_rounds_exactly(spark):
+    import random
+
+    from monthwise.functions import percent_change
+
+    rng = random.Random(7)
+    pairs = [(rng.randint(1, 200_000), rng.randint(1, 200_000)) for _ in range(3000)]
+    pairs += [(63, 64), (2767, 8000), (1, 3), (2, 3), (5, 8)]
+    df = spark.createDataFrame(pairs, "c long, p long")
+    got = [(r["c"], r["p"], r["v"]) for r in df.select("c", "p", percent_change("c", "p").alias("v")).collect()]
+    for c, p, v in got:
+        d = c - p
+        sign = (d > 0) - (d < 0)
+        exact = sign * ((200_000 * abs(d) + p) // (2 * p)) / 1000.0
+        assert v == exact, (c, p, v, exact)
