@@ -2,15 +2,12 @@
 
 Work that must outlive a task (written tables, streaming checkpoints, cut lineage)
 goes under the shared folder the cluster names in ``spark.checkpoint.dir``. The
-library reads that setting from the session and never picks a machine-local folder on
-a cluster; only a ``local[...]`` session without the setting gets a fresh temporary
-folder, as in tests.
+library reads that setting from the session and never picks a folder itself.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,17 +42,12 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None
     )
-    if configured:
-        return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not configured:
         raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for written tables "
+            "spark.checkpoint.dir is not set; start the session with a shared folder for written tables "
             "and streaming checkpoints"
         )
-    folder = tempfile.mkdtemp(prefix="monthwise-")
-    spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    return configured.rstrip("/")
 
 
 def materialize(df: DataFrame) -> DataFrame:
