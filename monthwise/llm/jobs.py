@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.llm import line_dedup, quality_rules
+from monthwise.llm import (
+    benchmark_leaks, chat_perspectives, language_model, line_dedup, packing, page_text, passage_dedup, quality_rules, shingle_join, token_store,
+)
+from monthwise.llm.stages import stage_path
+from monthwise.llm.tokens import vocabulary_path
 
 
 def table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -28,3 +32,46 @@ def shared_line_removal(spark: SparkSession, location: str) -> DataFrame:
     """Every document without the lines that ten documents or more share, as a digest."""
     cleaned = line_dedup.drop_shared_lines(table(spark, location, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def token_file_round_trip(spark: SparkSession, location: str) -> DataFrame:
+    """Write the token ids of all documents as a compressed store, and read them back as digests."""
+    path = stage_path(spark, "token-store")
+    token_store.write_tokens(table(spark, location, "documents"), path, vocabulary_path())
+    return token_store.read_tokens(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def document_scores(spark: SparkSession, location: str) -> DataFrame:
+    """How predictable every document is, given all others."""
+    return language_model.backoff_scores(table(spark, location, "documents"))
+
+
+def page_main_text(spark: SparkSession, location: str) -> DataFrame:
+    """The article of every web page, without its surroundings."""
+    return page_text.main_text(table(spark, location, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def conversation_perspectives(spark: SparkSession, location: str) -> DataFrame:
+    """Every conversation from the view of each participant, with the spans to learn from."""
+    return chat_perspectives.chat_perspectives(table(spark, location, "conversations"))
+
+
+def repeated_passage_removal(spark: SparkSession, location: str) -> DataFrame:
+    """Every document without passages of 50 words that an earlier one has, as a digest."""
+    cleaned = passage_dedup.drop_repeated_passages(table(spark, location, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, location: str) -> DataFrame:
+    """The place of every piece of every document in training sequences of 2048 tokens."""
+    return packing.pack(packing.token_pieces(table(spark, location, "documents"), vocabulary_path()))
+
+
+def near_duplicate_groups(spark: SparkSession, location: str) -> DataFrame:
+    """The group of near copies that each document belongs to, by four-word shingles at 85 percent."""
+    return shingle_join.similar_documents(table(spark, location, "documents"), shingle_words=4, percent=85)
+
+
+def leaked_benchmark_items(spark: SparkSession, location: str) -> DataFrame:
+    """The documents that hold evaluation items, with the items."""
+    return benchmark_leaks.benchmark_leaks(table(spark, location, "documents"), table(spark, location, "benchmark"))
