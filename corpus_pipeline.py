@@ -10,9 +10,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monthwise.llm import line_dedup, quality_rules
+from monthwise.llm import benchmark_leaks, line_dedup, packing, quality_rules, shingle_join
 from monthwise.llm.jobs import table
 from monthwise.llm.stages import stage
+from monthwise.llm.tokens import vocabulary_path
 
 
 def keep_good_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,9 +26,29 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return line_dedup.with_length(line_dedup.drop_shared_lines(docs).select(docs.columns))
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near copies: the one with the smallest id. Rows without an id stay."""
+    copies = shingle_join.similar_documents(docs).where("doc_id != component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).distinct()
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that hold no evaluation item."""
+    leaks = benchmark_leaks.benchmark_leaks(docs, table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
+    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2048 tokens."""
+    return packing.pack(packing.token_pieces(docs, vocabulary_path()))
+
+
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
     ("quality rules", keep_good_prose),
     ("line dedup", drop_shared_lines),
+    ("n-gram Jaccard join", drop_near_copies),
+    ("benchmark decontamination", drop_benchmark_leaks),
+    ("best-fit packing", pack_sequences),
 ]
 
 
