@@ -52,42 +52,54 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, slot_bit
             found.append(np.unique(np.stack((runs.rows.astype(np.uint64), runs.keys), 1), axis=0)[:, 1])
         return np.concatenate(found)
 
-    classes = texts.sparkSession.sparkContext.broadcast(key_classes(texts.select("text"), half_windows, slot_bits=slot_bits))
+    send = texts.sparkSession.sparkContext.broadcast
+    halves = send(key_classes(texts.select("text"), half_windows, slot_bits=slot_bits))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             runs = _Runs(split_words(batch.column("text")), min_words, half)
-            again = np.flatnonzero(classes.value.repeated(runs.keys))
-            spans, windows = runs.contents(again)
-            owner = pa.array(runs.rows[again])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("_order").take(owner), batch.column("_text_key").take(owner),
-                    pa.array(runs.keys[again].view(np.int64)), pa.array(spans.view(np.int64)),
-                    pa.array(runs.in_text[again], pa.int32()), windows,
-                ],
-                ["doc", "text_key", "half", "span", "start", "windows"],
-            )
+            again = np.flatnonzero(halves.value.repeated(runs.keys))
+            kept = [batch.column(c).take(pa.array(runs.rows[again])) for c in ("_order", "_text_key")]
+            numbers = [pa.array(x[again].view(np.int64)) for x in (runs.keys, runs.spans())]
+            places = [pa.array(x[again], pa.int32()) for x in (runs.in_text, runs.sizes)]
+            yield pa.RecordBatch.from_arrays([*kept, *numbers, *places], ["doc", "text_key", "half", "span", "start", "starts"])
 
-    kind = "doc long, text_key long, half long, span long, start int, windows binary"
+    kind = "doc long, text_key long, half long, span long, start int, starts int"
     found = stage(texts.mapInArrow(candidates, kind), "repeated-half-windows")
-    spans = found.groupBy("half", "span").agg(F.min("doc").alias("first"))
-    # A span that an earlier document has as a whole is settled; the others are compared window by window.
-    several = spans.groupBy("half").agg(F.count(F.lit(1)).alias("spans"), F.min("first").alias("earliest"))
-    judged = stage(
-        found.join(spans, ["half", "span"])
-        .withColumn("copied", F.col("doc") > F.col("first"))
-        .join(several.where("spans > 1").select("half", "spans"), "half", "left")
-        .where("copied or spans > 1")
-        .select("doc", "text_key", "start", "copied", "windows"),
-        "judged-spans",
-    )
-    whole = judged.where("copied").select(
-        "doc", "text_key", "start", (F.length("windows") / 8).cast("int").alias("starts")
-    )
-    windows = judged.where("not copied").select("doc", "text_key", "start", "windows").mapInArrow(
-        _each_window, "doc long, text_key long, start int, window long"
+    spans = stage(found.groupBy("half", "span").agg(F.min("doc").alias("first"), F.max("doc").alias("last")), "spans")
+    # A span that an earlier document has as a whole is settled. Of spans with the same half window, the
+    # first document's are compared window by window.
+    whole = found.join(spans.where("first < last").select("span", "first", "half"), ["half", "span"]).where("doc > first").select(
+        "doc", "text_key", "start", "starts"
     )
+    several = spans.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    unsettled = spans.join(several, "half").select("span", "first")
+    chosen = send(key_classes(unsettled, _twice, slot_bits=max(slot_bits - 2, 16)))
+
+    def full_windows(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Windows of the chosen spans, with their texts and their starts."""
+        runs = _Runs(split_words(batch.column("text")), min_words, half)
+        doc = batch.column("_order").to_numpy(zero_copy_only=False).view(np.uint64)
+        name = _span_name(runs.spans(), doc[runs.rows])
+        return runs.windows(np.flatnonzero(halves.value.repeated(runs.keys) & chosen.value.repeated(name)))
+
+    def window_keys(batch: pa.RecordBatch) -> np.ndarray:
+        parts = [full_windows(part)[:2] for part in slices(iter([batch]))]
+        pairs = [np.unique(np.stack((keys, rows.astype(np.uint64)), 1), axis=0)[:, 0] for keys, rows in parts]
+        return np.concatenate(pairs) if pairs else np.empty(0, np.uint64)
+
+    again = send(key_classes(texts, window_keys, slot_bits=max(slot_bits - 2, 16)))
+
+    def repeated_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            keys, rows, start = full_windows(batch)
+            seen = again.value.repeated(keys)
+            kept = [batch.column(c).take(pa.array(rows[seen])) for c in ("_order", "_text_key")]
+            yield pa.RecordBatch.from_arrays(
+                [*kept, pa.array(start[seen], pa.int32()), pa.array(keys[seen].view(np.int64))], ["doc", "text_key", "start", "window"]
+            )
+
+    windows = stage(texts.mapInArrow(repeated_windows, "doc long, text_key long, start int, window long"), "repeated-windows")
     earliest = windows.groupBy("window").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     single = windows.join(earliest, "window").where("doc > first").select("doc", "text_key", "start", F.lit(1).alias("starts"))
     covers = whole.union(single).groupBy("doc", "text_key").agg(F.collect_list(F.struct("start", "starts")).alias("covers"))
@@ -132,21 +144,33 @@ class _Runs:
         self.sizes = np.diff(first, append=len(start))
         self.in_text = self.starts - words.bounds[:-1][self.rows]
 
-    def contents(self, chosen: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-        """Of the chosen runs: a hash of all their words, and the hashes of their full windows."""
-        windows = mixed(window_hashes(self.hashes, self.min_words))
-        starts, sizes = self.starts[chosen], self.sizes[chosen]
-        before = np.cumsum(sizes) - sizes
-        flat = windows[np.arange(int(sizes.sum())) + np.repeat(starts - before, sizes)]
+    def spans(self) -> np.ndarray:
+        """A hash of all words of each run."""
         power = np.full(len(self.hashes) + 1, STEP, np.uint64)
         back = np.full(len(self.hashes) + 1, _STEP_BACK, np.uint64)
         power[:1] = back[:1] = 1
         power, back = np.multiply.accumulate(power), np.multiply.accumulate(back)
         total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(self.hashes * power[:-1])))
-        words = sizes + self.min_words - 1
-        spans = mixed((total[starts + words] - total[starts]) * back[starts] + mixed(words.astype(np.uint64)))
-        bounds = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32) * 8
-        return spans, pa.Array.from_buffers(pa.binary(), len(chosen), [None, pa.py_buffer(bounds), pa.py_buffer(flat)])
+        words = self.sizes + self.min_words - 1
+        return mixed((total[self.starts + words] - total[self.starts]) * back[self.starts] + mixed(words.astype(np.uint64)))
+
+    def windows(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of the chosen runs, each full window's hash, text and start in it."""
+        hashes = mixed(window_hashes(self.hashes, self.min_words))
+        sizes = self.sizes[chosen]
+        step = np.arange(int(sizes.sum())) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        owner = np.repeat(chosen, sizes)
+        return hashes[self.starts[owner] + step], self.rows[owner], self.in_text[owner] + step
+
+
+def _span_name(span: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    return mixed(span ^ mixed(doc))
+
+
+def _twice(batch: pa.RecordBatch) -> np.ndarray:
+    """Names of the spans in their documents, each twice, so that it counts as repeated."""
+    span, doc = (batch.column(i).to_numpy(zero_copy_only=False).view(np.uint64) for i in (0, 1))
+    return np.repeat(_span_name(span, doc), 2)
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -161,18 +185,6 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def _each_window(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        windows = batch.column("windows")
-        sizes = pc.binary_length(windows).to_numpy(zero_copy_only=False) // 8
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        flat = np.frombuffer(b"".join(windows.to_pylist()), np.int64)
-        start = batch.column("start").to_numpy(zero_copy_only=False)[owner] + place
-        kept = [batch.column(c).take(pa.array(owner)) for c in ("doc", "text_key")]
-        yield pa.RecordBatch.from_arrays([*kept, pa.array(start, pa.int32()), pa.array(flat)], ["doc", "text_key", "start", "window"])
-
-
 def _without(texts: pa.Array, covers: pa.Array, min_words: int) -> tuple[pa.Array, pa.Array, pa.Array]:
     """Texts without their covered words, with the numbers of words before and removed."""
     words = split_words(texts)

@@ -158,7 +158,10 @@ def _linked_sets(sets: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
             and 100L * least(x.n - x.alone, y.n - y.alone)
             >= {percent}L * (least(x.n - x.alone, y.n - y.alone) + x.alone + y.alone)"""
         ).select(F.least("x.name", "y.name").alias("a"), F.greatest("x.name", "y.name").alias("b"))
-        links = links.union(_linked(sets, pairs.distinct(), percent))
+        found = _linked(sets, pairs.distinct(), percent)
+        if found.isEmpty():
+            continue
+        links = links.union(found)
         groups = stage(connected_components(links).withColumnRenamed("node", "name"), "components")
     return groups
 
