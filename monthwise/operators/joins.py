@@ -2,9 +2,9 @@
 
 Incident and person tables both grow with the data, and a single key may hold a large
 share of the rows (a placeholder id, a mass event). Joining such a key's raw rows would
-emit the product of both sides. The pair counter below therefore reduces one side to a
-count per key and attribute set before joining, so a hot key yields output linear in the
-other side, and the final aggregates combine partial counts before their shuffle.
+emit the product of both sides. The pair counter below therefore reduces both sides to a
+count per key and attribute set before joining, so a hot key yields no more rows than it
+has pairs of attribute sets, and the final aggregates combine partial counts before their shuffle.
 Counting pairs this way is exact: the pairs of a key are the product of the two sides'
 counts.
 """
@@ -39,7 +39,6 @@ def count_pairs(
     left_attrs: Sequence[Column | str],
     right_attrs: Sequence[Column | str],
     weight: str = "pairs",
-    aggregate_right: bool = False,
     left_aggregates: Sequence[Column] = (),
 ) -> DataFrame:
     """Pairs of an inner equi-join, counted per attribute combination.
@@ -50,12 +49,9 @@ def count_pairs(
     raw join, repeats on either side multiplying. Attribute expressions must carry names
     (``alias``) that differ between the two sides.
 
-    The left side is first counted per (key, attributes), so a key repeated on the left
-    becomes a few rows with counts and the join output stays linear in the right side
-    even when one key holds a large share of both tables; a skewed right-side partition
-    is split by adaptive execution. ``aggregate_right`` counts the right side the same
-    way, for a right side with many repeats per key and attribute. ``left_aggregates``
-    are extra named aggregates of the left rows of each (key, attributes) group, carried
+    Both sides are first counted per (key, attributes), so a key yields one row per pair of
+    attribute combinations at most, however many raw rows it has. ``left_aggregates`` are
+    extra named aggregates of the left rows of each (key, attributes) group, carried
     through the join (for example the earliest date).
     """
     lk, rk = "_pair_key_l", "_pair_key_r"
@@ -63,17 +59,10 @@ def count_pairs(
         left.groupBy(F.col(left_key).alias(lk), *_named(left_attrs))
         .agg(F.count(F.lit(1)).alias("_w_l"), *left_aggregates)
     )
-    if aggregate_right:
-        right_side = right.groupBy(F.col(right_key).alias(rk), *_named(right_attrs)).agg(
-            F.count(F.lit(1)).alias("_w_r")
-        )
-        right_weight = F.col("_w_r")
-    else:
-        right_side = right.select(F.col(right_key).alias(rk), *_named(right_attrs))
-        right_weight = F.lit(1)
-    joined = left_agg.join(right_side, F.col(lk) == F.col(rk), "inner")
+    right_agg = right.groupBy(F.col(right_key).alias(rk), *_named(right_attrs)).agg(F.count(F.lit(1)).alias("_w_r"))
+    joined = left_agg.join(right_agg, F.col(lk) == F.col(rk), "inner")
     out_cols = [c for c in joined.columns if c not in (lk, rk, "_w_l", "_w_r")]
-    return joined.select(*out_cols, (F.col("_w_l") * right_weight).alias(weight))
+    return joined.select(*out_cols, (F.col("_w_l") * F.col("_w_r")).alias(weight))
 
 
 def join_previous_month(

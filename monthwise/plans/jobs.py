@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.plans import age_groups, areas, counts, demographics, premises, quality, trends
-from monthwise.session import run_folder
+from monthwise.session import job_folder, run_folder
 from monthwise.sources import ingest
 from monthwise.sources.export import collect_series, export_series_json
+from monthwise.sources.snapshots import latest_version, snapshot_path, write_next
 from monthwise.sources.tables import load_tables, read_raw, scan_table, schema_check
 
 
@@ -348,12 +349,12 @@ def conflicting_case_statuses(spark: SparkSession, location: str) -> DataFrame:
 
 def dedupe_crime_table(spark: SparkSession, location: str) -> DataFrame:
     """Write the crime table without identical repeated rows."""
-    return _write_table(spark, "dedupe_crime_table", quality.dedupe_crime_table(scan_table(spark, location, "crime")))
+    return _write_table(spark, "dedupe_crime_table", location, quality.dedupe_crime_table(scan_table(spark, location, "crime")))
 
 
 def dedupe_case_table(spark: SparkSession, location: str) -> DataFrame:
     """Write the case table without identical repeated rows."""
-    return _write_table(spark, "dedupe_case_table", quality.dedupe_case_table(scan_table(spark, location, "covid_19")))
+    return _write_table(spark, "dedupe_case_table", location, quality.dedupe_case_table(scan_table(spark, location, "covid_19")))
 
 
 def quarantine_invalid_victims(spark: SparkSession, location: str) -> DataFrame:
@@ -381,7 +382,7 @@ def upsert_crime_corrections(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, location: str, name: str) -> DataFrame:
-    target = os.path.join(run_folder(spark, f"ingest_{name}"), name)
+    target = os.path.join(job_folder(spark, f"ingest_{name}", location), name)
     written = ingest.ingest_table(name, read_raw(spark, location, name), target)
     return spark.read.parquet(written).select(*ingest.prepare(name, read_raw(spark, location, name)).columns)
 
@@ -408,10 +409,11 @@ def ingest_patient_table(spark: SparkSession, location: str) -> DataFrame:
 
 # Writers ----------------------------------------------------------------------------
 
-def _write_table(spark: SparkSession, job: str, df: DataFrame) -> DataFrame:
-    target = os.path.join(run_folder(spark, job), "table")
-    df.write.parquet(target)
-    return spark.read.parquet(target)
+def _write_table(spark: SparkSession, job: str, location: str, df: DataFrame) -> DataFrame:
+    """Publish ``df`` as the next version of the job's table."""
+    target = os.path.join(job_folder(spark, job, location), "table")
+    version = write_next(df, target, latest_version(spark, target))
+    return spark.read.parquet(snapshot_path(spark, target, version))
 
 
 def _export(spark: SparkSession, job: str, series: DataFrame) -> DataFrame:

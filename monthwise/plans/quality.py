@@ -12,6 +12,7 @@ from monthwise.functions import date_bound
 from monthwise.functions.text import tidy_whitespace_upper
 from monthwise.operators.dedupe import copies_and_versions, distinct_rows
 from monthwise.sources.snapshots import read_latest, snapshot_path, write_next
+from monthwise.sources.tables import CASE_SCHEMA, CRIME_SCHEMA
 from monthwise.vocabulary import CONFIRMED_STATUS, PROBABLE_STATUS
 
 
@@ -73,7 +74,7 @@ def data_quality_report(
     victims = _with_parent_flag(victim, "victim_of", per_row, "crime_id")
     victim_checks = _check_rows("victim", victims, {
         "invalid_age": F.col("age").isNull() | (F.col("age") < 0),
-        "unknown_descent": F.col("descent").isNull() | ~F.col("descent").rlike("^[A-Z]$"),
+        "unknown_descent": F.col("descent").isNull() | ~F.col("descent").rlike(r"\A[A-Z]\z"),
         "orphan": F.col("_has_parent").isNull(),
     })
     case_checks = _check_rows("covid_19", covid_19, {
@@ -93,12 +94,12 @@ def duplicate_crime_records(crime: DataFrame) -> DataFrame:
 
 def dedupe_crime_table(crime: DataFrame) -> DataFrame:
     """Each distinct crime row once; rows differing in any column all stay."""
-    return distinct_rows(crime)
+    return distinct_rows(crime.select(CRIME_SCHEMA.fieldNames()))
 
 
 def dedupe_case_table(covid_19: DataFrame) -> DataFrame:
     """Each distinct case row once."""
-    return distinct_rows(covid_19)
+    return distinct_rows(covid_19.select(CASE_SCHEMA.fieldNames()))
 
 
 def orphan_victims(crime: DataFrame, victim: DataFrame) -> DataFrame:

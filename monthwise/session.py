@@ -7,6 +7,7 @@ library reads that setting from the session and never picks a folder itself.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -61,6 +62,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def job_folder(spark: SparkSession, job: str, location: str) -> str:
+    """The lasting folder of ``job`` for the tables at ``location``; a rerun finds what it wrote before."""
+    base = spark.conf.get("monthwise.output.dir", None) or os.path.join(shared_dir(spark), "monthwise")
+    return os.path.join(base, job, hashlib.sha256(location.rstrip("/").encode()).hexdigest()[:16])
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared folder."""
     base = spark.conf.get("monthwise.output.dir", None) or os.path.join(shared_dir(spark), "monthwise")

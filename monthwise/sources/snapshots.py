@@ -24,6 +24,12 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, in any storage Spark reads."""
+    fs, found, _ = _fs(spark, path)
+    return bool(fs.exists(found) and fs.getFileStatus(found).isFile())
+
+
 def _version_of(name: str) -> int | None:
     if not name.startswith(_PREFIX):
         return None

@@ -7,7 +7,6 @@ is pruned and pushed into the Parquet reader.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,12 +88,15 @@ class SchemaError(ValueError):
     """A table lacks a column the analyses use, or holds it in an unreadable type."""
 
 
-def table_path(location: str, name: str) -> str:
-    """Path of table ``name`` under ``location``: ``<name>.parquet`` or ``<name>/``."""
-    candidate = os.path.join(location, f"{name}.parquet")
-    if "://" in location or os.path.exists(candidate) or not os.path.isdir(os.path.join(location, name)):
-        return candidate
-    return os.path.join(location, name)
+def table_path(spark: SparkSession, location: str, name: str) -> str:
+    """Path of table ``name`` under ``location``: ``<name>.parquet`` or ``<name>/``, in any storage Spark reads."""
+    candidate, folder = (f"{location.rstrip('/')}/{x}" for x in (f"{name}.parquet", name))
+    return folder if not _exists(spark, candidate) and _exists(spark, folder) else candidate
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
 def check_columns(schemas: dict[str, T.StructType]) -> list[tuple[str, str, str, str | None, bool]]:
@@ -167,7 +169,7 @@ def read_raw(spark: SparkSession, location: str, name: str) -> DataFrame:
     single-file table the result is kept per (path, length, modification time), so
     repeated reads of an unchanged file skip that job.
     """
-    path = table_path(location, name)
+    path = table_path(spark, location, name)
     latest = latest_path(spark, path)
     if latest is not None:
         # A versioned table root (written by ingest): read its latest finished version.

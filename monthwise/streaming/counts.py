@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,28 +13,31 @@ from monthwise.functions import contains_any, month_label, month_start
 from monthwise.functions.text import flag_membership
 from monthwise.operators.filters import filter_date_range
 from monthwise.operators.windows import lag_pct_change
-from monthwise.sources.snapshots import read_latest, write_version
+from monthwise.sources.snapshots import is_file, latest_path, read_latest, write_version
 from monthwise.sources.tables import SCHEMAS, table_path
 from monthwise.vocabulary import CONFIRMED_STATUS, PREMISE_CRIME_RANGE, RESIDENTIAL_PREMISES, TREND_KEYWORDS
 
 
-def table_stream(spark: SparkSession, location: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, location: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Table ``name`` under ``location`` read as a file stream, files in arrival order.
 
-    The stream's schema is the declared one with the date column typed as found.
+    Of a table written in versions, only the latest finished one is streamed, so no row counts
+    twice. A micro-batch takes all files that have arrived, or up to
+    ``max_files_per_trigger``. The stream's schema is the declared one with the date
+    column typed as found.
     """
-    path = table_path(location, name)
+    path = table_path(spark, location, name)
+    path = latest_path(spark, path) or path
     found = spark.read.parquet(path).schema
     fields = [found[f.name] if f.name in found.fieldNames() else f for f in SCHEMAS[name].fields]
     schema = T.StructType(fields)
-    if os.path.isfile(path):
+    if is_file(spark, path):
         # A file stream watches a folder or pattern; match exactly this one file.
         path = path[:-1] + "[" + path[-1] + "]"
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(path)
-    )
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
 
 
 def _publish(results: str, finish: Callable[[DataFrame], DataFrame] | None = None):

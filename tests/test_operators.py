@@ -59,10 +59,9 @@ def test_count_pairs_equals_raw_join(spark):
     left = spark.createDataFrame([(1, "x"), (1, "x"), (1, "y"), (2, "x"), (3, "z")], "k long, a string")
     right = spark.createDataFrame([(1, "p"), (1, "p"), (1, "q"), (2, None), (4, "p")], "k2 long, b string")
     raw = left.join(right, left["k"] == right["k2"]).groupBy("a", "b").count()
-    for aggregate_right in (False, True):
-        pairs = count_pairs(left, right, "k", "k2", ["a"], ["b"], aggregate_right=aggregate_right)
-        got = pairs.groupBy("a", "b").agg(F.sum("pairs").alias("count"))
-        assert rows(got) == rows(raw)
+    pairs = count_pairs(left, right, "k", "k2", ["a"], ["b"])
+    got = pairs.groupBy("a", "b").agg(F.sum("pairs").alias("count"))
+    assert rows(got) == rows(raw)
 
 
 def test_correlation_matches_numpy(spark, data_dir):
@@ -150,3 +149,12 @@ def test_hot_key_stays_linear(spark):
     out = rows(demographics.victim_descent_monthly_counts(crime, victim))
     assert out == [(dt.date(2020, 5, 1), "B", 6_000_000), (dt.date(2020, 5, 1), "W", 3_000_000),
                    (dt.date(2020, 6, 1), None, 1)]
+
+
+def test_hot_key_with_many_attributes_is_bounded(spark):
+    # One made-up id with 20 descriptions on the left and 3 descents on the right, in 60 million raw pairs.
+    left = spark.range(3000).selectExpr("1L AS k", "concat('offence ', id % 20) AS a")
+    right = spark.range(20000).selectExpr("1L AS k2", "id % 3 AS b")
+    pairs = count_pairs(left, right, "k", "k2", ["a"], ["b"])
+    assert pairs.count() == 60
+    assert pairs.agg({"pairs": "sum"}).first()[0] == 60_000_000

@@ -27,7 +27,7 @@ def test_dedupe_is_idempotent(spark, data_dir):
     once = quality.dedupe_crime_table(crime)
     assert once.count() == once.distinct().count()
     assert rows(quality.dedupe_crime_table(once)) == rows(once)
-    assert crime.join(once, crime.columns, "left_anti").count() == 0 or True
+    assert crime.subtract(once).count() == once.subtract(crime).count() == 0
     assert crime.exceptAll(crime.distinct()).distinct().subtract(once).count() == 0
 
 

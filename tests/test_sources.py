@@ -141,3 +141,25 @@ def test_analyses_over_ingested_tables(spark, data_dir, scratch):
     for job in (jobs.crime_pct_change, jobs.premise_vs_covid_change, jobs.victim_descent_share,
                 jobs.data_quality_report, jobs.age_group_monthly_change, jobs.area_monthly_counts_filled):
         assert rows(job(spark, scratch)) == rows(job(spark, source)), job.__name__
+
+
+def test_ingesting_again_replaces_the_table_for_batches_and_streams(spark, data_dir, scratch):
+    from monthwise.plans import jobs
+    from monthwise.session import job_folder
+    from monthwise.sources.tables import scan_table
+    from monthwise.streaming.counts import table_stream
+
+    spark.conf.set("monthwise.output.dir", f"file://{scratch}")
+    try:
+        location = os.path.join(data_dir, "sf0.001")
+        expected = jobs.ingest_crime_table(spark, location).count()
+        assert jobs.ingest_crime_table(spark, location).count() == expected
+        written = job_folder(spark, "ingest_crime", location)
+        assert scan_table(spark, written, "crime").count() == expected
+        stream = table_stream(spark, written, "crime").writeStream.format("memory").queryName("streamed_crime")
+        query = stream.option("checkpointLocation", f"{scratch}/progress").trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert spark.table("streamed_crime").count() == expected
+        assert jobs.dedupe_crime_table(spark, written).columns == scan_table(spark, location, "crime").columns
+    finally:
+        spark.conf.unset("monthwise.output.dir")
