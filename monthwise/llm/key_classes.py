@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 # 2**28 slots are 32 MB for each of the two bits.
@@ -30,6 +31,11 @@ class KeyClasses:
     twice: np.ndarray
     often: np.ndarray
 
+    def __reduce__(self) -> tuple:
+        """Sent in compressed form: most slots are empty unless the corpus is very large."""
+        pack = zstandard.ZstdCompressor(level=1).compress
+        return _unpacked, (self.slot_bits, pack(self.twice.tobytes()), pack(self.often.tobytes()))
+
     def repeated(self, keys: np.ndarray) -> np.ndarray:
         return self._bit(self.twice, keys)
 
@@ -41,6 +47,11 @@ class KeyClasses:
         return (bits[slot >> np.uint64(3)] << (slot & np.uint64(7)).astype(np.uint8)) & 128 != 0
 
 
+def _unpacked(slot_bits: int, twice: bytes, often: bytes) -> KeyClasses:
+    planes = (np.frombuffer(zstandard.ZstdDecompressor().decompress(x), np.uint8) for x in (twice, often))
+    return KeyClasses(slot_bits, *planes)
+
+
 def key_classes(
     docs: DataFrame, keys: Callable[[pa.RecordBatch], np.ndarray], frequent: int = 16, slot_bits: int = SLOT_BITS
 ) -> KeyClasses:
