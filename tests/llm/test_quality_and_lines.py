@@ -47,4 +47,4 @@ def test_shared_lines_go_everywhere(spark):
     spread = Counter(k for _, t in rows for k in {key(x) for x in (t or "").split("\n")} if k)
     expected = sorted((str(i), "\n".join(x for x in (t or "").split("\n") if not key(x) or spread[key(x)] < 10)) for i, t in rows)
     found = drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string"), filter_bits=1 << 19).collect()
-    assert sorted((str(r.doc_id), r.text) for r in found if r.doc_id != 3) == [e for e in expected if e[0] != "3"]
+    assert sorted((str(r.doc_id), r.text) for r in found) == expected
