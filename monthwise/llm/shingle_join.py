@@ -27,6 +27,8 @@ PERCENT = 80
 # Turns in which the sets under a key are compared with a single one of them.
 CENTRES = 3
 KEY_COLUMNS = "key long, name long, n int, alone int"
+# Longs in the parity sketch of a set.
+SKETCH_LONGS = 8
 
 
 def similar_documents(
@@ -136,7 +138,8 @@ def _linked_sets(sets: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
     The sets under a key are first compared with a single one of them: the one with the fewest shingles of
     its own, then others. Sets that already belong together are not compared any more, so most of a
     large group of near copies costs a few comparisons per copy. What is still apart after
-    :data:`CENTRES` turns is compared pair by pair, so no link is lost.
+    :data:`CENTRES` turns meets pair by pair, so no link is lost. There, parity sketches first rule out the
+    pairs that differ in too many shingles, so only pairs close to a link make a row.
     """
     links = sets.where("false").select(F.col("name").alias("a"), F.col("name").alias("b"))
     groups = links.toDF("name", "component")
@@ -148,8 +151,12 @@ def _linked_sets(sets: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
             F.min("component").alias("low"), F.max("component").alias("high"),
         ).where("low < high")
         if turn == CENTRES:
-            rest = member.join(apart.select("key"), "key")
-            pairs = rest.alias("x").join(rest.alias("y"), "key").where("x.component < y.component")
+            rest = member.join(apart.select("key"), "key").join(sets.mapInArrow(_sketches, "name long, " + _sketch_columns("{} long", ", ")), "name")
+            # Each bit that differs stands for at least one shingle that only one of the two has.
+            differ = _sketch_columns("bit_count(x.{0} ^ y.{0})", " + ")
+            pairs = rest.alias("x").join(rest.alias("y"), "key").where(
+                f"x.component < y.component and {100 + percent}L * ({differ}) <= {100 - percent}L * (x.n + y.n)"
+            )
         else:
             pairs = member.alias("x").join(apart.select("key", "y"), "key").where("x.component != y.component")
         # A link needs sets of like size, and few shingles that only one of the two has.
@@ -166,6 +173,21 @@ def _linked_sets(sets: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
     return groups
 
 
+def _sketch_columns(form: str, between: str) -> str:
+    return between.join(form.format(f"parity{i}") for i in range(SKETCH_LONGS))
+
+
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every set, whether an odd number of its shingles falls on each bit of a small bitmap."""
+    bits = 64 * SKETCH_LONGS
+    for batch in batches:
+        shingles = [np.frombuffer(x, np.uint64) for x in batch.column("shingles").to_pylist()]
+        odd = [np.bincount((x % np.uint64(bits)).astype(np.int64), minlength=bits) & 1 for x in shingles]
+        longs = np.packbits(np.array(odd, np.uint8).reshape(-1, bits), axis=1).view(np.int64)
+        names = ["name", *(f"parity{i}" for i in range(SKETCH_LONGS))]
+        yield pa.RecordBatch.from_arrays([batch.column("name"), *(pa.array(x) for x in longs.T)], names)
+
+
 def _linked(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose sets overlap enough."""
     first, second = (sets.select(F.col("name").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
