@@ -31,11 +31,6 @@ class KeyClasses:
     twice: np.ndarray
     often: np.ndarray
 
-    def __reduce__(self) -> tuple:
-        """Sent in compressed form: most slots are empty unless the corpus is very large."""
-        pack = zstandard.ZstdCompressor(level=1).compress
-        return _unpacked, (self.slot_bits, pack(self.twice.tobytes()), pack(self.often.tobytes()))
-
     def repeated(self, keys: np.ndarray) -> np.ndarray:
         return self._bit(self.twice, keys)
 
@@ -47,15 +42,34 @@ class KeyClasses:
         return (bits[slot >> np.uint64(3)] << (slot & np.uint64(7)).astype(np.uint8)) & 128 != 0
 
 
-def _unpacked(slot_bits: int, twice: bytes, often: bytes) -> KeyClasses:
-    planes = (np.frombuffer(zstandard.ZstdDecompressor().decompress(x), np.uint8) for x in (twice, often))
-    return KeyClasses(slot_bits, *planes)
+@dataclass
+class PackedClasses:
+    """:class:`KeyClasses` in compressed segments; it becomes one where it is unpickled.
+
+    Most slots are empty unless the corpus is very large, so this takes little memory and is quickly sent.
+    """
+
+    slot_bits: int
+    segments: list[tuple[int, bytes, bytes]]
+
+    def __reduce__(self) -> tuple:
+        return _unpacked, (self.slot_bits, self.segments)
+
+
+def _unpacked(slot_bits: int, segments: list[tuple[int, bytes, bytes]]) -> KeyClasses:
+    size = 1 << (SEGMENT_BITS - 3)
+    twice, often = (np.zeros(1 << (slot_bits - 3), np.uint8) for _ in range(2))
+    unpack = zstandard.ZstdDecompressor().decompress
+    for segment, *packed in segments:
+        for plane, bits in zip((twice, often), packed):
+            plane[segment * size : (segment + 1) * size] = np.frombuffer(unpack(bits), np.uint8)
+    return KeyClasses(slot_bits, twice, often)
 
 
 def key_classes(
     docs: DataFrame, keys: Callable[[pa.RecordBatch], np.ndarray], frequent: int = 16, slot_bits: int = SLOT_BITS
-) -> KeyClasses:
-    """Classes of all keys that ``keys`` finds in the batches of ``docs``.
+) -> PackedClasses:
+    """Classes of all keys that ``keys`` finds in the batches of ``docs``, ready to be broadcast.
 
     ``keys`` returns well-mixed 64-bit hashes, one for each time a key counts. ``frequent``
     is at most 255, ``slot_bits`` at least 16.
@@ -88,16 +102,13 @@ def key_classes(
                 slots = np.bincount(np.frombuffer(packed.as_buffer(), np.uint16), minlength=1 << SEGMENT_BITS)
                 before = counts.get(segment, 0)
                 counts[segment] = np.minimum(slots + before, 255).astype(np.uint8)
+        pack = zstandard.ZstdCompressor(level=1).compress
         for segment, total in counts.items():
-            planes = [np.packbits(total >= least).tobytes() for least in (2, frequent)]
+            planes = [pack(np.packbits(total >= least).tobytes()) for least in (2, frequent)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([segment], pa.int32()), *(pa.array([p], pa.binary()) for p in planes)], ["segment", "twice", "often"]
             )
 
     sent = docs.mapInArrow(send, "segment int, offsets binary").repartition("segment")
-    size = 1 << (SEGMENT_BITS - 3)
-    twice, often = np.zeros(segments * size, np.uint8), np.zeros(segments * size, np.uint8)
-    for row in sent.mapInArrow(count, "segment int, twice binary, often binary").toLocalIterator():
-        place = slice(row.segment * size, (row.segment + 1) * size)
-        twice[place], often[place] = np.frombuffer(row.twice, np.uint8), np.frombuffer(row.often, np.uint8)
-    return KeyClasses(slot_bits, twice, often)
+    found = sent.mapInArrow(count, "segment int, twice binary, often binary").collect()  # as large as the table, at most
+    return PackedClasses(slot_bits, [(row.segment, bytes(row.twice), bytes(row.often)) for row in found])
