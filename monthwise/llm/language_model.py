@@ -3,18 +3,20 @@
 Counts are tables partitioned by the hash of the n-gram; a text's n-grams are joined to them and
 summed. What a text contributes to the counts itself is left out of its own score, else every
 text would look familiar. N-grams with at least one part in 2**20 of all words can be no more than 2**20, so their
-counts are sent to all tasks. No other n-gram has many rows, so the join has no hot key.
+counts are sent to all tasks, which saves most of the join. No other n-gram has many rows, so the join has no hot key.
+Most pairs occur once in the whole corpus and help no other text: a table of slots rules them out before they make a row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from monthwise.llm.key_classes import SLOT_BITS, key_classes
 from monthwise.llm.stages import stage
 from monthwise.llm.words import Words, hashed, mixed, slices, split_words
 
@@ -23,87 +25,149 @@ HEAD = 1 << 20
 FLUSH_WORDS = 4_000_000
 
 
-def backoff_scores(docs: DataFrame, head: int = HEAD) -> DataFrame:
+def backoff_scores(docs: DataFrame, head: int = HEAD, slot_bits: int = SLOT_BITS) -> DataFrame:
     """``doc_id, n_words, score``: the mean natural log score of a word, given the word before it.
 
     A word follows the one before it with the share of that pair among the pair's first word, counted in
     all other rows; if they lack the pair, with 0.4 times the word's own share (a word that no other row
-    has counts as seen once). Only words frequent enough to be among the first ``head`` by share have pairs. The
-    first word of a text has no word before it.
+    has counts as seen once). The first word of a text has no word before it. All words count, however
+    rare. Only words frequent enough to be among the first ``head`` by share have pairs. ``slot_bits`` sets how many
+    single pairs are ruled out early and changes no score.
 
     Rows with the same id are summed up into one. Null, empty and blank texts have no
     words and a null score; an empty table gives an empty result.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    words = _counted(texts, lambda w: hashed(w.vocabulary)[w.ids], "word-counts")
+    words = stage(_counted(texts, lambda w: [w.hashes()], ["gram"]), "word-counts")
     total = words.agg(F.sum("n")).first()[0] or 0
     known = spark.sparkContext.broadcast(_Head(words, total, head))
-    pairs = _counted(texts, lambda w: known.value.pairs(w)[1], "pair-counts")
+
+    def all_pairs(batch: pa.RecordBatch) -> np.ndarray:
+        found = [_pairs(w, hashed(w.vocabulary))[1] for w in (split_words(part.column("text")) for part in slices(iter([batch])))]
+        return np.concatenate(found) if found else np.empty(0, np.uint64)
+
+    classes = spark.sparkContext.broadcast(key_classes(texts.select("text"), all_pairs, slot_bits=slot_bits))
+
+    def repeated_pairs(w: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at, keys = _pairs(w, hashes)
+        frequent = (known.value.counts(hashes) > 0)[w.ids]
+        again = classes.value.repeated(keys) & frequent[at] & frequent[at - 1]
+        return at[again], keys[again]
+
+    def pairs_with_rare_words(w: Words) -> list[np.ndarray]:
+        """Repeated pairs, with the hashes of those of their words whose counts are not sent to all tasks (else 0)."""
+        hashes = hashed(w.vocabulary)
+        rare = np.where(known.value.counts(hashes) > 0, np.uint64(0), hashes)[w.ids]
+        at, keys = repeated_pairs(w, hashes)
+        return [keys, rare[at - 1], rare[at]]
+
+    # A pair that shares its slot with others may still occur only once.
+    pairs = stage(_counted(texts, pairs_with_rare_words, ["gram", "before", "word"]).where("n > 1"), "pair-counts")
     common = spark.sparkContext.broadcast(_Head(pairs, total, head))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             w = split_words(batch.column("text"))
+            hashes = hashed(w.vocabulary)
             sizes = np.diff(w.bounds)
             # Each text's own words, so that its own counts can be taken off.
             code = w.rows.astype(np.int64) * max(len(w.vocabulary), 1) + w.ids
-            _, place, own = np.unique(code, return_inverse=True, return_counts=True)
+            _, word, place, own = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
             own = own[place]
-            seen = known.value.counts(hashed(w.vocabulary))[w.ids]
-            alone = np.log(np.maximum(seen - own, 1) / max(total, 1)) + np.where(np.arange(len(own)) == w.bounds[:-1][w.rows], 0, np.log(BACKOFF))
-            at, keys = known.value.pairs(w)
-            group, first, inverse, often = np.unique(
-                np.stack((w.rows[at].astype(np.uint64), keys), 1), axis=0, return_index=True, return_inverse=True, return_counts=True
-            ) if len(at) else (np.empty((0, 2), np.uint64), *(np.empty(0, np.int64),) * 3)
+            seen = known.value.counts(hashes)[w.ids]
+            # A rare word's count is not known here: it enters as 1, and its logarithm is added by the join.
+            others = np.log(np.maximum(seen - own, 1))
+            alone = others - np.log(max(total, 1)) + np.where(np.arange(len(own)) == w.bounds[:-1][w.rows], 0, np.log(BACKOFF))
             rest = np.bincount(w.rows, weights=alone, minlength=len(sizes))
-            at = at[first]
-            before = np.log(np.maximum(seen[at - 1] - own[at - 1], 1))
-            row, keys = w.rows[at], group[:, 1]
+            at, keys = repeated_pairs(w, hashes)
+            _, first, often = np.unique(mixed(keys + mixed(w.rows[at].astype(np.uint64))), return_index=True, return_counts=True)
+            at, keys = at[first], keys[first]
             count = common.value.counts(keys)
-            local = count > 0
-            gain = np.where(count > often, np.log(np.maximum(count - often, 1)) - before - alone[at], 0) * often
-            rest += np.bincount(row[local], weights=gain[local], minlength=len(sizes))
-            tail = ~local
+            value = others[at - 1] + alone[at]
+            gain = np.where(count > often, np.log(np.maximum(count - often, 1)) - value, 0) * often
+            rest += np.bincount(w.rows[at], weights=gain, minlength=len(sizes))
             ids = batch.column("doc_id")
-            none = pa.nulls(len(sizes), pa.int64())
-            yield _rows(ids, none, pa.array(sizes), pa.array(rest))
-            yield _rows(ids.take(pa.array(row[tail])), pa.array(keys[tail].view(np.int64)), pa.array(often[tail]), pa.array((before + alone[at])[tail]))
-
-    parts = stage(texts.mapInArrow(score, "doc_id long, gram long, n long, value double"), "exploded-pairs")
-    gain = F.when(F.col("c") > F.col("n"), F.col("n") * (F.log(F.greatest(F.col("c") - F.col("n"), F.lit(1))) - F.col("value"))).otherwise(0.0)
-    tail = parts.where("gram is not null").join(pairs.select("gram", F.col("n").alias("c")).where("c > 1"), "gram").select(
-        "doc_id", F.lit(0).cast("long").alias("n"), gain.alias("value")
+            sums = pa.table({"doc_id": ids, "n_words": sizes, "value": rest}).group_by("doc_id").aggregate([("n_words", "sum"), ("value", "sum")])
+            for part in sums.to_batches():
+                none = np.zeros(part.num_rows, np.int64)
+                yield _rows(part["doc_id"], pa.nulls(part.num_rows, pa.int64()), part["n_words_sum"], part["value_sum"], none, none)
+            word = word[seen[word] == 0]
+            none = np.zeros(len(word), np.int64)
+            yield _rows(ids.take(pa.array(w.rows[word])), hashes[w.ids[word]].view(np.int64), own[word], none.astype(float), none, none)
+            tail = count == 0
+            at = at[tail]
+            own = np.where(seen > 0, 0, own)
+            yield _rows(ids.take(pa.array(w.rows[at])), keys[tail].view(np.int64), often[tail], value[tail], own[at - 1], own[at])
+
+    parts = texts.mapInArrow(score, "doc_id long, gram long, n long, value double, own_before long, own_word long")
+    # The sums of whole texts go through the join too, spread by their ids.
+    parts = parts.withColumn("whole", F.col("gram").isNull()).withColumn("gram", F.coalesce("gram", F.xxhash64("doc_id")))
+    joined = parts.join(_rare_counts(words, pairs, total, head), "gram", "left")
+    gain = F.expr(
+        "n * (ln(greatest(c - n, 1)) - value - ln(greatest(c_before - own_before, 1)) - ln(greatest(c_word - own_word, 1)))"
     )
-    summed = parts.where("gram is null").select("doc_id", "n", "value").union(tail).groupBy("doc_id").agg(
-        F.sum("n").alias("n_words"), F.sum("value").alias("value")
+    summed = joined.groupBy("doc_id").agg(
+        F.sum(F.when(F.col("whole"), F.col("n")).otherwise(0)).alias("n_words"),
+        F.sum(F.when(F.col("whole"), F.col("value")).when(F.col("c") > F.col("n"), gain).otherwise(0.0)).alias("value"),
     )
     return summed.select("doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("value") / F.col("n_words")).alias("score"))
 
 
-def _rows(*columns: pa.Array) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(list(columns), ["doc_id", "gram", "n", "value"])
+def _rows(*columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+    names = ["doc_id", "gram", "n", "value", "own_before", "own_word"]
+    return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
+
+
+def _pairs(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where a word has one before it in its text, and the hashes of these pairs."""
+    at = np.flatnonzero(words.rows[1:] == words.rows[:-1]) + 1
+    return at, mixed(mixed(hashes)[words.ids[at - 1]] + hashes[words.ids[at]])
 
 
-def _counted(texts: DataFrame, grams, name: str) -> DataFrame:
-    """``gram, n`` over all texts, partitioned by the gram's hash."""
+def _rare_counts(words: DataFrame, pairs: DataFrame, total: int, head: int) -> DataFrame:
+    """``gram, c, c_before, c_word``: counts of the words and pairs that are not sent to all tasks.
+
+    ``c_before`` and ``c_word`` are the counts of a pair's words if they are rare, else 1.
+    """
+    rare = (F.col("n") > 1) & (F.col("n") * F.lit(head) < F.lit(total))
+    one = F.lit(1).cast("long")
+    words, pairs = words.where(rare), pairs.where(rare)
+    plain = words.select("gram", "n").union(pairs.where("before = 0 and word = 0").select("gram", "n"))
+    mixed_pairs = pairs.where("before != 0 or word != 0")
+    for side in ("before", "word"):
+        # A frequent word has no count to look up; the pair's own hash stands in for it, so that such rows stay spread.
+        counts = words.select(F.col("gram").alias("of"), F.col("n").alias(f"c_{side}"))
+        mixed_pairs = mixed_pairs.withColumn("of", F.when(F.col(side) != 0, F.col(side)).otherwise(F.col("gram"))).join(counts, "of", "left").drop("of")
+    return plain.select("gram", F.col("n").alias("c"), one.alias("c_before"), one.alias("c_word")).union(
+        mixed_pairs.select("gram", "n", F.coalesce("c_before", one), F.coalesce("c_word", one))
+    )
+
+
+def _counted(texts: DataFrame, grams: Callable[[Words], list[np.ndarray]], names: list[str]) -> DataFrame:
+    """The n-grams of all texts with their number ``n``; the first of ``names`` tells them apart, the others belong to it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[np.ndarray] = []
+        waiting: list[list[np.ndarray]] = []
         for batch in slices(batches):
             waiting.append(grams(split_words(batch.column("text"))))
-            if sum(map(len, waiting)) > FLUSH_WORDS:
+            if sum(len(found[0]) for found in waiting) > FLUSH_WORDS:
                 yield tally(waiting)
                 waiting = []
         if waiting:
             yield tally(waiting)
 
-    def tally(found: list[np.ndarray]) -> pa.RecordBatch:
-        gram, n = np.unique(np.concatenate(found), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(n)], ["gram", "n"])
+    def tally(waiting: list[list[np.ndarray]]) -> pa.RecordBatch:
+        gram, *more = map(np.concatenate, zip(*waiting))
+        if more:
+            gram, first, n = np.unique(gram, return_index=True, return_counts=True)
+            more = [values[first] for values in more]
+        else:
+            gram, n = np.unique(gram, return_counts=True)
+        return pa.RecordBatch.from_arrays([*(pa.array(values.view(np.int64)) for values in (gram, *more)), pa.array(n)], [*names, "n"])
 
-    counted = texts.select("text").mapInArrow(count, "gram long, n long")
-    return stage(counted.groupBy("gram").agg(F.sum("n").alias("n")), name)
+    counted = texts.select("text").mapInArrow(count, ", ".join(f"{c} long" for c in (*names, "n")))
+    return counted.groupBy(names[0]).agg(*(F.max(c).alias(c) for c in names[1:]), F.sum("n").alias("n"))
 
 
 class _Head:
@@ -121,11 +185,3 @@ class _Head:
             return np.zeros(len(grams), np.int64)
         place = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
         return np.where(self.grams[place] == grams, self.n[place], 0)
-
-    def pairs(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Where a text's word and the one before it are both known, and the hashes of these pairs."""
-        hashes = hashed(words.vocabulary)
-        known = (self.counts(hashes) > 0)[words.ids]
-        at = np.flatnonzero(known[1:] & known[:-1] & (words.rows[1:] == words.rows[:-1])) + 1
-        spread = hashes[words.ids]
-        return at, mixed(mixed(spread[at - 1]) + spread[at])

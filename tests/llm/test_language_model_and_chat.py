@@ -12,13 +12,13 @@ from monthwise.llm.chat_perspectives import chat_perspectives
 from monthwise.llm.language_model import backoff_scores
 
 
-@pytest.mark.parametrize("head", [1 << 20, 60])
+@pytest.mark.parametrize("head", [1 << 20, 60, 8, 1])
 def test_scores(spark, head):
     pick = random.Random(8)
     docs = {i: [f"w{int(pick.paretovariate(0.7)) % 300}" for _ in range(pick.randrange(0, 90))] for i in range(60)}
     words = Counter(w for d in docs.values() for w in d)
     total = sum(words.values())
-    known = {w: n for w, n in words.items() if n * head >= total}
+    known = {w for w, n in words.items() if n * head >= total}
     pairs = Counter(p for d in docs.values() for p in zip(d, d[1:]) if p[0] in known and p[1] in known)
     expected = {}
     for i, d in docs.items():
@@ -26,9 +26,9 @@ def test_scores(spark, head):
         for before, w in zip([None, *d], d):
             others = pairs[before, w] - own_pairs[before, w]
             if others > 0:
-                score += math.log(others / max(known[before] - own[before], 1))
+                score += math.log(others / max(words[before] - own[before], 1))
             else:
-                score += math.log(max(known.get(w, 0) - own[w], 1) / total * (1 if before is None else 0.4))
+                score += math.log(max(words[w] - own[w], 1) / total * (1 if before is None else 0.4))
         expected[i] = (len(d), score / len(d) if d else None)
     rows = [(i, " ".join(d)) for i, d in docs.items()] + [(900, None)]
     found = {r.doc_id: (r.n_words, r.score) for r in backoff_scores(spark.createDataFrame(rows, "doc_id long, text string"), head).collect()}
