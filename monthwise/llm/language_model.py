@@ -30,9 +30,9 @@ def backoff_scores(docs: DataFrame, head: int = HEAD, slot_bits: int = SLOT_BITS
 
     A word follows the one before it with the share of that pair among the pair's first word, counted in
     all other rows; if they lack the pair, with 0.4 times the word's own share (a word that no other row
-    has counts as seen once). The first word of a text has no word before it. All words count, however
-    rare. Only words frequent enough to be among the first ``head`` by share have pairs. ``slot_bits`` sets how many
-    single pairs are ruled out early and changes no score.
+    has counts as seen once). The first word of a text has no word before it. All words and pairs count, however
+    rare; ``head`` only sets how many counts are sent to all tasks, and ``slot_bits`` how many single pairs are
+    ruled out early. Neither changes a score.
 
     Rows with the same id are summed up into one. Null, empty and blank texts have no
     words and a null score; an empty table gives an empty result.
@@ -51,8 +51,7 @@ def backoff_scores(docs: DataFrame, head: int = HEAD, slot_bits: int = SLOT_BITS
 
     def repeated_pairs(w: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at, keys = _pairs(w, hashes)
-        frequent = (known.value.counts(hashes) > 0)[w.ids]
-        again = classes.value.repeated(keys) & frequent[at] & frequent[at - 1]
+        again = classes.value.repeated(keys)
         return at[again], keys[again]
 
     def pairs_with_rare_words(w: Words) -> list[np.ndarray]:

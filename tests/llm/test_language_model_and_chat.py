@@ -18,8 +18,7 @@ def test_scores(spark, head):
     docs = {i: [f"w{int(pick.paretovariate(0.7)) % 300}" for _ in range(pick.randrange(0, 90))] for i in range(60)}
     words = Counter(w for d in docs.values() for w in d)
     total = sum(words.values())
-    known = {w for w, n in words.items() if n * head >= total}
-    pairs = Counter(p for d in docs.values() for p in zip(d, d[1:]) if p[0] in known and p[1] in known)
+    pairs = Counter(p for d in docs.values() for p in zip(d, d[1:]))
     expected = {}
     for i, d in docs.items():
         own, own_pairs, score = Counter(d), Counter(zip(d, d[1:])), 0.0
