@@ -49,11 +49,11 @@ def main_text(pages: DataFrame, page_html: str = "html") -> DataFrame:
     Blocks are joined by a newline; white space inside a block is one space. Existing columns of
     those names are replaced. Null and empty pages, and pages without main text, have an empty text. Repeated rows
     are judged alike, and an empty table gives an empty result. Pages are read whole. The network is trained
-    on up to :data:`TRAINING_PAGES` pages, then labels all of them.
+    on up to :data:`TRAINING_PAGES` pages from the whole table whose markup names their main text, then labels all of them. If no
+    page has such markup, all blocks outside navigation, footers and the like are main text.
     """
     spark = pages.sparkSession
-    sample = [blocks(r[0]) for r in pages.where(F.length(page_html) > 0).select(page_html).limit(TRAINING_PAGES).collect()]
-    network = spark.sparkContext.broadcast(train(sample))
+    network = spark.sparkContext.broadcast(train(_training_pages(pages, page_html)))
     others = [c for c in pages.columns if c not in ("text", "n_chars")]
     source = pages.select(F.struct(*others).alias("row"), F.coalesce(page_html, F.lit("")).alias("html"))
 
@@ -68,6 +68,28 @@ def main_text(pages: DataFrame, page_html: str = "html") -> DataFrame:
     return source.mapInArrow(extract, f"row {shape}, text string").select("row.*", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def _training_pages(pages: DataFrame, page_html: str) -> list[list[Block]]:
+    """Distinct pages whose markup names their main text, drawn by hash so that every part of the table has its share."""
+    place = F.shiftrightunsigned(F.xxhash64(page_html), 11)
+    texts = pages.where(F.length(page_html) > 0).select(place.alias("place"), F.col(page_html).alias("html"))
+
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([any(_is_main(path) for path, _ in blocks(x)) for x in batch.column("html").to_pylist()], pa.bool_()))
+
+    share = 4 * TRAINING_PAGES / max(pages.count(), 1)
+    while True:
+        drawn = texts.where(F.col("place") < int(min(share, 1) * 2**53)).groupBy("place").agg(F.first("html").alias("html"))
+        found = drawn.mapInArrow(named, "place long, html string").orderBy("place").limit(TRAINING_PAGES).collect()
+        if len(found) == TRAINING_PAGES or share >= 1:
+            return [blocks(row.html) for row in found]
+        share *= 8
+
+
+def _is_main(path: tuple[str, ...]) -> bool:
+    return bool(MAIN & set(path)) and not OTHER & set(path)
+
+
 def blocks(page: str) -> list[Block]:
     """The page's text blocks in order, each with the tags and names that it lies in."""
     found: list[Block] = []
@@ -126,11 +148,13 @@ def features(pages: list[list[Block]]) -> list[np.ndarray]:
 
 @dataclass
 class Labeller:
-    """Weights of the two directions and of the output."""
+    """Weights of the two directions and of the output; without any, only the names of containers decide."""
 
     weights: dict[str, np.ndarray]
 
     def label(self, pages: list[list[Block]]) -> list[np.ndarray]:
+        if not self.weights:
+            return [np.array([not OTHER & set(path) for path, _ in page], bool) for page in pages]
         out: list[np.ndarray] = [np.empty(0, bool)] * len(pages)
         order = sorted((i for i, p in enumerate(pages) if p), key=lambda i: len(pages[i]))
         for start in range(0, len(order), BATCH_PAGES):
@@ -194,15 +218,17 @@ def _lstm_gradient(x: np.ndarray, mask: np.ndarray, w: np.ndarray, memory: list,
 
 
 def train(pages: list[list[Block]], steps: int = STEPS) -> Labeller:
-    """A labeller fitted to pages whose markup names their parts."""
+    """A labeller fitted to those pages whose markup names their main text; without weights if there are none."""
+    named = [p for p in pages if any(_is_main(path) for path, _ in p)]
+    if not named:
+        return Labeller({})
     pick, numbers = random.Random(1), np.random.default_rng(1)
     size = PATH_SIZE + WORD_SIZE + 2
     weights = {k: numbers.normal(0, 0.1, (size + HIDDEN + 1, 4 * HIDDEN)).astype(np.float32) for k in ("ahead", "back")}
     weights["out"] = numbers.normal(0, 0.1, 2 * HIDDEN + 1).astype(np.float32)
     network = Labeller(weights)
-    named = [p[:60] for p in pages if any(MAIN & set(path) for path, _ in p)]
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in weights.items()}
-    for step in range(1, steps + 1 if named else 1):
+    for step in range(1, steps + 1):
         made = [_varied(pick.choice(named), pick) for _ in range(32)]
         x, mask = _padded(features([[b for b, _ in p] for p in made]))
         truth = np.zeros(mask.shape[:2], np.float32)
@@ -227,9 +253,8 @@ def _varied(page: list[Block], pick: random.Random) -> list[tuple[Block, bool]]:
     body = pick.choice(("article", "article", "main", "div content", "div post", "section story", "div entry")).split()
     out: list[tuple[Block, bool]] = []
     for path, text in page:
-        own = bool(MAIN & set(path)) and not OTHER & set(path)
         renamed = tuple(n for p in path for n in (body if p == "article" else [p]))
-        out.append(((renamed, text), own))
+        out.append(((renamed, text), _is_main(path)))
     texts = [t for _, t in page]
     first = next((i for i, (_, own) in enumerate(out) if own), 0)
     last = next((i for i in range(len(out), 0, -1) if out[i - 1][1]), 0)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from monthwise.llm.page_text import blocks, main_text
+from monthwise.llm.page_text import blocks, main_text, train
 
 EXTRAS = [
     "<aside class='sidebar'><h3>{0}</h3><ul><li>{1}</li></ul></aside>", '<form><label>{0}</label><input name="q"><p>{1}</p></form>',
@@ -37,6 +37,26 @@ def test_articles_are_extracted_exactly(spark):
     assert main_text(spark.createDataFrame([], "page_id long, html string")).count() == 0
 
 
+def test_training_pages_come_from_the_whole_table(spark):
+    pick = random.Random(7)
+    plain = [f"<div><p>site {i}</p></div>" for i in range(1200)]  # no markup names their parts
+    made = [page(pick, i) for i in range(60)]
+    rows = list(enumerate(plain + [h for h, _ in made]))
+    found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, html string").coalesce(1)).collect()}
+    assert sum(found[1200 + i] == text for i, (_, text) in enumerate(made)) >= 57
+
+
+def test_pages_without_named_main_text(spark):
+    rows = [(1, "<nav>menu</nav><div><p>one</p><p>two</p></div><footer>end</footer>"), (2, "<nav class='main'>menu</nav>")]
+    result = main_text(spark.createDataFrame(rows, "page_id long, html string"))
+    assert {r.page_id: r.text for r in result.collect()} == {1: "one\ntwo", 2: ""}
+
+
+def test_training_uses_whole_pages():
+    long = [(("body", "nav"), f"link {i}") for i in range(80)] + [(("body", "article", "p"), f"some longer words of the text {i}") for i in range(9)]
+    assert [list(x) for x in train([long]).label([long])] == [[False] * 80 + [True] * 9]
+
+
 def test_blocks():
     found = blocks("a < b &amp;&nbsp;c<p class='x y'>1<b>2</b>\n 3<p>4</div></p><style>p{}</style>5")
     assert found == [((), "a < b & c"), (("p", "x", "y"), "12 3"), (("p",), "4"), ((), "5")]
