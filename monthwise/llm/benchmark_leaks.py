@@ -13,9 +13,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from monthwise.llm.stages import stage
 from monthwise.llm.words import hashed, slices, split_words, window_hashes
 
 K1, B = 1.2, 0.75
@@ -27,7 +28,8 @@ OVERLAP_WORDS = 3
 # The last quarter of an item counts as its answer.
 ANSWER_SHARE = 0.25
 BLOCK_ITEMS = 32
-# Items that one index holds; more items take more passes over the texts.
+MEASURED = "part long, item_id long, text string, n_words long, terms array<long>"
+# Items that one index holds; more items take more passes over the texts, with the same scores.
 INDEX_ITEMS = 2048
 
 
@@ -42,11 +44,17 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SC
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     known = items.where("text is not null").select(F.col("item_id").cast("long"), "text").distinct()
     parts = -(-known.count() // index_items) or 1
+    part_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)).alias("part")
+    measured = stage(known.select(part_of, "item_id", "text").mapInArrow(_measured, MEASURED), "benchmark-items")
+    # Scores depend on all items, not only on those of one index.
+    sizes = measured.agg(F.count("*").alias("items"), F.avg("n_words").alias("mean"), F.max("n_words").alias("longest")).first()
+    terms = measured.select("part", F.explode("terms").alias("term")).groupBy("part", "term").agg(F.count("*").alias("n"))
+    spread = stage(terms.select("part", "term", F.sum("n").over(Window.partitionBy("term")).alias("spread")), "benchmark-terms")
     kind = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
     found = spark.createDataFrame([], kind)
     for part in range(parts):
-        share = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        index = spark.sparkContext.broadcast(_Index(share.toArrow(), min_score))
+        own, own_terms = (t.where(F.col("part") == part).toArrow() for t in (measured.select("part", "item_id", "text"), spread))
+        index = spark.sparkContext.broadcast(_Index(own, own_terms, sizes, min_score))
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
@@ -57,21 +65,33 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SC
     return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 
 
+def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Items with their number of words and the hashes of their distinct words."""
+    for batch in slices(batches):
+        words = split_words(pc.ascii_lower(batch.column("text")))
+        hashes = words.hashes().view(np.int64)
+        terms = pa.array([np.unique(hashes[a:b]) for a, b in zip(words.bounds[:-1], words.bounds[1:])], pa.list_(pa.int64()))
+        columns = [*(batch.column(c) for c in ("part", "item_id", "text")), pa.array(np.diff(words.bounds)), terms]
+        yield pa.RecordBatch.from_arrays(columns, ["part", "item_id", "text", "n_words", "terms"])
+
+
 class _Index:
-    def __init__(self, items: pa.Table, min_score: float) -> None:
+    """Some of the items; ``spread`` has the number of all items that hold each of their terms, ``sizes`` what all items measure."""
+
+    def __init__(self, items: pa.Table, spread: pa.Table, sizes: Row, min_score: float) -> None:
         items = items.combine_chunks()
         words = split_words(pc.ascii_lower(pa.array(items["text"].to_pylist(), pa.string())))
         self.min_score, self.ids = min_score, items["item_id"].to_pylist()
         hashes, lengths = words.hashes(), np.diff(words.bounds)
         self.items = [hashes[a:b] for a, b in zip(words.bounds[:-1], words.bounds[1:])]
-        self.longest = int(lengths.max(initial=1)) or 1
+        self.longest = sizes.longest or 1
         n = len(lengths)
         self.terms, term = np.unique(hashes, return_inverse=True)
         pair, often = np.unique(term.astype(np.int64) * max(n, 1) + words.rows, return_counts=True)
         term, item = np.divmod(pair, max(n, 1))
-        spread = np.bincount(term, minlength=len(self.terms))
-        idf = np.log(1 + (n - spread + 0.5) / (spread + 0.5))
-        weight = idf[term] * often * (K1 + 1) / (often + K1 * (1 - B + B * lengths[item] / max(lengths.mean(), 1) if n else 1))
+        held = spread["spread"].to_numpy()[np.argsort(spread["term"].to_numpy().view(np.uint64))]
+        idf = np.log(1 + (sizes.items - held + 0.5) / (held + 0.5))
+        weight = idf[term] * often * (K1 + 1) / (often + K1 * (1 - B + B * lengths[item] / max(sizes.mean or 0, 1)))
         # As shares of the item's own score, so that one threshold fits all items.
         self.weight = weight / np.bincount(item, weights=weight, minlength=n)[item]
         self.item, self.first = item, np.searchsorted(term, np.arange(len(self.terms) + 1))

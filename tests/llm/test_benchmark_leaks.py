@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from monthwise.llm.benchmark_leaks import benchmark_leaks
 
 
@@ -31,3 +33,12 @@ def test_planted_items(spark):
         assert len(found) == len(set(found)) and set(found) == planted
     assert benchmark_leaks(tables[0], tables[1].limit(0)).count() == 0
     assert benchmark_leaks(tables[0].limit(0), tables[1]).count() == 0
+
+
+def test_scores_do_not_depend_on_the_index_size(spark):
+    pick = random.Random(5)
+    items = [[f"{pick.choice('abc')}{int(pick.paretovariate(0.5)) % 500}" for _ in range(pick.randrange(20, 50))] for _ in range(60)]
+    docs = [(i, " ".join(item[3:])) for i, item in enumerate(items)]  # copied in part
+    tables = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    whole, split = ({(r.doc_id, r.item_id): r.score for r in benchmark_leaks(*tables, index_items=n).collect()} for n in (2048, 9))
+    assert len(whole) > 30 and split == pytest.approx(whole)
