@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from monthwise.llm import benchmark_leaks, line_dedup, packing, quality_rules, shingle_join
 from monthwise.llm.jobs import table
@@ -26,16 +27,28 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return line_dedup.with_length(line_dedup.drop_shared_lines(docs).select(docs.columns))
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_key``, a hash of the whole row, since ids may be missing or repeated."""
+    return docs.withColumn("row_key", F.xxhash64(*docs.columns))
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id. Rows without an id stay."""
-    copies = shingle_join.similar_documents(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).distinct()
+    """One document of each group of near copies: the one with the smallest id, or any if none has an id."""
+    keyed = _keyed(docs)
+    groups = shingle_join.similar_documents(keyed.select(F.col("row_key").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row_key"), "component_id"
+    )
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    kept = groups.join(keyed.select("row_key", "doc_id").distinct(), "row_key").groupBy("component_id").agg(F.min(order).alias("first"))
+    return keyed.join(kept.select("first.row_key"), "row_key", "left_semi").select(docs.columns).distinct()
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no evaluation item."""
-    leaks = benchmark_leaks.benchmark_leaks(docs, table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    keyed = _keyed(docs)
+    found = benchmark_leaks.benchmark_leaks(keyed.select(F.col("row_key").alias("doc_id"), "text"), table(spark, sf_dir, "benchmark"))
+    leaks = found.select(F.col("doc_id").alias("row_key")).distinct()
+    return keyed.join(leaks, "row_key", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
