@@ -4,7 +4,7 @@ A document's shingles are ordered by how common they are in the corpus: those of
 then rare ones, then frequent ones. Two sets with the wanted similarity agree on a shingle near the front.
 If the first one that they agree on is rare, it is looked up alone. If it is frequent,
 the prefix is extended and pairs of neighbouring frequent shingles are looked up instead, which few documents
-share by chance. Only sets that meet under such a key are compared in full.
+share by chance. Below 67 percent two small sets may share no such pair, so frequent shingles are then looked up alone too. Only sets that meet under such a key are compared in full.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from monthwise.llm.words import mixed, slices, split_words, window_hashes
 
 SHINGLE_WORDS = 5
 PERCENT = 80
+# From this percentage on, linked sets that share only frequent shingles have two of them side by side.
+NEIGHBOURS_PERCENT = 67
 # Turns in which the sets under a key are compared with a single one of them.
 CENTRES = 3
 KEY_COLUMNS = "key long, name long, n int, alone int"
@@ -119,6 +121,10 @@ def _lookup_keys(classes, percent: int):
                 often = known.frequent(shingles)
                 rare, frequent = shingles[known.repeated(shingles) & ~often], shingles[often]
                 prefix = n - -(-percent * n // 100) + 1
+                if percent < NEIGHBOURS_PERCENT:
+                    keys.append(np.concatenate((rare, frequent))[: max(0, prefix - alone)])
+                    counts.append(len(keys[-1]))
+                    continue
                 # Two sets differ in so few shingles that two neighbours among the first frequent ones are
                 # neighbours in both, if all that they share is frequent.
                 extended = int((r + (1 - r) * (1 - t)) * n + 1e-6) - 2 * (n - len(frequent)) + 2

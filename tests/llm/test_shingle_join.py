@@ -73,6 +73,14 @@ def test_short_texts(spark, texts):
     assert found(spark, rows, 2, 80) == expected(rows, 2, 80)
 
 
+@pytest.mark.parametrize("percent", [50, 66, 67])
+def test_small_sets_of_frequent_words(spark, percent):
+    words = [f"{c}{i}" for i in range(12) for c in "abx"]
+    rows = [(i, " ".join(words + [f"u{i}x{j}" for j in range(200)])) for i in range(20)]  # makes the words frequent
+    rows += [(100 + 2 * i + j, text) for i in range(12) for j, text in enumerate((f"a{i} x{i} b{i}", f"a{i} b{i}"))]
+    assert found(spark, rows, 1, percent) == expected(rows, 1, percent)
+
+
 def test_repeated_rows_null_ids_and_empty_table(spark):
     rows = [(7, "a b c d e f"), (7, "a b c d e f"), (None, "a b c d e f"), (None, "no copy of any other")]
     result = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), slot_bits=18)
