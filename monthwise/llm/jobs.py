@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.llm import (
-    benchmark_leaks, chat_perspectives, language_model, line_dedup, packing, page_text, passage_dedup, quality_rules, shingle_join, token_store,
+    benchmark_leaks, chat_perspectives, language_mix, language_model, line_dedup, packing, page_text, passage_dedup, quality_rules, shingle_join,
+    token_store,
 )
 from monthwise.llm.stages import stage_path
 from monthwise.llm.tokens import vocabulary_path
@@ -75,3 +76,12 @@ def near_duplicate_groups(spark: SparkSession, location: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, location: str) -> DataFrame:
     """The documents that hold evaluation items, with the items."""
     return benchmark_leaks.benchmark_leaks(table(spark, location, "documents"), table(spark, location, "benchmark"))
+
+
+def document_languages(spark: SparkSession, location: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    docs = table(spark, location, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    model = language_mix.learn_languages(docs.where(~held_out))
+    found = language_mix.language_shares(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
