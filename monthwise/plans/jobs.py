@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.plans import age_groups, areas, counts, demographics, premises, quality, trends
+from monthwise.plans import age_groups, areas, counts, demographics, effects, premises, quality, reporting, trends
 from monthwise.session import job_folder, run_folder
 from monthwise.sources import ingest
 from monthwise.sources.export import collect_series, export_series_json
@@ -325,6 +325,30 @@ def description_year_over_year_change(spark: SparkSession, location: str) -> Dat
     return counts.description_year_over_year_change(scan_table(spark, location, "crime"))
 
 
+# Effects of the pandemic and late reports ---------------------------------------------
+
+def hospitalization_effect_on_crime(spark: SparkSession, location: str) -> DataFrame:
+    """Whether crimes fell or rose as hospitalisations grew, season and trend set aside. Also writes the monthly
+    crimes of each offence group beside the month's hospitalisations."""
+    series = effects.crimes_beside_hospitalizations(*_t(spark, location, "crime", "covid_19", "case_outcome"))
+    return effects.hospitalization_effect_on_crime(_write_table(spark, "hospitalization_effect_on_crime", location, series))
+
+
+def excess_crimes_since_covid(spark: SparkSession, location: str) -> DataFrame:
+    """Per description and month since March 2020, crimes against what the ten years before suggest."""
+    return effects.excess_crimes_since_covid(scan_table(spark, location, "crime"))
+
+
+def reporting_delay_by_description(spark: SparkSession, location: str) -> DataFrame:
+    """Per description, days until a crime is reported and the share reported in a later month."""
+    return reporting.reporting_delay_by_description(*_t(spark, location, "crime", "crime_report"))
+
+
+def nowcast_recent_crimes(spark: SparkSession, location: str) -> DataFrame:
+    """Per description and month, crimes reported so far and those to expect once late reports are in."""
+    return reporting.nowcast_recent_crimes(*_t(spark, location, "crime", "crime_report"))
+
+
 # Quality, cleaning and ingest -------------------------------------------------------
 
 def duplicate_crime_records(spark: SparkSession, location: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The four input tables: declared schemas, schema checks and scans.
+"""The input tables: declared schemas, schema checks and scans.
 
 ``scan_table`` reads a table's Parquet files, checks the columns the analyses use and
 returns only those columns with canonical types, so every later projection and filter
@@ -46,11 +46,26 @@ PATIENT_SCHEMA = T.StructType(
         T.StructField("age_group", T.StringType()),
     ]
 )
+REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("reported_crime", T.LongType()),
+        T.StructField("date_reported", T.DateType()),
+    ]
+)
+OUTCOME_SCHEMA = T.StructType(
+    [
+        T.StructField("outcome_of", T.LongType()),
+        T.StructField("hospitalized", T.StringType()),
+        T.StructField("ethnicity", T.StringType()),
+    ]
+)
 SCHEMAS: dict[str, T.StructType] = {
     "crime": CRIME_SCHEMA,
     "victim": VICTIM_SCHEMA,
     "covid_19": CASE_SCHEMA,
     "patient": PATIENT_SCHEMA,
+    "crime_report": REPORT_SCHEMA,
+    "case_outcome": OUTCOME_SCHEMA,
 }
 
 _DATE_TYPES = ("date", "timestamp_ntz")
@@ -70,6 +85,14 @@ EXPECTED_COLUMNS: tuple[tuple[str, str, tuple[str, ...], str, str], ...] = (
     ("patient", "infected_case", ("bigint",), "bigint", "integer"),
     ("patient", "age_group", ("string",), "string", "string"),
 )
+# The same for the tables that only some analyses need.
+REPORT_AND_OUTCOME_COLUMNS: tuple[tuple[str, str, tuple[str, ...], str, str], ...] = (
+    ("crime_report", "reported_crime", ("bigint",), "bigint", "integer"),
+    ("crime_report", "date_reported", ("date",), "date", "date"),
+    ("case_outcome", "outcome_of", ("bigint",), "bigint", "integer"),
+    ("case_outcome", "hospitalized", ("string",), "string", "string"),
+    ("case_outcome", "ethnicity", ("string",), "string", "string"),
+)
 
 _INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
@@ -99,10 +122,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
-def check_columns(schemas: dict[str, T.StructType]) -> list[tuple[str, str, str, str | None, bool]]:
+def check_columns(schemas: dict[str, T.StructType], columns=EXPECTED_COLUMNS) -> list[tuple[str, str, str, str | None, bool]]:
     """One ``(table, column, expected, found, ok)`` entry per expected column."""
     rows = []
-    for table, column, accepted, expected, kind in EXPECTED_COLUMNS:
+    for table, column, accepted, expected, kind in columns:
         found = None
         schema = schemas.get(table)
         if schema is not None and column in schema.fieldNames():
@@ -120,7 +143,8 @@ def schema_check(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame
 
 def require_columns(name: str, df: DataFrame) -> None:
     """Raise :class:`SchemaError` when ``df`` fails the check for table ``name``."""
-    bad = [r for r in check_columns({name: df.schema}) if r[0] == name and not r[4]]
+    checks = check_columns({name: df.schema}, EXPECTED_COLUMNS + REPORT_AND_OUTCOME_COLUMNS)
+    bad = [r for r in checks if r[0] == name and not r[4]]
     if bad:
         detail = ", ".join(f"{t}.{c} (expected {e}, found {f})" for t, c, e, f, _ in bad)
         raise SchemaError(f"table {name} is not usable: {detail}")

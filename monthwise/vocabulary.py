@@ -113,3 +113,11 @@ PREMISE_SERIES: tuple[tuple[str, str, str], ...] = (
     ("Monthly Change in Non-Residential Crimes", "non_residential_change", "crime"),
     ("Monthly Change in COVID-19 Cases", "covid_change", "covid"),
 )
+
+# The offence groups whose course is compared with hospitalisations; ALL takes every crime.
+EFFECT_CATEGORIES: tuple[str, ...] = ("ALL", *TREND_KEYWORDS)
+EFFECT_RANGE = (dt.date(2010, 1, 1), dt.date(2023, 1, 1))
+# First month of the pandemic in the comparisons with the years before.
+PANDEMIC_START = dt.date(2020, 3, 1)
+HOSPITALIZED = "Yes"
+ETHNICITIES: tuple[str, ...] = ("Hispanic/Latino", "Non-Hispanic/Latino")

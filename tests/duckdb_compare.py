@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("crime", "victim", "covid_19", "patient")
+TABLES = ("crime", "victim", "covid_19", "patient", "crime_report", "case_outcome")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
