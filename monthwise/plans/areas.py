@@ -15,6 +15,7 @@ from monthwise.operators.filters import filter_date_range
 from monthwise.operators.joins import count_pairs, join_previous_month
 from monthwise.operators.ranking import top_n_per_group
 from monthwise.operators.windows import delta_zero_first, lag_delta, lag_pct_change
+from monthwise.session import materialize
 from monthwise.sources.export import collect_series
 from monthwise.vocabulary import (
     AGE_GROUP_RANGE,
@@ -228,3 +229,22 @@ def approx_distinct_crimes_by_month(crime: DataFrame, lg_config_k: int = 14) ->
     return dated.groupBy(AREA, month_start("date_").alias("month_start")).agg(
         F.greatest(F.hll_sketch_estimate(sketch).cast("double"), F.lit(1.0)).alias("distinct_crimes")
     )
+
+
+def area_offence_profile(crime: DataFrame, start: dt.date = dt.date(2010, 1, 1), end: dt.date = dt.date(2023, 1, 1)) -> DataFrame:
+    """Per area and description, the description's share of the area's crimes beside its share everywhere else.
+
+    A ``ratio`` above 1 means that the offence is more typical of this area than of the others.
+    """
+    rows = filter_date_range(crime, "date_", start, end, end_exclusive=True).filter(F.col("area_name").isNotNull())
+    # One row per area and description, read again for the total of all of them.
+    counts = materialize(rows.groupBy("area_name", "crime_code_description").agg(F.count(F.lit(1)).alias("crimes")))
+    everywhere = counts.agg(F.sum("crimes")).scalar()
+    in_area = F.sum("crimes").over(Window.partitionBy("area_name"))
+    of_kind = F.sum("crimes").over(Window.partitionBy("crime_code_description"))
+    totals = counts.withColumns({"_area": in_area, "_kind": of_kind, "_all": everywhere})
+    elsewhere = percent_of(F.col("_kind") - F.col("crimes"), F.col("_all") - F.col("_area"))
+    shares = totals.select(
+        "area_name", "crime_code_description", "crimes", percent_of("crimes", "_area").alias("share_in_area"), elsewhere.alias("share_elsewhere")
+    )
+    return shares.withColumn("ratio", F.try_divide("share_in_area", "share_elsewhere"))

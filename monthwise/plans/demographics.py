@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from monthwise.functions import month_label, month_start, percent_of
+from monthwise.functions import bucket_by_ranges, month_label, month_start, percent_of
 from monthwise.operators.aggregates import distinct_first_seen, weighted_category_share
 from monthwise.operators.filters import filter_date_range
 from monthwise.operators.joins import count_pairs
 from monthwise.plans.counts import shift_months
 from monthwise.session import materialize
 from monthwise.sources.export import collect_series
-from monthwise.vocabulary import DESCENT_GROUPS, DESCENT_RANGE, DESCENT_SERIES_NAMES
+from monthwise.vocabulary import (
+    DESCENT_GROUPS, DESCENT_RANGE, DESCENT_SERIES_NAMES, ETHNICITIES, HOSPITALIZED, VICTIM_AGE_BANDS,
+)
 
 DESCRIPTION = "crime_code_description"
 SHARE_COLUMNS: tuple[str, ...] = tuple(name for _, name in DESCENT_GROUPS)
@@ -218,3 +220,59 @@ def victim_descent_share_pre_post_covid(
         [F.col(DESCRIPTION), period.alias("period")], [F.col("descent")],
     )
     return weighted_category_share(pairs, [DESCRIPTION, "period"], "descent", DESCENT_GROUPS, "pairs", "victims")
+
+
+def victim_descent_share_by_age_band(
+    crime: DataFrame, victim: DataFrame, start: dt.date = DESCENT_RANGE[0], end: dt.date = DESCENT_RANGE[1]
+) -> DataFrame:
+    """Per description, month and victim age band, each descent group's percentage of the band's victims.
+
+    Victims without a valid age are left out; NULL and unlisted descents count in the denominator.
+    """
+    victims = victim.filter(F.col("age") >= 0)
+    pairs = count_pairs(
+        filter_date_range(crime, "date_", start, end), victims, "crime_id", "victim_of",
+        [F.col(DESCRIPTION), month_start("date_").alias("month_start")],
+        [bucket_by_ranges("age", VICTIM_AGE_BANDS).alias("age_band"), F.col("descent")],
+    )
+    return weighted_category_share(pairs, [DESCRIPTION, "month_start", "age_band"], "descent", DESCENT_GROUPS, "pairs", total="victims")
+
+
+def hispanic_ratio_victims_vs_hospitalized(
+    crime: DataFrame, victim: DataFrame, covid_19: DataFrame, case_outcome: DataFrame,
+    description: str | None = None, start: dt.date = dt.date(2020, 1, 1),
+) -> DataFrame:
+    """Per description and month, Hispanic victims for each non-Hispanic one, beside the same ratio among the
+    month's hospitalised patients.
+
+    Victims whose descent is unknown or not a plain code count on neither side, nor do patients of unknown
+    ethnicity. ``description`` limits the result to one offence.
+    """
+    crimes = filter_date_range(crime, "date_", start, None)
+    if description is not None:
+        crimes = crimes.filter(F.col(DESCRIPTION) == F.lit(description))
+    victims = victim.filter(F.col("descent").rlike("^[A-WYZ]$") & (F.length("descent") == 1))
+    hurt = count_pairs(
+        crimes, victims, "crime_id", "victim_of",
+        [F.col(DESCRIPTION), month_start("date_").alias("month_start")], [(F.col("descent") == "H").alias("hispanic")],
+    )
+    patients = case_outcome.filter((F.col("hospitalized") == HOSPITALIZED) & F.col("ethnicity").isin(*ETHNICITIES))
+    ill = count_pairs(
+        filter_date_range(covid_19, "case_date", start, None), patients, "case_id", "outcome_of",
+        [month_start("case_date").alias("month_start")], [(F.col("ethnicity") == ETHNICITIES[0]).alias("hispanic")],
+    )
+
+    def sides(pairs: DataFrame, keys: list[str], name: str) -> DataFrame:
+        count = [F.sum(F.when(side, F.col("pairs")).otherwise(0)) for side in (F.col("hispanic"), ~F.col("hispanic"))]
+        return pairs.groupBy(*keys).agg(count[0].alias(f"hispanic_{name}"), count[1].alias(f"non_hispanic_{name}"))
+
+    monthly = sides(ill, ["month_start"], "hospitalized")
+    joined = sides(hurt, [DESCRIPTION, "month_start"], "victims").join(monthly, ["month_start"], "left").fillna(
+        0, ["hispanic_hospitalized", "non_hispanic_hospitalized"]
+    )
+    return joined.select(
+        DESCRIPTION, "month_start", "hispanic_victims", "non_hispanic_victims",
+        F.try_divide("hispanic_victims", "non_hispanic_victims").alias("victim_ratio"),
+        "hispanic_hospitalized", "non_hispanic_hospitalized",
+        F.try_divide("hispanic_hospitalized", "non_hispanic_hospitalized").alias("hospitalized_ratio"),
+    )

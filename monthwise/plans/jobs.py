@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.plans import age_groups, areas, counts, demographics, effects, premises, quality, reporting, trends
+from monthwise.plans import age_groups, areas, counts, demographics, effects, linked, premises, quality, reporting, trends
 from monthwise.session import job_folder, run_folder
 from monthwise.sources import ingest
 from monthwise.sources.export import collect_series, export_series_json
@@ -349,6 +349,32 @@ def nowcast_recent_crimes(spark: SparkSession, location: str) -> DataFrame:
     return reporting.nowcast_recent_crimes(*_t(spark, location, "crime", "crime_report"))
 
 
+def victim_descent_share_by_age_band(spark: SparkSession, location: str) -> DataFrame:
+    """Descent shares of victims per description, month and age band, so the age mix can be held equal."""
+    return demographics.victim_descent_share_by_age_band(*_t(spark, location, "crime", "victim"))
+
+
+def hispanic_ratio_victims_vs_hospitalized(spark: SparkSession, location: str, description: str | None = None) -> DataFrame:
+    """Hispanic to non-Hispanic ratio per month among the victims of each offence and among hospitalised patients."""
+    tables = _t(spark, location, "crime", "victim", "covid_19", "case_outcome")
+    return demographics.hispanic_ratio_victims_vs_hospitalized(*tables, description=description)
+
+
+def area_offence_profile(spark: SparkSession, location: str) -> DataFrame:
+    """How each area's mix of crimes differs from that of all other areas."""
+    return areas.area_offence_profile(scan_table(spark, location, "crime"))
+
+
+def linked_case_records(spark: SparkSession, location: str) -> DataFrame:
+    """Write one checked row per disease case, from its case, patient and outcome records."""
+    return _write_table(spark, "linked_case_records", location, linked.linked_case_records(*_t(spark, location, "covid_19", "patient", "case_outcome")))
+
+
+def hospitalization_rates_by_ethnicity(spark: SparkSession, location: str) -> DataFrame:
+    """Per month and ethnicity, how many cases were in hospital, also at equal ages."""
+    return linked.hospitalization_rates_by_ethnicity(linked_case_records(spark, location))
+
+
 # Quality, cleaning and ingest -------------------------------------------------------
 
 def duplicate_crime_records(spark: SparkSession, location: str) -> DataFrame:
