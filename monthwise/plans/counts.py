@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from monthwise.functions import contains_any, month_start, percent_of
 from monthwise.operators.aggregates import count_by_month, count_rows
@@ -14,6 +15,7 @@ from monthwise.operators.calendar import fill_calendar, months_between_inclusive
 from monthwise.operators.filters import filter_date_range
 from monthwise.operators.windows import lag_delta, moving_average
 from monthwise.plans.areas import year_over_year
+from monthwise.sources.tables import SCHEMAS
 from monthwise.vocabulary import AGE_GROUP_RANGE, TREND_KEYWORDS
 
 DESCRIPTION = "crime_code_description"
@@ -216,3 +218,16 @@ def description_year_over_year_change(crime: DataFrame) -> DataFrame:
 def keyword_rows(crime: DataFrame, keywords=TREND_KEYWORDS) -> DataFrame:
     """Rows whose description mentions any keyword."""
     return crime.filter(contains_any(DESCRIPTION, keywords))
+
+
+def loaded_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per table with its rows, distinct ids (first column) and the first and last day it has a record of."""
+    parts = []
+    for name, table in tables.items():
+        key = SCHEMAS[name].fieldNames()[0]
+        dates = [f.name for f in SCHEMAS[name].fields if isinstance(f.dataType, (T.DateType, T.TimestampNTZType))]
+        day = F.col(dates[0]).cast("date") if dates else F.lit(None).cast("date")
+        parts.append(table.agg(
+            F.count(F.lit(1)).alias("num_rows"), F.count_distinct(key).alias("distinct_ids"), F.min(day).alias("first_date"), F.max(day).alias("last_date")
+        ).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, parts)

@@ -19,7 +19,7 @@ from monthwise.session import job_folder, run_folder
 from monthwise.sources import ingest
 from monthwise.sources.export import collect_series, export_series_json
 from monthwise.sources.snapshots import latest_version, snapshot_path, write_next
-from monthwise.sources.tables import load_tables, read_raw, scan_table, schema_check
+from monthwise.sources.tables import SCHEMAS, load_tables, read_raw, scan_table, schema_check
 
 
 def _t(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:
@@ -417,18 +417,11 @@ def quarantine_invalid_victims(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, "victim_quarantine"))
 
 
-def upsert_crime_corrections(spark: SparkSession, location: str) -> DataFrame:
-    """The crime table read in stored order as a stream of corrections, reduced to the
-    current state: per crime_id, the last row of the last file."""
-    crime = scan_table(spark, location, "crime")
-    ordered = crime.select(
-        *crime.columns,
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.row_index").alias("source_row"),
-    )
-    state_root = os.path.join(run_folder(spark, "upsert_crime_corrections"), "crime_current")
-    _, current = quality.apply_crime_corrections(spark, state_root, ordered, ["source_file", "source_row"])
-    return current
+def refresh_source_tables(spark: SparkSession, location: str) -> DataFrame:
+    """Load all six source tables and publish them together; returns what was loaded."""
+    target = job_folder(spark, "refresh_source_tables", location)
+    folders = ingest.publish_together({name: read_raw(spark, location, name) for name in SCHEMAS}, target)
+    return counts.loaded_tables({name: spark.read.parquet(folder) for name, folder in folders.items()})
 
 
 def _ingest(spark: SparkSession, location: str, name: str) -> DataFrame:

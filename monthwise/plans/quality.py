@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from monthwise.functions import date_bound
 from monthwise.functions.text import tidy_whitespace_upper
 from monthwise.operators.dedupe import copies_and_versions, distinct_rows
-from monthwise.sources.snapshots import read_latest, snapshot_path, write_next
+from monthwise.sources.current_state import apply_corrections, latest_rows, read_state
 from monthwise.sources.tables import CASE_SCHEMA, CRIME_SCHEMA
 from monthwise.vocabulary import CONFIRMED_STATUS, PROBABLE_STATUS
 
@@ -152,19 +152,6 @@ def quarantine_invalid_victims(crime: DataFrame, victim: DataFrame) -> tuple[Dat
     return clean, quarantined
 
 
-def latest_versions(df: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """For each ``key``, the row that is last in ``order``.
-
-    ``max_by`` is a mergeable aggregate, so each task keeps one candidate per key before
-    the shuffle and a key corrected millions of times costs one row per task.
-    """
-    columns = [c for c in df.columns if c not in order]
-    ranked = df.groupBy(key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in columns]), F.struct(*[F.col(c) for c in order])).alias("_row")
-    )
-    return ranked.select("_row.*")
-
-
 def upsert_crime_corrections(current: DataFrame | None, updates: DataFrame, order: list[str]) -> DataFrame:
     """The current crime table after applying ``updates``: a later record replaces the
     one with the same ``crime_id``.
@@ -177,19 +164,16 @@ def upsert_crime_corrections(current: DataFrame | None, updates: DataFrame, orde
         stacked = base.unionByName(updates.select(*current.columns, *order))
     else:
         stacked = updates
-    return latest_versions(stacked, "crime_id", order)
+    return latest_rows(stacked, "crime_id", order)
 
 
 def apply_crime_corrections(
-    spark, state_root: str, updates: DataFrame, order: list[str]
+    spark, state_root: str, updates: DataFrame, order: list[str], batch: int | None = None
 ) -> tuple[int, DataFrame]:
     """Apply a batch of crime records to the current-state table under ``state_root``.
 
-    The latest snapshot is read, each ``crime_id`` keeps its last version in ``order``
-    (updates after the current state), and the result is written as the next snapshot.
-    Returns the new version and its table.
+    Each ``crime_id`` keeps its last version in ``order`` (updates after the current state); only the buckets
+    of the touched ids are rewritten (``monthwise.sources.current_state``). Returns the new version and its table.
     """
-    version, current = read_latest(spark, state_root)
-    merged = upsert_crime_corrections(current, updates, order)
-    new_version = write_next(merged, state_root, version)
-    return new_version, spark.read.parquet(snapshot_path(spark, state_root, new_version))
+    apply_corrections(spark, state_root, updates, "crime_id", order, batch)
+    return read_state(spark, state_root)

@@ -15,8 +15,9 @@ from pyspark.sql import types as T
 
 from monthwise.functions import month_start
 from monthwise.sources.jdbc import read_jdbc
+from monthwise.sources.manifests import publish_manifest, read_manifest
 from monthwise.sources.snapshots import latest_version, snapshot_path, write_next
-from monthwise.sources.tables import SCHEMAS, SchemaError
+from monthwise.sources.tables import RELEASES, SCHEMAS, SchemaError
 
 _READABLE: dict[type, tuple[str, ...]] = {
     T.LongType: ("tinyint", "smallint", "int", "bigint"),
@@ -65,12 +66,32 @@ def ingest_table(name: str, source: DataFrame, target: str) -> str:
     advisory size (splitting a large month), so each month folder gets a few large files
     instead of one small file per task.
     """
-    table = prepare(name, source)
+    return _write(name, prepare(name, source), target)
+
+
+def publish_together(sources: dict[str, DataFrame], location: str) -> dict[str, str]:
+    """Write ``sources`` (table name to DataFrame) and publish them under ``location`` as one release.
+
+    All sources are checked before anything is written. Readers of ``location`` keep the earlier release until
+    every table is complete, then change to this one at once; any failure leaves the earlier one in place. A
+    rerun publishes the tables anew. Returns the folders of the tables.
+    """
+    location = location.rstrip("/")
+    tables = {name: prepare(name, source) for name, source in sources.items()}
+    spark = next(iter(sources.values())).sparkSession
+    version, _ = read_manifest(spark, f"{location}/{RELEASES}")
+    folders = {name: _write(name, table, f"{location}/{name}") for name, table in tables.items()}
+    publish_manifest(spark, f"{location}/{RELEASES}", version, folders)
+    return folders
+
+
+def _write(name: str, table: DataFrame, target: str) -> str:
+    """Write a prepared table as the next version under ``target``; month folders get a few large files."""
     partition_by: tuple[str, ...] = ()
     if name in DATE_COLUMNS:
         table = table.hint("rebalance", "month_start")
         partition_by = ("month_start",)
-    spark = source.sparkSession
+    spark = table.sparkSession
     version = write_next(table, target, latest_version(spark, target), partition_by=partition_by)
     return snapshot_path(spark, target, version)
 

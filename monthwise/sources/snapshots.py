@@ -30,6 +30,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(found) and fs.getFileStatus(found).isFile())
 
 
+def file_stamp(spark: SparkSession, path: str) -> str:
+    """Length and modification time of a file: another stamp, other content."""
+    fs, found, _ = _fs(spark, path)
+    status = fs.getFileStatus(found)
+    return f"{status.getLen()}-{status.getModificationTime()}"
+
+
 def _version_of(name: str) -> int | None:
     if not name.startswith(_PREFIX):
         return None

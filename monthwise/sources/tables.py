@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from monthwise.sources.manifests import read_manifest
 from monthwise.sources.snapshots import latest_path
 
 TABLE_NAMES: tuple[str, ...] = ("crime", "victim", "covid_19", "patient")
@@ -68,6 +69,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "case_outcome": OUTCOME_SCHEMA,
 }
 
+CATALOG_PREFIX = "catalog:"
+# Folder with the manifests of tables published together.
+RELEASES = "_releases"
+
 _DATE_TYPES = ("date", "timestamp_ntz")
 # (table, column, accepted types, expected-type text, kind) for the 13 columns used.
 EXPECTED_COLUMNS: tuple[tuple[str, str, tuple[str, ...], str, str], ...] = (
@@ -111,8 +116,19 @@ class SchemaError(ValueError):
     """A table lacks a column the analyses use, or holds it in an unreadable type."""
 
 
+def released_paths(spark: SparkSession, location: str) -> dict[str, str]:
+    """Folders of the tables that were last published together under ``location``; empty if none were."""
+    return read_manifest(spark, f"{location.rstrip('/')}/{RELEASES}")[1]
+
+
 def table_path(spark: SparkSession, location: str, name: str) -> str:
-    """Path of table ``name`` under ``location``: ``<name>.parquet`` or ``<name>/``, in any storage Spark reads."""
+    """Path of table ``name`` under ``location``, in any storage Spark reads: the folder of the latest release,
+    or else ``<name>.parquet`` or ``<name>/``."""
+    if location.startswith(CATALOG_PREFIX):
+        raise ValueError(f"{location} names a catalog; this job follows files and needs a folder of tables")
+    released = released_paths(spark, location)
+    if name in released:
+        return released[name]
     candidate, folder = (f"{location.rstrip('/')}/{x}" for x in (f"{name}.parquet", name))
     return folder if not _exists(spark, candidate) and _exists(spark, folder) else candidate
 
@@ -193,7 +209,13 @@ def read_raw(spark: SparkSession, location: str, name: str) -> DataFrame:
     single-file table the result is kept per (path, length, modification time), so
     repeated reads of an unchanged file skip that job.
     """
-    path = table_path(spark, location, name)
+    if location.startswith(CATALOG_PREFIX):
+        database = location[len(CATALOG_PREFIX):].strip(".")
+        return spark.table(f"{database}.{name}" if database else name)
+    return _read_path(spark, table_path(spark, location, name))
+
+
+def _read_path(spark: SparkSession, path: str) -> DataFrame:
     latest = latest_path(spark, path)
     if latest is not None:
         # A versioned table root (written by ingest): read its latest finished version.
@@ -209,21 +231,21 @@ def read_raw(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-CATALOG_PREFIX = "catalog:"
-
-
 def scan_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read table ``name`` under ``location``, checked and conformed.
 
     ``location`` is a folder of Parquet tables, or ``catalog:`` / ``catalog:<database>``
     for tables registered in the session's catalog (metastore tables or views).
     """
-    if location.startswith(CATALOG_PREFIX):
-        database = location[len(CATALOG_PREFIX):].strip(".")
-        return conform(name, spark.table(f"{database}.{name}" if database else name))
     return conform(name, read_raw(spark, location, name))
 
 
 def load_tables(spark: SparkSession, location: str, names=TABLE_NAMES) -> dict[str, DataFrame]:
-    """Scan several tables; any failed check stops before a query runs."""
-    return {name: scan_table(spark, location, name) for name in names}
+    """Scan several tables; any failed check stops before a query runs.
+
+    Tables published together are all taken from the same release, even while a newer one appears.
+    """
+    released = {} if location.startswith(CATALOG_PREFIX) else released_paths(spark, location)
+    return {
+        name: conform(name, _read_path(spark, released[name])) if name in released else scan_table(spark, location, name) for name in names
+    }

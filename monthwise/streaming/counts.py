@@ -13,11 +13,18 @@ from monthwise.functions import contains_any, month_label, month_start
 from monthwise.functions.text import flag_membership
 from monthwise.operators.filters import filter_date_range
 from monthwise.operators.windows import lag_pct_change
-from monthwise.sources.snapshots import is_file, latest_path, read_latest, write_version
+from monthwise.sources.snapshots import file_stamp, is_file, latest_path, read_latest, write_version
 from monthwise.sources.tables import SCHEMAS, table_path
 from monthwise.vocabulary import CONFIRMED_STATUS, PREMISE_CRIME_RANGE, RESIDENTIAL_PREMISES, TREND_KEYWORDS
 
 
+def table_version(spark: SparkSession, location: str, name: str) -> str:
+    """A name for the table's present version; it changes when the table is replaced, not when files are added."""
+    path = table_path(spark, location, name)
+    path = latest_path(spark, path) or path
+    return f"{path}@{file_stamp(spark, path)}" if is_file(spark, path) else path
+
+
 def table_stream(spark: SparkSession, location: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Table ``name`` under ``location`` read as a file stream, files in arrival order.
 

@@ -57,7 +57,7 @@ def test_upsert_keeps_latest_version(spark):
 
 
 def test_corrections_accumulate_in_snapshots(spark, scratch):
-    from monthwise.sources.snapshots import latest_version
+    from monthwise.sources.current_state import read_state
 
     root = os.path.join(scratch, "crime_current")
     schema = CRIME_SCHEMA.simpleString()[7:-1].replace(":", " ") + ", source_file string, source_row bigint"
@@ -70,7 +70,7 @@ def test_corrections_accumulate_in_snapshots(spark, scratch):
     )
     v1, table1 = quality.apply_crime_corrections(spark, root, first, ["source_file", "source_row"])
     v2, table2 = quality.apply_crime_corrections(spark, root, second, ["source_file", "source_row"])
-    assert (v1, v2) == (1, 2) and latest_version(spark, root) == 2
+    assert (v1, v2) == (1, 2) and read_state(spark, root)[0] == 2
     assert rows(table1, "crime_id", "crime_code_description") == [(1, "OLD"), (2, "KEEP")]
     assert rows(table2, "crime_id", "crime_code_description") == [(1, "FIXED"), (2, "KEEP"), (3, "NEW")]
     assert table2.columns == ["crime_id", "date_", "crime_code_description", "area_name", "premise_code_description"]
