@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.functions import month_from_parts, month_start, percent_of
 from monthwise.functions.text import flag_membership
 from monthwise.operators.aggregates import count_by_month, weighted_category_share
-from monthwise.operators.calendar import fill_calendar
+from monthwise.operators.calendar import fill_calendar, months_between_inclusive
 from monthwise.operators.filters import filter_date_range
 from monthwise.operators.joins import count_pairs, join_previous_month
 from monthwise.operators.ranking import top_n_per_group
+from monthwise.operators.regression import month_number
 from monthwise.operators.windows import delta_zero_first, lag_delta, lag_pct_change
 from monthwise.session import materialize
 from monthwise.sources.export import collect_series
@@ -248,3 +249,44 @@ def area_offence_profile(crime: DataFrame, start: dt.date = dt.date(2010, 1, 1),
         "area_name", "crime_code_description", "crimes", percent_of("crimes", "_area").alias("share_in_area"), elsewhere.alias("share_elsewhere")
     )
     return shares.withColumn("ratio", F.try_divide("share_in_area", "share_elsewhere"))
+
+
+# Years whose months shape the season of the forecast.
+SEASON_YEARS = 5
+
+
+def crime_forecast_by_area(crime: DataFrame, first: dt.date = dt.date(2010, 1, 1), last: dt.date = dt.date(2023, 1, 1)) -> DataFrame:
+    """Per area, crimes to expect in each of the twelve months after ``last``, with the error on the year before.
+
+    An area's crimes of the last twelve months are spread over the coming year like those of all areas over the
+    last five. ``test_error`` is the mean miss of the same method for the last year, from rows before it;
+    ``naive_error`` that of repeating the year before. Where repeating did better, the forecast repeats too.
+    """
+    months = months_between_inclusive(first, last)
+    rows = filter_date_range(crime, "date_", first, last.replace(year=last.year + last.month // 12, month=last.month % 12 + 1), end_exclusive=True)
+    counts = count_by_month(rows.filter(F.col(AREA).isNotNull()), "date_", [AREA])
+    series = materialize(fill_calendar(counts, [AREA], first, last, "num_crimes").withColumn("t", month_number("month_start", first)))
+
+    def crimes(until: int, length: int) -> Column:
+        return F.sum(F.when((F.col("t") < until) & (F.col("t") >= until - length), F.col("num_crimes")).otherwise(0))
+
+    # Each month's part of a year, before the test year and now.
+    ends = {"test": months - 12, "next": months}
+    season = series.groupBy(F.month("month_start").alias("month")).agg(*[crimes(end, 12 * SEASON_YEARS).alias(name) for name, end in ends.items()])
+    year = Window.partitionBy()  # over twelve rows
+    season = season.select("month", *[F.coalesce(F.try_divide(F.col(n), F.sum(n).over(year)), F.lit(1 / 12)).alias(f"{n}_part") for n in ends])
+    levels = series.groupBy(AREA).agg(*[crimes(end, 12).alias(f"{name}_level") for name, end in ends.items()])
+    before = F.lag("num_crimes", 12).over(Window.partitionBy(AREA).orderBy("t"))
+    tested = series.withColumns({"year_before": before, "month": F.month("month_start")}).filter(F.col("t") >= months - 12)
+    tested = tested.join(season, ["month"]).join(levels, [AREA])
+    area = Window.partitionBy(AREA)
+    errors = tested.withColumns({
+        "method_error": F.avg(F.abs(F.col("num_crimes") - F.col("test_part") * F.col("test_level"))).over(area),
+        "naive_error": F.avg(F.abs(F.col("num_crimes") - F.col("year_before"))).over(area),
+    })
+    better = F.col("method_error") <= F.col("naive_error")
+    return errors.select(
+        AREA, F.add_months("month_start", 12).alias("month_start"),
+        F.when(better, F.col("next_part") * F.col("next_level")).otherwise(F.col("num_crimes").cast("double")).alias("forecast"),
+        F.least("method_error", "naive_error").alias("test_error"), "naive_error",
+    )

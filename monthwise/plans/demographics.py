@@ -82,6 +82,23 @@ def _options_from_groups(groups: DataFrame) -> DataFrame:
     return firsts.select(DESCRIPTION, "first_seen", F.row_number().over(w).cast("int").alias("position"))
 
 
+def share_groups(crime: DataFrame, victim: DataFrame, start: dt.date = DESCENT_RANGE[0], end: dt.date = DESCENT_RANGE[1]) -> DataFrame:
+    """Descent shares per description and month, written once for the results that build on them."""
+    return materialize(_descent_shares_with_first_date(crime, victim, start, end))
+
+
+def description_choices(groups: DataFrame) -> DataFrame:
+    """:func:`crime_description_options`, read off :func:`share_groups`."""
+    return _options_from_groups(groups)
+
+
+def share_series(groups: DataFrame) -> DataFrame:
+    """Ten series of (month_start, share) for every description in :func:`share_groups`."""
+    named = [F.struct(F.lit(name).alias("series"), F.col(column).alias("share")) for name, column in zip(DESCENT_SERIES_NAMES, SHARE_COLUMNS)]
+    long = groups.filter(F.col(DESCRIPTION).isNotNull()).select(DESCRIPTION, "month_start", F.explode(F.array(*named)).alias("_p"))
+    return collect_series(long.select(DESCRIPTION, "month_start", "_p.*"), [DESCRIPTION, "series"], "month_start", "share")
+
+
 def _chosen_rows(groups: DataFrame, description: str | None) -> DataFrame:
     if description is not None:
         return _share_columns(groups.filter(F.col(DESCRIPTION) == F.lit(description)))

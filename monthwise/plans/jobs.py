@@ -10,14 +10,16 @@ export) write under a new folder of the session's shared folder (see
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.plans import age_groups, areas, counts, demographics, effects, linked, premises, quality, reporting, trends
+from monthwise.plans import age_groups, areas, counts, demographics, effects, linked, pages, premises, quality, reporting, trends
 from monthwise.session import job_folder, run_folder
 from monthwise.sources import ingest
 from monthwise.sources.export import collect_series, export_series_json
+from monthwise.sources.manifests import publish_manifest, read_manifest
 from monthwise.sources.snapshots import latest_version, snapshot_path, write_next
 from monthwise.sources.tables import SCHEMAS, load_tables, read_raw, scan_table, schema_check
 
@@ -375,6 +377,32 @@ def hospitalization_rates_by_ethnicity(spark: SparkSession, location: str) -> Da
     return linked.hospitalization_rates_by_ethnicity(linked_case_records(spark, location))
 
 
+def crime_trend_breaks(spark: SparkSession, location: str) -> DataFrame:
+    """Per description, the stretches of months between breaks of its trend."""
+    return effects.crime_trend_breaks(scan_table(spark, location, "crime"))
+
+
+def crime_forecast_by_area(spark: SparkSession, location: str) -> DataFrame:
+    """Per area, crimes to expect in each of the twelve months after January 2023."""
+    return areas.crime_forecast_by_area(scan_table(spark, location, "crime"))
+
+
+def publish_trend_pages(spark: SparkSession, location: str) -> DataFrame:
+    """Refresh the chart data of all trend pages (JSON), the list of description choices and the record counts.
+
+    The three appear together: a manifest names their folders once all are written."""
+    crime, victim, covid_19, patient = _t(spark, location, "crime", "victim", "covid_19", "patient")
+    series, choices = pages.trend_pages(crime, victim, covid_19, patient)
+    root = job_folder(spark, "publish_trend_pages", location)
+    version, _ = read_manifest(spark, root)
+    folders = {name: f"{root}/{name}/{uuid.uuid4().hex}" for name in ("series", "choices", "record_counts")}
+    series.orderBy("page", "selection", "position").write.option("ignoreNullFields", "false").json(folders["series"])
+    choices.orderBy("position").write.parquet(folders["choices"])
+    counts.record_counts(crime, victim, patient, covid_19).write.parquet(folders["record_counts"])
+    publish_manifest(spark, root, version, folders)
+    return spark.read.schema(series.schema).json(folders["series"])
+
+
 # Quality, cleaning and ingest -------------------------------------------------------
 
 def duplicate_crime_records(spark: SparkSession, location: str) -> DataFrame:
