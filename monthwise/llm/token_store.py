@@ -23,7 +23,8 @@ from pyspark.sql.window import Window
 from monthwise.llm.tokens import encoder
 from monthwise.llm.words import slices
 
-SAMPLE_DOCUMENTS = 1_000
+# The dictionary learns from the beginnings of some documents.
+SAMPLE_DOCUMENTS, SAMPLE_BYTES = 1_000, 8 * 1024
 DICTIONARY_BYTES = 64 * 1024
 LEVEL = 3
 BLOCK_BYTES = 1 << 20
@@ -39,7 +40,13 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str) -> None:
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    sample = [_serialized(ids) for ids in _each(encoder(vocabulary), texts.limit(SAMPLE_DOCUMENTS).toArrow())]
+
+    def beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = [_serialized(ids[: SAMPLE_BYTES // 4]) for ids in _each(encoder(vocabulary), batch)]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["ids"])
+
+    sample = [bytes(r.ids) for r in texts.limit(SAMPLE_DOCUMENTS).mapInArrow(beginnings, "ids binary").collect()]
     try:
         trained = zstandard.train_dictionary(DICTIONARY_BYTES, sample).as_bytes()
     except zstandard.ZstdError:  # too little to learn from
@@ -67,9 +74,11 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str) -> None:
         if waiting:
             yield _block(number, waiting, name)
 
-    frames = texts.mapInArrow(compress, "doc_id long, n long, frame binary")
-    ordered = frames.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(gather, _BLOCK).write.parquet(f"{path}/blocks")
+    # Texts are put in order before they are encoded: finding the ranges reads the input once more. The hash
+    # spreads rows that share an id.
+    order = ["doc_id", F.xxhash64("text")]
+    frames = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compress, "doc_id long, n long, frame binary")
+    frames.withColumn("shard", F.spark_partition_id()).mapInArrow(gather, _BLOCK).write.parquet(f"{path}/blocks")
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Byte-level vocabularies of this kind split text before each single space that has a
 character other than white space on both sides, and encode the parts independently. Texts with
-only such spaces are therefore encoded word by word from a store of known words; any other text is
-encoded as a whole. Both ways give the same ids.
+only such spaces are therefore encoded word by word from a store of known words; any other text, and any that
+holds the string of a special token, is encoded as a whole. Both ways give the same ids.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ END_OF_DOCUMENT = 0
 # Texts where white space of any kind touches a space, or stands at the end.
 _SPACE = r"\s\v\x{1C}-\x{1F}\x{85}\p{Z}"
 _IRREGULAR = rf"[{_SPACE}] | [{_SPACE}]|^ |[{_SPACE}]\z"
-STORED_WORDS = 400_000
+# Words kept by a process, about 200 MB of them.
+STORED_WORDS = 1_200_000
 JOINED_WORDS = 2_000
 
 
@@ -41,7 +42,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.begins = np.zeros(max(vocabulary.values()) + 1, bool)
         self.begins[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
@@ -55,6 +56,8 @@ class Encoder:
         texts = pc.fill_null(texts, "")
         whole = pc.match_substring_regex(texts, _IRREGULAR).to_numpy(zero_copy_only=False)
         whole |= pc.equal(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+        for token in self.special:
+            whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
         parts, lengths = self._by_word(texts.filter(pa.array(~whole)))
         others = [np.array(e.ids, np.int32) for e in self._batch(texts.filter(pa.array(whole)).to_pylist())]
         sizes = np.empty(len(texts), np.int64)

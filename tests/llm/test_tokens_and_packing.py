@@ -15,14 +15,13 @@ from monthwise.llm.tokens import vocabulary_path
 
 ROWS = [
     (5, "Plain words, and  two spaces.\nA new line \n\n and  more "), (3, None), (9, ""), (1, " leading"), (None, "no id"), (5, "again"),
-    (12, "é ü   ñ x don't 1234 " * 900), (7, "<|endoftext|> is text"), (8, "tab\there \r\n end\t"), (10, "　日本 語"),
+    (12, "é ü   ñ x don't 1234 " * 900), (7, "a <|endoftext|> b"), (14, "end<|endoftext|>"), (8, "tab\there \r\n end\t"), (10, "　日本 語"),
 ] + [(100 + i, "word " * i + "end") for i in range(60)]
 
 
 @pytest.fixture(scope="module")
 def ids():
     tokenizer = Tokenizer.from_file(vocabulary_path())
-    tokenizer.encode_special_tokens = True
     return [(i, [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0]) for i, t in ROWS]
 
 
