@@ -26,7 +26,8 @@ CAPACITY = 2048
 SHARD_PIECES = 50_000
 ISLANDS = 3
 EPOCHS = 2
-GENERATIONS = 4
+# Packings that an island keeps, and crossings in an epoch.
+POPULATION, GENERATIONS = 3, 12
 
 Bins = list[list[int]]
 
@@ -101,19 +102,23 @@ def _evolve(capacity: int, epoch: int):
 
 
 def evolve(lengths: list[int], capacity: int, pick: random.Random, start: list[Bins]) -> Bins:
-    """The best packing of ``lengths`` (largest first) found from ``start`` and new solutions."""
+    """The best packing of ``lengths`` found by crossing those in ``start`` and varied new ones.
+
+    New packings take the lengths roughly from the largest down, each in an order of its own. A packing is better
+    with fewer bins, and with the same number if its room is gathered in few of them. Crossing ends early
+    once no packing can have fewer bins.
+    """
     least = -(-sum(lengths) // capacity)
     merit = lambda bins: (-len(bins), sum(sum(b) ** 2 for b in bins))
-    people = start or [best_fit([], lengths, capacity)]
-    while len(people) < 3 and len(max(people, key=merit)) > least:
-        loose = sorted(lengths, key=lambda x: -x * pick.uniform(0.7, 1))
-        people.append(best_fit([], loose, capacity))
+    people = list(start)
+    while len(people) < POPULATION:
+        people.append(best_fit([], sorted(lengths, key=lambda x: -x * pick.uniform(0.7, 1)), capacity))
     for _ in range(GENERATIONS):
         people.sort(key=merit, reverse=True)
         if len(people[0]) <= least:
             break
         one, other = pick.sample(people, 2)
-        people = [*people[:2], cross(one, other, capacity, pick)]
+        people = [*people[: POPULATION - 1], cross(one, other, capacity, pick)]
     return max(people, key=merit)
 
 

@@ -55,30 +55,25 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str) -> None:
     spark.createDataFrame([(name, trained)], "sha256 string, bytes binary").coalesce(1).write.parquet(f"{path}/dictionary")
     shared = spark.sparkContext.broadcast(trained)
 
-    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(shared.value))
-        for batch in slices(batches):
-            found = list(_each(encoder(vocabulary), batch))
-            frames = pa.array([packer.compress(_serialized(ids)) for ids in found], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(len, found), pa.int64()), frames], ["doc_id", "n", "frame"])
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, waiting, size = 0, [], 0
-        for batch in batches:
-            for row in zip(*(batch.column(c).to_pylist() for c in ("shard", "doc_id", "n", "frame"))):
-                if waiting and size + len(row[3]) > BLOCK_BYTES:
+        for batch in slices(batches):
+            for shard, doc_id, ids in zip(batch.column("shard").to_pylist(), batch.column("doc_id").to_pylist(), _each(encoder(vocabulary), batch)):
+                frame = packer.compress(_serialized(ids))
+                if waiting and size + len(frame) > BLOCK_BYTES:
                     yield _block(number, waiting, name)
                     number, waiting, size = number + 1, [], 0
-                waiting.append(row)
-                size += len(row[3])
+                waiting.append((shard, doc_id, len(ids), frame))
+                size += len(frame)
         if waiting:
             yield _block(number, waiting, name)
 
     # Texts are put in order before they are encoded: finding the ranges reads the input once more. The hash
     # spreads rows that share an id.
     order = ["doc_id", F.xxhash64("text")]
-    frames = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compress, "doc_id long, n long, frame binary")
-    frames.withColumn("shard", F.spark_partition_id()).mapInArrow(gather, _BLOCK).write.parquet(f"{path}/blocks")
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(pack, _BLOCK).write.parquet(f"{path}/blocks")
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:

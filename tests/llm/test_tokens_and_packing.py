@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from monthwise.llm.packing import best_fit, cross, pack, token_pieces
+from monthwise.llm.packing import best_fit, cross, evolve, pack, token_pieces
 from monthwise.llm.token_store import read_document, read_tokens, write_tokens
 from monthwise.llm.tokens import vocabulary_path
 
@@ -72,3 +72,14 @@ def test_crossing_keeps_all_lengths():
     one, other = best_fit([], lengths, 100), best_fit([], pick.sample(lengths, 400), 100)
     for child in (cross(one, other, 100, pick), cross(other, one, 100, pick)):
         assert sorted((x for b in child for x in b), reverse=True) == lengths and max(map(sum, child)) <= 100
+
+
+def test_crossing_beats_plain_best_fit():
+    saved = 0
+    for seed in range(6):
+        pick = random.Random(seed)
+        lengths = sorted((pick.randrange(20, 101) for _ in range(400)), reverse=True)
+        packed = evolve(lengths, 150, pick, [evolve(lengths, 150, pick, []) for _ in range(2)])
+        assert sorted((x for b in packed for x in b), reverse=True) == lengths and max(map(sum, packed)) <= 150
+        saved += len(best_fit([], lengths, 150)) - len(packed)
+    assert saved >= 4
