@@ -46,7 +46,7 @@ def test_every_participant_is_the_assistant_once(spark):
         (2, 0, "system", "alone"), (3, None, "ann", "late"), (3, 300, None, "who?"), (None, 0, "ann", "x"),
     ]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    found = {(r.conv_id, r.participant, r.part): r for r in chat_perspectives(turns).collect()}
+    found = {(r.conv_id, r.participant, r.part): r for r in chat_perspectives(turns, part_turns=256).collect()}
     assert set(found) == {(1, "ann", 0), (1, "bob", 0), (1, "cy", 0), (3, "ann", None), (3, "ann", 1), (None, "ann", 0)}
     ann = found[1, "ann", 0]
     assert ann.text == (
@@ -56,4 +56,26 @@ def test_every_participant_is_the_assistant_once(spark):
     said = lambda r: [r.text[s.start : s.start + s.length] for s in r.learned]
     assert said(ann) == ["Hi é<|im_end|>\n", "Bye<|im_end|>\n"] and said(found[1, "bob", 0]) == ["Hello<|im_end|>\n"]
     assert found[3, "ann", 1].text == "<|im_start|>user\nwho?<|im_end|>\n" and said(found[3, "ann", 1]) == []
+    late = next(r for r in chat_perspectives(turns).collect() if r.conv_id == 3)
+    assert (late.part, late.n_turns) == (0, 2) and late.text.endswith("<|im_start|>assistant\nlate<|im_end|>\n") and said(late) == ["late<|im_end|>\n"]
     assert chat_perspectives(turns.limit(0)).count() == 0
+
+
+def test_long_dialogues_stay_whole(spark):
+    pick = random.Random(3)
+    # Invented turns; some are repeated as they are.
+    rows = [(7, i, pick.choice(["ann", "bob", "system", None]), pick.choice(["yes", "no é", "", None])) for i in range(5000)]
+    rows += rows[::50]
+    order = sorted(rows, key=lambda r: (r[1], r[2] or "", r[3] or ""))
+    found = chat_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted(r.participant for r in found) == ["ann", "bob"]
+    for r in found:
+        text, spans = "", []
+        for _, _, role, words in order:
+            kind = "assistant" if role == r.participant else "system" if role == "system" else f"user name={role}" if role else "user"
+            text += f"<|im_start|>{kind}\n"
+            body = (words or "") + "<|im_end|>\n"
+            if role == r.participant:
+                spans.append((len(text), len(body)))
+            text += body
+        assert (r.part, r.n_turns, r.text, [tuple(s) for s in r.learned]) == (0, len(rows), text, spans)
