@@ -35,20 +35,22 @@ def drop_shared_lines(
     compared by 128-bit hashes.
     """
     spark = docs.sparkSession
-    texts = docs.select("doc_id", "text")
+    # Rows may share an id or have none, so the text tells them apart.
+    text_key = F.xxhash64("text").alias("text_key")
+    texts = docs.select("doc_id", text_key, "text")
     seen = spark.sparkContext.broadcast(repeated_keys_filter(texts.select("text"), _batch_keys, filter_bits))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows, keys, first_line, _ = _document_keys(batch.column("text"))
             found = looks_repeated(seen.value, keys[:, 0])
-            ids = batch.column("doc_id").take(pa.array(rows[found]))
+            ids = [batch.column(c).take(pa.array(rows[found])) for c in ("doc_id", "text_key")]
             yield pa.RecordBatch.from_arrays(
-                [ids, *(pa.array(keys[found, i].view(np.int64)) for i in (0, 1)), pa.array(first_line[found])],
-                ["doc_id", "key", "key2", "line"],
+                [*ids, *(pa.array(keys[found, i].view(np.int64)) for i in (0, 1)), pa.array(first_line[found])],
+                ["doc_id", "text_key", "key", "key2", "line"],
             )
 
-    suspected = stage(texts.mapInArrow(suspects, "doc_id long, key long, key2 long, line long"), "suspected-lines")
+    suspected = stage(texts.mapInArrow(suspects, "doc_id long, text_key long, key long, key2 long, line long"), "suspected-lines")
     shared = (
         suspected.groupBy("key", "key2")
         .agg(F.count(F.lit(1)).alias("documents"), F.min(F.struct("doc_id", "line")).alias("first"))
@@ -57,13 +59,13 @@ def drop_shared_lines(
     )
     drops = (
         suspected.join(shared, ["key", "key2"])
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("key", "key2", F.col("doc_id").eqNullSafe(F.col("first_doc")).alias("first"))).alias("drops"))
+        .groupBy("doc_id", "text_key")
+        .agg(F.collect_set(F.struct("key", "key2", F.col("doc_id").eqNullSafe(F.col("first_doc")).alias("first"))).alias("drops"))
     )
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_lines", "n_dropped")]
     row = F.struct("doc_id", *others)
-    joined = docs.select("doc_id", "text", row.alias("row")).alias("d").join(
-        drops.alias("x"), F.col("d.doc_id").eqNullSafe(F.col("x.doc_id")), "left"
+    joined = docs.select("doc_id", text_key, "text", row.alias("row")).alias("d").join(
+        drops.alias("x"), F.col("d.doc_id").eqNullSafe(F.col("x.doc_id")) & (F.col("d.text_key") == F.col("x.text_key")), "left"
     )
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -102,7 +102,7 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, slot_bit
     windows = stage(texts.mapInArrow(repeated_windows, "doc long, text_key long, start int, window long"), "repeated-windows")
     earliest = windows.groupBy("window").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     single = windows.join(earliest, "window").where("doc > first").select("doc", "text_key", "start", F.lit(1).alias("starts"))
-    covers = whole.union(single).groupBy("doc", "text_key").agg(F.collect_list(F.struct("start", "starts")).alias("covers"))
+    covers = whole.union(single).groupBy("doc", "text_key").agg(F.collect_set(F.struct("start", "starts")).alias("covers"))
 
     others = [c for c in docs.columns if c not in ("text", "n_words", "n_removed")]
     joined = keyed.select("_order", "_text_key", "text", F.struct(*others).alias("row")).join(

@@ -48,3 +48,11 @@ def test_shared_lines_go_everywhere(spark):
     expected = sorted((str(i), "\n".join(x for x in (t or "").split("\n") if not key(x) or spread[key(x)] < 10)) for i, t in rows)
     found = drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string"), filter_bits=1 << 19).collect()
     assert sorted((str(r.doc_id), r.text) for r in found) == expected
+
+
+def test_many_rows_without_an_id(spark):
+    shared = [f"shared {i}" for i in range(10)]
+    rows = [(None, "\n".join([*shared, f"own {i // 2}"])) for i in range(4000)]
+    found = drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string"), filter_bits=1 << 19)
+    assert sorted(r.text for r in found.collect()) == sorted(f"own {i // 2}" for i in range(4000))
+    assert found.where("n_lines = 11 and n_dropped = 10").count() == 4000
