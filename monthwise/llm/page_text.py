@@ -27,7 +27,8 @@ from monthwise.llm.words import hashed, slices, split_words
 PATH_SIZE, WORD_SIZE, HIDDEN = 96, 24, 16
 TRAINING_PAGES = 200
 STEPS = 150
-BATCH_PAGES = 256
+# Blocks that are labelled at a time, with those that fill shorter pages up; a longer page is labelled alone.
+BATCH_BLOCKS = 1 << 15
 
 _PIECE = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|title|textarea|select)\b.*?(?:</\1\s*>|\Z)"
@@ -156,17 +157,18 @@ class Labeller:
         if not self.weights:
             return [np.array([not OTHER & set(path) for path, _ in page], bool) for page in pages]
         out: list[np.ndarray] = [np.empty(0, bool)] * len(pages)
-        order = sorted((i for i, p in enumerate(pages) if p), key=lambda i: len(pages[i]))
-        for start in range(0, len(order), BATCH_PAGES):
-            chosen = order[start : start + BATCH_PAGES]
+        order = sorted((i for i, p in enumerate(pages) if p), key=lambda i: -len(pages[i]))
+        while order:
+            fitting = max(1, BATCH_BLOCKS // len(pages[order[0]]))
+            chosen, order = order[:fitting], order[fitting:]
             x, mask = _padded(features([pages[i] for i in chosen]))
-            scores = self.forward(x, mask)[0]
+            scores = self.forward(x, mask, learning=False)[0]
             for i, row in zip(chosen, scores.T):
                 out[i] = row[: len(pages[i])] > 0
         return out
 
-    def forward(self, x: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, list]:
-        sides = [_lstm(x, mask, self.weights["ahead"], False), _lstm(x, mask, self.weights["back"], True)]
+    def forward(self, x: np.ndarray, mask: np.ndarray, learning: bool = True) -> tuple[np.ndarray, list]:
+        sides = [_lstm(x, mask, self.weights[k], k == "back", learning) for k in ("ahead", "back")]
         hidden = np.concatenate([s[0] for s in sides], 2)
         return hidden @ self.weights["out"][:-1] + self.weights["out"][-1], [hidden, sides]
 
@@ -184,8 +186,11 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (np.tanh(0.5 * x) + 1)
 
 
-def _lstm(x: np.ndarray, mask: np.ndarray, w: np.ndarray, backward: bool) -> tuple[np.ndarray, list]:
-    """Hidden states of all steps; ``w`` stacks the input's, the state's and the bias weights."""
+def _lstm(x: np.ndarray, mask: np.ndarray, w: np.ndarray, backward: bool, learning: bool) -> tuple[np.ndarray, list]:
+    """Hidden states of all steps, and when learning what their gradient needs.
+
+    ``w`` stacks the input's, the state's and the bias weights.
+    """
     size = x.shape[2]
     given = x @ w[:size] + w[-1]
     h = c = np.zeros((x.shape[1], HIDDEN), np.float32)
@@ -196,7 +201,8 @@ def _lstm(x: np.ndarray, mask: np.ndarray, w: np.ndarray, backward: bool) -> tup
         i, f, o = np.split(gates, 3, 1)
         cell = (f * c + i * new) * mask[t]
         squashed = np.tanh(cell)
-        memory.append((t, h, c, i, f, o, new, squashed))
+        if learning:
+            memory.append((t, h, c, i, f, o, new, squashed))
         h, c = o * squashed * mask[t], cell
         states[t] = h
     return states, memory

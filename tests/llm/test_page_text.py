@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 from monthwise.llm.page_text import blocks, main_text, train
 
@@ -60,3 +61,13 @@ def test_training_uses_whole_pages():
 def test_blocks():
     found = blocks("a < b &amp;&nbsp;c<p class='x y'>1<b>2</b>\n 3<p>4</div></p><style>p{}</style>5")
     assert found == [((), "a < b & c"), (("p", "x", "y"), "12 3"), (("p",), "4"), ((), "5")]
+
+
+def test_one_long_page_among_small_ones_needs_little_memory():
+    small = [(("body", "nav"), "a link"), (("body", "article", "p"), "some longer words of the text")]
+    network, long = train([small], steps=2), small * 4000
+    tracemalloc.start()
+    labels = network.label([small] * 255 + [long])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [len(x) for x in labels] == [2] * 255 + [8000] and peak < 100 << 20
