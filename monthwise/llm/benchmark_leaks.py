@@ -1,9 +1,10 @@
 """Search of a text corpus for passages of evaluation items.
 
 The items form an inverted index with BM25 weights, in blocks that know the largest weight of
-each term. Every text is cut into overlapping passages, and each passage is a query. Sums of largest weights
-rule out most passages, then most blocks; what remains is scored exactly, and everything above the
-threshold is checked for the item's question and answer.
+each term. Every text is cut into overlapping passages, and each passage is a query. Its terms are ordered by their
+largest weight: those before a pivot are too light to matter alone, so only the short lists of the others are
+read to see whether any item can reach the threshold. Then largest weights rule out most blocks; what remains is
+scored exactly, and everything above the threshold is checked for the item's question and answer.
 """
 
 from __future__ import annotations
@@ -28,6 +29,10 @@ OVERLAP_WORDS = 3
 # The last quarter of an item counts as its answer.
 ANSWER_SHARE = 0.25
 BLOCK_ITEMS = 32
+# Share of the threshold that the terms before the pivot can reach together.
+PIVOT = 0.4
+# Sums of passages and items that are held at a time.
+SCORED = 1 << 21
 MEASURED = "part long, item_id long, text string, n_words long, terms array<long>"
 # Items that one index holds; more items take more passes over the texts, with the same scores.
 INDEX_ITEMS = 2048
@@ -98,6 +103,9 @@ class _Index:
         self.block_best = np.zeros((len(self.terms) + 1, n // BLOCK_ITEMS + 1), np.float32)
         np.maximum.at(self.block_best, (term, item // BLOCK_ITEMS), self.weight)
         self.best = self.block_best.max(1).astype(np.float64)
+        # Terms by their largest weight; the one that stands for all unknown words comes first.
+        self.by_best = np.argsort(self.best, kind="stable")
+        self.rank = np.argsort(self.by_best)
 
     def search(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         words = split_words(pc.ascii_lower(batch.column("text")))
@@ -106,19 +114,38 @@ class _Index:
             vocabulary = hashed(words.vocabulary)
             place = np.minimum(np.searchsorted(self.terms, vocabulary), len(self.terms) - 1)
             term = np.where(self.terms[place] == vocabulary, place, len(self.terms))[words.ids]
-            total = np.concatenate(([0], np.cumsum(self.best[term])))
             # Passages overlap by the longest item, so each item fits into one of them.
             count = np.maximum(1, -(-np.diff(words.bounds) // self.longest) - 1)
             text = np.repeat(np.arange(len(count)), count)
             start = words.bounds[text] + (np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)) * self.longest
             end = np.minimum(start + 2 * self.longest, words.bounds[text + 1])
-            for p in np.flatnonzero(total[end] - total[start] >= self.min_score):
+            for p in self._promising(term, start, end):
                 rows += [(text[p], *hit) for hit in self._matches(term[start[p] : end[p]], words, start[p], end[p], vocabulary)]
         owner = pa.array([r[0] for r in rows], pa.int64())
         columns = [pa.array([r[i] for r in rows], t) for i, t in ((1, pa.int64()), (2, pa.float64()), (3, pa.float64()), (4, pa.float64()))]
         names = ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"]
         return pa.RecordBatch.from_arrays([batch.column("doc_id").take(owner), *columns], names)
 
+    def _promising(self, term: np.ndarray, start: np.ndarray, end: np.ndarray) -> Iterator[int]:
+        """The passages ``term[start:end]`` in which some item can reach the threshold."""
+        items, terms = len(self.items), len(self.best)
+        step = max(1, SCORED // items)
+        for done in range(0, len(start), step):
+            sizes = end[done : done + step] - start[done : done + step]
+            passage, at = _spread(start[done : done + step], sizes)
+            known = term[at] < len(self.terms)
+            passage, rank = np.divmod(np.unique(passage[known] * terms + self.rank[term[at[known]]]), terms)
+            found = self.by_best[rank]
+            best = self.best[found]
+            upto = np.concatenate(([0], np.cumsum(best)))
+            heavy = upto[1:] - upto[np.searchsorted(passage, passage)] >= PIVOT * self.min_score
+            light = np.bincount(passage[~heavy], weights=best[~heavy], minlength=len(sizes))
+            found = found[heavy]
+            owner, posting = _spread(self.first[found], self.first[found + 1] - self.first[found])
+            cell = passage[heavy][owner] * items + self.item[posting]
+            scores = np.bincount(cell, weights=self.weight[posting], minlength=len(sizes) * items).reshape(-1, items)
+            yield from done + np.flatnonzero(scores.max(1) + light >= self.min_score * 0.9999)
+
     def _matches(self, terms: np.ndarray, words, start: int, end: int, vocabulary: np.ndarray) -> Iterator[tuple]:
         terms = np.unique(terms)
         terms = terms[terms < len(self.terms)]
@@ -139,6 +166,12 @@ class _Index:
                 yield self.ids[i], scores[i], question, answer
 
 
+def _spread(start: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places of the ranges that begin at ``start``, each with the number of its range."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    return owner, np.arange(len(owner)) + (start - np.cumsum(sizes) + sizes)[owner]
+
+
 def _overlap(part: np.ndarray, passage: np.ndarray) -> float:
     """Share of the part's short word windows that the passage holds."""
     size = min(OVERLAP_WORDS, len(part))

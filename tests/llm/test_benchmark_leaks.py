@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import pytest
 
@@ -42,3 +44,32 @@ def test_scores_do_not_depend_on_the_index_size(spark):
     tables = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
     whole, split = ({(r.doc_id, r.item_id): r.score for r in benchmark_leaks(*tables, index_items=n).collect()} for n in (2048, 9))
     assert len(whole) > 30 and split == pytest.approx(whole)
+
+
+def test_scores_equal_plain_bm25(spark):
+    pick = random.Random(6)
+    draw = lambda n: [f"{pick.choice('ab')}{int(pick.paretovariate(0.5)) % 200}" for _ in range(n)]
+    items = [draw(pick.randrange(12, 40)) for _ in range(70)]
+    docs = []
+    for _ in range(80):  # items copied with some of their words replaced, between other words
+        copied = [w if pick.random() > 0.08 else "other" for w in pick.choice(items)]
+        docs.append(draw(pick.randrange(0, 150)) + copied + draw(pick.randrange(0, 150)))
+    held = Counter(w for item in items for w in set(item))
+    mean, longest = sum(map(len, items)) / len(items), max(map(len, items))
+    idf = {w: math.log(1 + (len(items) - n + 0.5) / (n + 0.5)) for w, n in held.items()}
+    weights = [{w: idf[w] * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(item) / mean)) for w, n in Counter(item).items()} for item in items]
+    windows = lambda words: [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+    share = lambda part, passage: sum(w in passage for w in windows(part)) / len(windows(part))
+    expected = {}
+    for d, words in enumerate(docs):
+        for start in range(0, max(1, len(words) - longest), longest):
+            passage = words[start : start + 2 * longest]
+            own, own_windows = set(passage), set(windows(passage))
+            for i, (item, weight) in enumerate(zip(items, weights)):
+                score = sum(x for w, x in weight.items() if w in own) / sum(weight.values())
+                cut = len(item) - round(len(item) / 4)
+                if score >= 0.6 and min(share(item[:cut], own_windows), share(item[cut:], own_windows)) >= 0.6:
+                    expected[d, i] = max(score, expected.get((d, i), 0))
+    tables = [spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(t)], f"{c} long, text string") for t, c in ((docs, "doc_id"), (items, "item_id"))]
+    found = {(r.doc_id, r.item_id): r.score for r in benchmark_leaks(*tables).collect()}
+    assert len(expected) > 20 and found == pytest.approx(expected)
