@@ -1,186 +1,133 @@
 """Stupid-backoff scores of all texts under a bigram model of the same corpus.
 
-Counts are tables partitioned by the hash of the n-gram; a text's n-grams are joined to them and
-summed. What a text contributes to the counts itself is left out of its own score, else every
-text would look familiar. N-grams with at least one part in 2**20 of all words can be no more than 2**20, so their
-counts are sent to all tasks, which saves most of the join. No other n-gram has many rows, so the join has no hot key.
-Most pairs occur once in the whole corpus and help no other text: a table of slots rules them out before they make a row.
+Texts are dealt into blocks of a bounded size. A block names each of its words and pairs of words once, with
+its own count, to count tables partitioned by the hash of the n-gram; these add up the blocks' counts
+and join the sums back to the blocks, which score their texts. However frequent an n-gram is, it travels once for
+each block, so no key is hot, and rare n-grams take the same way as frequent ones. What a text contributes to the
+counts itself is left out of its own score, else every text would look familiar.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.llm.key_classes import SLOT_BITS, key_classes
 from monthwise.llm.stages import stage
 from monthwise.llm.words import Words, hashed, mixed, slices, split_words
 
 BACKOFF = 0.4
-HEAD = 1 << 20
-FLUSH_WORDS = 4_000_000
+BLOCK_BYTES = 8_000_000
 
 
-def backoff_scores(docs: DataFrame, head: int = HEAD, slot_bits: int = SLOT_BITS) -> DataFrame:
+def backoff_scores(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``doc_id, n_words, score``: the mean natural log score of a word, given the word before it.
 
     A word follows the one before it with the share of that pair among the pair's first word, counted in
     all other rows; if they lack the pair, with 0.4 times the word's own share (a word that no other row
     has counts as seen once). The first word of a text has no word before it. All words and pairs count, however
-    rare; ``head`` only sets how many counts are sent to all tasks, and ``slot_bits`` how many single pairs are
-    ruled out early. Neither changes a score.
+    rare. ``block_bytes`` is the amount of text scored at a time (a longer text is a block of its own size); it changes no score.
 
     Rows with the same id are summed up into one. Null, empty and blank texts have no
     words and a null score; an empty table gives an empty result.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    words = stage(_counted(texts, lambda w: [w.hashes()], ["gram"]), "word-counts")
-    total = words.agg(F.sum("n")).first()[0] or 0
-    known = spark.sparkContext.broadcast(_Head(words, total, head))
-
-    def all_pairs(batch: pa.RecordBatch) -> np.ndarray:
-        found = [_pairs(w, hashed(w.vocabulary))[1] for w in (split_words(part.column("text")) for part in slices(iter([batch])))]
-        return np.concatenate(found) if found else np.empty(0, np.uint64)
-
-    classes = spark.sparkContext.broadcast(key_classes(texts.select("text"), all_pairs, slot_bits=slot_bits))
-
-    def repeated_pairs(w: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at, keys = _pairs(w, hashes)
-        again = classes.value.repeated(keys)
-        return at[again], keys[again]
-
-    def pairs_with_rare_words(w: Words) -> list[np.ndarray]:
-        """Repeated pairs, with the hashes of those of their words whose counts are not sent to all tasks (else 0)."""
-        hashes = hashed(w.vocabulary)
-        rare = np.where(known.value.counts(hashes) > 0, np.uint64(0), hashes)[w.ids]
-        at, keys = repeated_pairs(w, hashes)
-        return [keys, rare[at - 1], rare[at]]
-
-    # A pair that shares its slot with others may still occur only once.
-    pairs = stage(_counted(texts, pairs_with_rare_words, ["gram", "before", "word"]).where("n > 1"), "pair-counts")
-    common = spark.sparkContext.broadcast(_Head(pairs, total, head))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            w = split_words(batch.column("text"))
-            hashes = hashed(w.vocabulary)
-            sizes = np.diff(w.bounds)
-            # Each text's own words, so that its own counts can be taken off.
-            code = w.rows.astype(np.int64) * max(len(w.vocabulary), 1) + w.ids
-            _, word, place, own = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
-            own = own[place]
-            seen = known.value.counts(hashes)[w.ids]
-            # A rare word's count is not known here: it enters as 1, and its logarithm is added by the join.
-            others = np.log(np.maximum(seen - own, 1))
-            alone = others - np.log(max(total, 1)) + np.where(np.arange(len(own)) == w.bounds[:-1][w.rows], 0, np.log(BACKOFF))
-            rest = np.bincount(w.rows, weights=alone, minlength=len(sizes))
-            at, keys = repeated_pairs(w, hashes)
-            _, first, often = np.unique(mixed(keys + mixed(w.rows[at].astype(np.uint64))), return_index=True, return_counts=True)
-            at, keys = at[first], keys[first]
-            count = common.value.counts(keys)
-            value = others[at - 1] + alone[at]
-            gain = np.where(count > often, np.log(np.maximum(count - often, 1)) - value, 0) * often
-            rest += np.bincount(w.rows[at], weights=gain, minlength=len(sizes))
-            ids = batch.column("doc_id")
-            sums = pa.table({"doc_id": ids, "n_words": sizes, "value": rest}).group_by("doc_id").aggregate([("n_words", "sum"), ("value", "sum")])
-            for part in sums.to_batches():
-                none = np.zeros(part.num_rows, np.int64)
-                yield _rows(part["doc_id"], pa.nulls(part.num_rows, pa.int64()), part["n_words_sum"], part["value_sum"], none, none)
-            word = word[seen[word] == 0]
-            none = np.zeros(len(word), np.int64)
-            yield _rows(ids.take(pa.array(w.rows[word])), hashes[w.ids[word]].view(np.int64), own[word], none.astype(float), none, none)
-            tail = count == 0
-            at = at[tail]
-            own = np.where(seen > 0, 0, own)
-            yield _rows(ids.take(pa.array(w.rows[at])), keys[tail].view(np.int64), often[tail], value[tail], own[at - 1], own[at])
-
-    parts = texts.mapInArrow(score, "doc_id long, gram long, n long, value double, own_before long, own_word long")
-    # The sums of whole texts go through the join too, spread by their ids.
-    parts = parts.withColumn("whole", F.col("gram").isNull()).withColumn("gram", F.coalesce("gram", F.xxhash64("doc_id")))
-    joined = parts.join(_rare_counts(words, pairs, total, head), "gram", "left")
-    gain = F.expr(
-        "n * (ln(greatest(c - n, 1)) - value - ln(greatest(c_before - own_before, 1)) - ln(greatest(c_word - own_word, 1)))"
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    segment_bits = max(1, math.ceil(math.log2(size / block_bytes + 1)))
+
+    def name_grams(block: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        words, at, grams, word, pair = _grams(rows)
+        copies = rows["copies"].to_numpy()[words.rows]
+        n = np.bincount(np.concatenate((word, pair)), np.concatenate((copies, copies[at])), len(grams)).astype(np.uint64)
+        segments = (grams >> np.uint64(64 - segment_bits)).astype(np.int64)
+        starts = np.flatnonzero(np.diff(segments, prepend=-1))
+        ends = [*starts[1:], len(grams)]
+        return pa.table(
+            {
+                "segment": pa.array(segments[starts], pa.int64()),
+                "block": pa.array([block[0].as_py()] * len(starts), pa.int64()),
+                "grams": pa.array([_packed(grams[a:b]) for a, b in zip(starts, ends)], pa.binary()),
+                "n": pa.array([_packed(n[a:b]) for a, b in zip(starts, ends)], pa.binary()),
+            }
+        )
+
+    # Rows repeated as they are share a block; most of them are counted before they are sent.
+    blocks = texts.mapInArrow(_count_copies, "doc_id long, text string, copies long").withColumn(
+        "block", F.expr(f"pmod(xxhash64(doc_id, text), {size // block_bytes + 1})")
     )
-    summed = joined.groupBy("doc_id").agg(
-        F.sum(F.when(F.col("whole"), F.col("n")).otherwise(0)).alias("n_words"),
-        F.sum(F.when(F.col("whole"), F.col("value")).when(F.col("c") > F.col("n"), gain).otherwise(0.0)).alias("value"),
+    named = blocks.groupBy("block").applyInArrow(name_grams, "segment long, block long, grams binary, n binary")
+    counted = named.groupBy("segment").applyInArrow(_add_up, "segment long, block long, n binary")
+    scored = blocks.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
+        _score, "doc_id long, n_words long, n_alone long, value double"
     )
-    return summed.select("doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("value") / F.col("n_words")).alias("score"))
+    sums = stage(scored.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_words", "n_alone", "value"))), "text-scores")
+    total = sums.agg(F.sum("n_words")).first()[0] or 1
+    value = F.col("value") - F.col("n_alone") * F.lit(math.log(max(total, 1)))
+    return sums.select("doc_id", "n_words", F.when(F.col("n_words") > 0, value / F.col("n_words")).alias("score"))
 
 
-def _rows(*columns: pa.Array | np.ndarray) -> pa.RecordBatch:
-    names = ["doc_id", "gram", "n", "value", "own_before", "own_word"]
-    return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
+def _count_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        found = pa.Table.from_batches([batch]).group_by(["doc_id", "text"]).aggregate([([], "count_all")])
+        yield from found.rename_columns(["doc_id", "text", "copies"]).to_batches()
 
 
-def _pairs(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where a word has one before it in its text, and the hashes of these pairs."""
-    at = np.flatnonzero(words.rows[1:] == words.rows[:-1]) + 1
-    return at, mixed(mixed(hashes)[words.ids[at - 1]] + hashes[words.ids[at]])
-
+def _grams(rows: pa.Table) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of a block, which of them have one before them, and its n-grams' hashes in order.
 
-def _rare_counts(words: DataFrame, pairs: DataFrame, total: int, head: int) -> DataFrame:
-    """``gram, c, c_before, c_word``: counts of the words and pairs that are not sent to all tasks.
-
-    ``c_before`` and ``c_word`` are the counts of a pair's words if they are rare, else 1.
+    The last two arrays hold the place of each word, and of each pair, among these hashes.
     """
-    rare = (F.col("n") > 1) & (F.col("n") * F.lit(head) < F.lit(total))
-    one = F.lit(1).cast("long")
-    words, pairs = words.where(rare), pairs.where(rare)
-    plain = words.select("gram", "n").union(pairs.where("before = 0 and word = 0").select("gram", "n"))
-    mixed_pairs = pairs.where("before != 0 or word != 0")
-    for side in ("before", "word"):
-        # A frequent word has no count to look up; the pair's own hash stands in for it, so that such rows stay spread.
-        counts = words.select(F.col("gram").alias("of"), F.col("n").alias(f"c_{side}"))
-        mixed_pairs = mixed_pairs.withColumn("of", F.when(F.col(side) != 0, F.col(side)).otherwise(F.col("gram"))).join(counts, "of", "left").drop("of")
-    return plain.select("gram", F.col("n").alias("c"), one.alias("c_before"), one.alias("c_word")).union(
-        mixed_pairs.select("gram", "n", F.coalesce("c_before", one), F.coalesce("c_word", one))
-    )
-
-
-def _counted(texts: DataFrame, grams: Callable[[Words], list[np.ndarray]], names: list[str]) -> DataFrame:
-    """The n-grams of all texts with their number ``n``; the first of ``names`` tells them apart, the others belong to it."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[list[np.ndarray]] = []
-        for batch in slices(batches):
-            waiting.append(grams(split_words(batch.column("text"))))
-            if sum(len(found[0]) for found in waiting) > FLUSH_WORDS:
-                yield tally(waiting)
-                waiting = []
-        if waiting:
-            yield tally(waiting)
-
-    def tally(waiting: list[list[np.ndarray]]) -> pa.RecordBatch:
-        gram, *more = map(np.concatenate, zip(*waiting))
-        if more:
-            gram, first, n = np.unique(gram, return_index=True, return_counts=True)
-            more = [values[first] for values in more]
-        else:
-            gram, n = np.unique(gram, return_counts=True)
-        return pa.RecordBatch.from_arrays([*(pa.array(values.view(np.int64)) for values in (gram, *more)), pa.array(n)], [*names, "n"])
-
-    counted = texts.select("text").mapInArrow(count, ", ".join(f"{c} long" for c in (*names, "n")))
-    return counted.groupBy(names[0]).agg(*(F.max(c).alias(c) for c in names[1:]), F.sum("n").alias("n"))
-
-
-class _Head:
-    """Counts of the n-grams whose share of all words is at least one in ``head``."""
-
-    def __init__(self, table: DataFrame, total: int, head: int) -> None:
-        found = table.where(F.col("n") * F.lit(head) >= F.lit(total)).toArrow().combine_chunks()  # at most ``head`` rows
-        grams = found["gram"].to_numpy().view(np.uint64)
-        order = np.argsort(grams)
-        self.grams, self.n = grams[order], found["n"].to_numpy()[order]
-
-    def counts(self, grams: np.ndarray) -> np.ndarray:
-        """The count of each n-gram, 0 for one that is not among them."""
-        if not len(self.grams):
-            return np.zeros(len(grams), np.int64)
-        place = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
-        return np.where(self.grams[place] == grams, self.n[place], 0)
+    words = split_words(rows["text"].combine_chunks())
+    hashes = hashed(words.vocabulary)
+    at = np.flatnonzero(words.rows[1:] == words.rows[:-1]) + 1
+    pairs = mixed(mixed(hashes)[words.ids[at - 1]] + hashes[words.ids[at]])
+    grams, place = np.unique(np.concatenate((hashes, pairs)), return_inverse=True)
+    return words, at, grams, place[: len(hashes)][words.ids], place[len(hashes) :]
+
+
+def _add_up(frames: pa.Table) -> pa.Table:
+    """Replace the counts of single blocks by those of the whole corpus, for all n-grams of one segment of hashes."""
+    grams = [_unpacked(packed) for packed in frames["grams"]]
+    n = np.concatenate([_unpacked(packed) for packed in frames["n"]])
+    _, place = np.unique(np.concatenate(grams), return_inverse=True)
+    total = np.bincount(place, n)[place].astype(np.uint64)
+    parts = np.split(total, np.cumsum([len(g) for g in grams])[:-1])
+    return frames.select(["segment", "block"]).append_column("n", pa.array([_packed(part) for part in parts], pa.binary()))
+
+
+def _score(rows: pa.Table, counts: pa.Table) -> pa.Table:
+    """Sums of the log scores of each text, in which words scored alone still lack the size of the corpus."""
+    words, at, grams, word, pair = _grams(rows)
+    total = np.concatenate([np.empty(0, np.uint64), *(_unpacked(packed) for packed in counts.sort_by("segment")["n"])]).astype(np.int64)
+    others = np.log(np.maximum(total[word] - _own(words.rows, word, len(grams)), 1))
+    value = others + np.log(BACKOFF)
+    value[words.bounds[:-1][np.diff(words.bounds) > 0]] -= np.log(BACKOFF)
+    elsewhere = total[pair] - _own(words.rows[at], pair, len(grams))
+    known = elsewhere > 0
+    at = at[known]
+    value[at] = np.log(elsewhere[known]) - others[at - 1]
+    copies, n_words = rows["copies"].to_numpy(), np.diff(words.bounds)
+    n_alone = n_words - np.bincount(words.rows[at], minlength=len(n_words))
+    sums = np.bincount(words.rows, value, len(n_words)).astype(float)
+    return pa.table({"doc_id": rows["doc_id"], "n_words": n_words * copies, "n_alone": n_alone * copies, "value": sums * copies})
+
+
+def _own(rows: np.ndarray, grams: np.ndarray, n_grams: int) -> np.ndarray:
+    """How often the text of each n-gram has it."""
+    _, place, n = np.unique(rows * n_grams + grams, return_inverse=True, return_counts=True)
+    return n[place]
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Compressed 64-bit values, all first bytes before all second ones: those of ordered hashes and small counts are alike."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpacked(packed: pa.Scalar) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed.as_buffer()), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(np.uint64).ravel()

@@ -12,8 +12,8 @@ from monthwise.llm.chat_perspectives import chat_perspectives
 from monthwise.llm.language_model import backoff_scores
 
 
-@pytest.mark.parametrize("head", [1 << 20, 60, 8, 1])
-def test_scores(spark, head):
+@pytest.mark.parametrize("block_bytes", [8_000_000, 2000, 300, 1])
+def test_scores(spark, block_bytes):
     pick = random.Random(8)
     docs = {i: [f"w{int(pick.paretovariate(0.7)) % 300}" for _ in range(pick.randrange(0, 90))] for i in range(60)}
     words = Counter(w for d in docs.values() for w in d)
@@ -30,12 +30,23 @@ def test_scores(spark, head):
                 score += math.log(max(words[w] - own[w], 1) / total * (1 if before is None else 0.4))
         expected[i] = (len(d), score / len(d) if d else None)
     rows = [(i, " ".join(d)) for i, d in docs.items()] + [(900, None)]
-    found = {r.doc_id: (r.n_words, r.score) for r in backoff_scores(spark.createDataFrame(rows, "doc_id long, text string"), head).collect()}
+    found = {r.doc_id: (r.n_words, r.score) for r in backoff_scores(spark.createDataFrame(rows, "doc_id long, text string"), block_bytes).collect()}
     assert found.pop(900) == (0, None) and found.keys() == expected.keys()
     for i, (n, score) in expected.items():
         assert found[i] == (n, score if score is None else pytest.approx(score))
 
 
+def test_scores_of_repeated_rows(spark):
+    """Repeated rows know each other; rows that share an id, or have none, give one sum."""
+    rows = [(1, "a b a")] * 3 + [(2, "a b"), (2, "c"), (None, "b a"), (None, None), (3, " \n")]
+    found = {r.doc_id: (r.n_words, r.score) for r in backoff_scores(spark.createDataFrame(rows, "doc_id long, text string"), 4).collect()}
+    # 14 words: a 8, b 5, c 1; a-b 4, b-a 4.
+    one = math.log(6 / 14) + math.log(3 / 6) + math.log(3 / 4)
+    two = math.log(7 / 14) + math.log(3 / 7) + math.log(1 / 14)
+    none = math.log(4 / 14) + math.log(3 / 4)
+    assert found == {1: (9, pytest.approx(one / 3)), 2: (3, pytest.approx(two / 3)), None: (2, pytest.approx(none / 2)), 3: (0, None)}
+
+
 def test_scores_of_nothing(spark):
     assert backoff_scores(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
