@@ -15,14 +15,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from monthwise.llm.words import hashed
+
 VOCABULARY_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 0
 # Texts where white space of any kind touches a space, or stands at the end.
 _SPACE = r"\s\v\x{1C}-\x{1F}\x{85}\p{Z}"
 _IRREGULAR = rf"[{_SPACE}] | [{_SPACE}]|^ |[{_SPACE}]\z"
-# Words kept by a process, about 200 MB of them.
+# Words kept by a process, in about 60 MB.
 STORED_WORDS = 1_200_000
 JOINED_WORDS = 2_000
+# Strings handed to the tokenizer at a time; what it returns takes far more room than the ids.
+BATCH = 16
+SECOND_KEY = "fedcba9876543210"
 
 
 def vocabulary_path() -> str:
@@ -59,7 +64,7 @@ class Encoder:
         for token in self.special:
             whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
         parts, lengths = self._by_word(texts.filter(pa.array(~whole)))
-        others = [np.array(e.ids, np.int32) for e in self._batch(texts.filter(pa.array(whole)).to_pylist())]
+        others = self._batch(texts.filter(pa.array(whole)).to_pylist())
         sizes = np.empty(len(texts), np.int64)
         sizes[~whole], sizes[whole] = lengths, [len(x) for x in others]
         bounds = np.concatenate(([0], np.cumsum(sizes + 1)))
@@ -84,43 +89,52 @@ class Encoder:
         rest = np.ones(len(codes), bool)
         rest[first] = False
         inner[codes[rest]] = True
-        if len(self.known) > STORED_WORDS:
+        if len(self.slots) > STORED_WORDS:
             self._forget()
+        keys, checks = hashed(coded.dictionary), hashed(coded.dictionary, SECOND_KEY)
         slots = np.full(len(vocabulary), -1, np.int64)
-        slots[inner] = self._slots([" " + w for w in vocabulary[inner]])
+        slots[inner] = self._slots(vocabulary[inner], keys[inner], checks[inner], " ")
         place = slots[codes]
-        place[first] = self._slots(list(vocabulary[opening]))[opening_codes]
+        place[first] = self._slots(vocabulary[opening], ~keys[opening], checks[opening], "")[opening_codes]
         sizes = self.sizes[place]
         ids = self.ids[_places(self.starts[place], sizes)]
         return ids, np.add.reduceat(sizes, first)
 
-    def _slots(self, words: list[str]) -> np.ndarray:
-        """Places of the words in the store, after encoding those that are new."""
-        get = self.known.get
-        slots = np.fromiter((get(w, -1) for w in words), np.int64, len(words))
+    def _slots(self, words: np.ndarray, keys: np.ndarray, checks: np.ndarray, space: str) -> np.ndarray:
+        """Places of the words in the store, after encoding those that are new, with ``space`` before each.
+
+        A word is known by two 64-bit hashes, which take less room than the word.
+        """
+        slots = np.full(len(words), -1, np.int64)
+        if len(self.keys):
+            near = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+            slots = np.where((self.keys[near] == keys) & (self.checks[near] == checks), self.slots[near], -1)
         missing = np.flatnonzero(slots < 0)
         if len(missing):
-            new = [words[i] for i in missing]
-            spaced = [i for i, w in enumerate(new) if w[0] == " "]
-            alone = [i for i, w in enumerate(new) if w[0] != " "]
-            groups = [spaced[i : i + JOINED_WORDS] for i in range(0, len(spaced), JOINED_WORDS)]
-            encoded = self._batch(["".join([new[i] for i in g]) for g in groups] + [new[i] for i in alone])
-            found = [np.array(e.ids, np.int32) for e in encoded]
-            starts = [np.flatnonzero(self.begins[x]) for x in found[: len(groups)]]
-            sizes = [np.diff(s, append=len(x)) for s, x in zip(starts, found)] + [np.array([len(x)]) for x in found[len(groups) :]]
-            added = np.concatenate(sizes)
-            slots[missing[spaced + alone]] = np.arange(len(added)) + len(self.sizes)
-            self.known.update(zip((new[i] for i in spaced + alone), range(len(self.sizes), len(self.sizes) + len(added))))
-            self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(added) - added))
-            self.sizes = np.concatenate((self.sizes, added))
+            missing = missing[np.argsort(keys[missing])]
+            new = [space + w for w in words[missing]]
+            if space:
+                found = self._batch(["".join(new[i : i + JOINED_WORDS]) for i in range(0, len(new), JOINED_WORDS)])
+                sizes = np.concatenate([np.diff(np.flatnonzero(self.begins[x]), append=len(x)) for x in found])
+            else:
+                found = self._batch(new)
+                sizes = np.array([len(x) for x in found])
+            slots[missing] = np.arange(len(new)) + len(self.sizes)
+            at = np.searchsorted(self.keys, keys[missing])
+            self.keys = np.insert(self.keys, at, keys[missing])
+            self.checks = np.insert(self.checks, at, checks[missing])
+            self.slots = np.insert(self.slots, at, slots[missing])
+            self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(sizes) - sizes))
+            self.sizes = np.concatenate((self.sizes, sizes))
             self.ids = np.concatenate((self.ids, *found))
         return slots
 
-    def _batch(self, texts: list[str]) -> list:
-        return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False) if texts else []
+    def _batch(self, texts: list[str]) -> list[np.ndarray]:
+        groups = (texts[i : i + BATCH] for i in range(0, len(texts), BATCH))
+        return [np.array(e.ids, np.int32) for group in groups for e in self.tokenizer.encode_batch_fast(group, add_special_tokens=False)]
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.keys, self.checks, self.slots = np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64)
         self.ids, self.starts, self.sizes = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
 
 
