@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.llm.stages import stage
-from monthwise.llm.tokens import encoder
+from monthwise.llm.tokens import encoder, put_away
 from monthwise.llm.words import slices
 
 CAPACITY = 2048
@@ -50,6 +50,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) ->
             columns = [pa.array(piece, pa.int32()), pa.array(start), pa.array(length), pa.array(crc)]
             names = ["doc_id", "piece", "start", "length", "ids_crc32"]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(owner)), *columns], names)
+        put_away()
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")

@@ -8,6 +8,7 @@ holds the string of a special token, is encoded as a whole. Both ways give the s
 
 from __future__ import annotations
 
+import ctypes
 import os
 from functools import lru_cache
 
@@ -41,6 +42,18 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
+def put_away() -> None:
+    """Drop the encoder and give its memory back, for the tasks of other kinds that this process runs next.
+
+    Python workers outlive their tasks, and all of an executor share its memory.
+    """
+    encoder.cache_clear()
+    pa.default_memory_pool().release_unused()
+    system = ctypes.CDLL(None)
+    if hasattr(system, "malloc_trim"):
+        system.malloc_trim(0)
+
+
 class Encoder:
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
