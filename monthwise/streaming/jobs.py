@@ -66,7 +66,8 @@ def streaming_record_counts(spark: SparkSession, location: str) -> DataFrame:
 
 def streaming_victim_descent_counts(spark: SparkSession, location: str) -> DataFrame:
     """Victims per month and descent from crime and victim streams arriving in any order."""
-    folder = _folder(spark, "streaming_victim_descent_counts", location, "crime", "victim")
+    # Progress in the older layout, one folder per id range, is left as it is; its files are counted afresh.
+    folder = os.path.join(_folder(spark, "streaming_victim_descent_counts", location, "crime", "victim"), "by_side")
     query = pairs.start_victim_descent_counts(
         sc.table_stream(spark, location, "crime"), sc.table_stream(spark, location, "victim"), folder
     )

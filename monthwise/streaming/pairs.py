@@ -5,14 +5,13 @@ only feed an aggregate under a watermark, which would drop late rows, so the joi
 done incrementally in ``foreachBatch``:
 
 * each micro-batch's rows are reduced to one row per (side, key, month or descent)
-  with a count, and written to the ``seen`` table under the batch's id, side and key
-  range (ids divided by a fixed width);
+  with a count, and written to the ``seen`` table under the batch's id and side, sorted by
+  key. A task writes one file per side, however widely the ids are spread;
 * the pairs the batch adds are (new crimes x all victims so far) plus (earlier crimes
   x new victims), counted by multiplying the two sides' counts. Both joins only need the
-  key ranges present in the batch, so the history is read through a semi-join on the
-  range partition column, which Spark turns into dynamic partition pruning: a batch
-  reads the history of the ids it touches, not all history. Ids are assigned in
-  reporting order, so a batch touches few ranges;
+  ids present in the batch, so the history is read through the id spans that the batch
+  touches: Parquet skips the parts of the sorted files outside of them. Ids are assigned
+  in reporting order, so a batch touches few spans;
 * counting per (key, attribute) before joining keeps a key repeated many times on both
   sides linear: its pairs are one product of two counts, never all row pairs;
 * those added pair counts go to a ``ledger`` table under the batch's id, and the result
@@ -27,12 +26,15 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from monthwise.functions import month_start
+from monthwise.operators.parts import group_in_parts, parts_for
 from monthwise.sources.snapshots import read_latest, write_version
 
 
@@ -49,16 +51,32 @@ def tag_sides(crime: DataFrame, victim: DataFrame) -> DataFrame:
     return crimes.unionByName(victims)
 
 
-def _pairs(crimes: DataFrame, victims: DataFrame) -> DataFrame:
+def _pairs(crimes: DataFrame, victims: DataFrame, parts: int) -> DataFrame:
     c = crimes.select("key", "month_start", F.col("n").alias("n_c"))
     v = victims.select("key", "descent", F.col("n").alias("n_v"))
+    if parts > 1:
+        c, v = c.repartition(parts, "key"), v.repartition(parts, "key")
     return c.join(v, ["key"], "inner").select(
         "month_start", "descent", (F.col("n_c") * F.col("n_v")).alias("victims")
     )
 
 
-# Width of the id ranges the history is partitioned by.
+# A batch looks up the history in id spans at least this wide, and in about this many at most.
 KEY_RANGE_WIDTH = 1 << 20
+MOST_SPANS = 64
+
+SEEN_COLUMNS = "key long, month_start date, descent string, n long, side string"
+LEDGER_SCHEMA = "month_start date, descent string, victims long, batch_id long, attempt string"
+
+
+def _touched(new: DataFrame, width: int) -> Column:
+    """Whether a key lies in one of the id spans that hold the keys of ``new``."""
+    low, high = new.agg(F.min("key"), F.max("key")).first()
+    if low is None:
+        return F.lit(False)
+    width = max(width, (high - low) // MOST_SPANS + 1)
+    spans = new.groupBy(F.expr(f"key div {width}L")).agg(F.min("key").alias("low"), F.max("key").alias("high")).collect()
+    return reduce(or_, [F.col("key").between(s.low, s.high) for s in spans])
 
 
 def committed_attempts(spark: SparkSession, commits_path: str, upto: int) -> DataFrame:
@@ -88,23 +106,25 @@ def _batch_writer(folder: str, key_range_width: int = KEY_RANGE_WIDTH):
         spark = batch.sparkSession
         # Every attempt writes into partitions of its own and appends; nothing is replaced.
         attempt = "a" + uuid.uuid4().hex[:12]
-        reduced = (
-            batch.filter(F.col("key").isNotNull())
-            .groupBy("side", "key", "month_start", "descent")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .withColumn("key_range", F.expr(f"key div {int(key_range_width)}"))
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .withColumn("attempt", F.lit(attempt))
+        reduced = group_in_parts(
+            batch.filter(F.col("key").isNotNull()), "key",
+            lambda rows: rows.groupBy("side", "key", "month_start", "descent").agg(F.count(F.lit(1)).alias("n")),
         )
-        reduced.write.mode("append").partitionBy("batch_id", "attempt", "side", "key_range").parquet(seen_path)
-        seen = spark.read.parquet(seen_path)
-        new = seen.filter((F.col("batch_id") == batch_id) & (F.col("attempt") == attempt))
+        written = f"{seen_path}/batch_id={batch_id}/attempt={attempt}"
+        reduced.sortWithinPartitions("side", "key").write.partitionBy("side").parquet(written)
+        new = spark.read.schema(SEEN_COLUMNS).parquet(written)
         earlier = committed_attempts(spark, commits_path, batch_id - 1)
-        ranges = new.select("key_range").distinct()
-        history = seen.join(earlier, ["batch_id", "attempt"], "left_semi").join(ranges, ["key_range"], "left_semi")
+        history = new.limit(0)
+        if not earlier.isEmpty():
+            seen = spark.read.schema(f"{SEEN_COLUMNS}, batch_id long, attempt string").parquet(seen_path)
+            history = seen.filter(_touched(new, key_range_width)).join(earlier, ["batch_id", "attempt"], "left_semi").select(new.columns)
         victims = history.filter(F.col("side") == "v").unionByName(new.filter(F.col("side") == "v"))
-        added = _pairs(new.filter(F.col("side") == "c"), victims).unionByName(
-            _pairs(history.filter(F.col("side") == "c"), new.filter(F.col("side") == "v"))
+        # A small batch is left to Spark, which can send it to where the history is read.
+        parts = parts_for(new.count())
+        if parts > 1:
+            parts = parts_for(new.count() + history.count())
+        added = _pairs(new.filter(F.col("side") == "c"), victims, parts).unionByName(
+            _pairs(history.filter(F.col("side") == "c"), new.filter(F.col("side") == "v"), parts)
         )
         delta = added.groupBy("month_start", "descent").agg(F.sum("victims").alias("victims"))
         (delta.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("attempt", F.lit(attempt))
@@ -114,7 +134,7 @@ def _batch_writer(folder: str, key_range_width: int = KEY_RANGE_WIDTH):
             os.path.join(commits_path, f"c={batch_id:010d}.{attempt}")
         )
         committed = committed_attempts(spark, commits_path, batch_id)
-        ledger = spark.read.parquet(ledger_path).join(committed, ["batch_id", "attempt"], "left_semi")
+        ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).join(committed, ["batch_id", "attempt"], "left_semi")
         write_version(current_result(ledger), results_path, batch_id)
 
     return process

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from monthwise.plans import counts as batch_counts
 from monthwise.plans import demographics, trends
 from monthwise.sources.tables import CRIME_SCHEMA, VICTIM_SCHEMA
@@ -125,6 +127,22 @@ def test_replayed_batch_counts_once(spark, scratch):
     assert got == [(dt.date(2020, 1, 1), "B", 2), (dt.date(2020, 1, 1), "W", 1)]
 
 
+def test_widely_spread_ids_take_few_files(spark, scratch):
+    """A batch writes a few files per task however far apart its ids lie, and later batches find its rows."""
+    day = dt.datetime(2020, 1, 5)
+    ids = [i << 24 for i in range(-100, 200)]
+    crimes = spark.createDataFrame([(i, day, "ARSON", "A", None) for i in ids], CRIME_SCHEMA)
+    victims = spark.createDataFrame([(i, 20, "W") for i in ids], VICTIM_SCHEMA)
+    folder = os.path.join(scratch, "job")
+    writer = pairs._batch_writer(folder)
+    writer(pairs.tag_sides(crimes, victims.limit(0)), 0)
+    assert rows(pairs.read_result(spark, folder)) == []
+    writer(pairs.tag_sides(crimes.filter(F.col("crime_id") == ids[7]), victims), 1)
+    assert rows(pairs.read_result(spark, folder)) == [(dt.date(2020, 1, 1), "W", 301)]
+    written = [f for _, _, files in os.walk(os.path.join(folder, "seen")) for f in files if f.endswith(".parquet")]
+    assert len(written) <= 2 * 2 * 8
+
+
 def test_stream_of_whole_table_matches_batch(spark, data_dir):
     from monthwise.streaming import jobs as stream_jobs
 
