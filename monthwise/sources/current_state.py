@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from monthwise.operators.parts import group_in_parts
 from monthwise.sources.manifests import publish_manifest, read_manifest
 
 # Buckets of a new state. Choose more for large tables: a correction rewrites a whole bucket.
@@ -24,11 +25,12 @@ BUCKETS = 64
 def latest_rows(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """For each ``key``, the row that is last in ``order``, without the ``order`` columns.
 
-    ``max_by`` is a mergeable aggregate, so each task keeps one candidate per key before the shuffle and a key
-    corrected millions of times costs one row per task.
+    Spark sorts rows by key to find their latest, so this is done in parts of bounded size. ``max_by`` is a mergeable
+    aggregate: of a key corrected millions of times, each task that reads its rows passes on one candidate.
     """
     columns = [c for c in df.columns if c not in order]
-    ranked = df.groupBy(key).agg(F.max_by(F.struct(*columns), F.struct(*order)).alias("_row"))
+    latest = F.max_by(F.struct(*columns), F.struct(*order)).alias("_row")
+    ranked = group_in_parts(df, key, lambda rows: rows.groupBy(key).agg(latest))
     return ranked.select("_row.*")
 
 

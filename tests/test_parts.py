@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from monthwise.operators import parts
 from monthwise.plans import linked
+from monthwise.sources.current_state import latest_rows
 from monthwise.sources.tables import CASE_SCHEMA, OUTCOME_SCHEMA, PATIENT_SCHEMA
 from tests.conftest import rows
 
@@ -26,6 +27,15 @@ def test_parts_grow_in_number_before_they_grow_in_size():
     assert [parts.parts_for(n) for n in (0, 1, 250_001, 50_000_000, 900_000_000, 2_000_000_000)] == [1, 1, 2, 200, 200, 400]
 
 
+def test_latest_rows_are_found_in_small_parts(spark, small_parts):
+    # Each id comes twice, and id 7 has very many versions.
+    versions = spark.range(4000).select((F.col("id") % 2000).alias("k"), F.col("id").alias("at"), F.concat(F.lit("v"), "id").alias("text"))
+    versions = versions.unionByName(spark.range(4000, 9000).select(F.lit(7).cast("long").alias("k"), F.col("id").alias("at"), F.concat(F.lit("v"), "id").alias("text")))
+    latest = latest_rows(versions, "k", ["at"])
+    assert {r.k: r.text for r in latest.collect()} == {k: f"v{k + 2000}" for k in range(2000)} | {7: "v8999"}
+    assert latest.count() == 2000 and largest_part(latest) <= 200
+
+
 def test_cases_are_linked_in_small_parts(spark, small_parts):
     day = dt.date(2020, 3, 1)
     said = [(i, day if i % 3 else dt.date(1900, 1, 1), " probable case") for i in range(1500)]
